@@ -18,12 +18,16 @@ OUTPUT_CONF = "cohortlens.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's reliable checkpoint folder, from ``spark.checkpoint.dir`` or the context."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     d = spark.conf.get("spark.checkpoint.dir", None)
     if d:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(d)
-    return d
+        sc.setCheckpointDir(d)
+        return sc.getCheckpointDir()
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
