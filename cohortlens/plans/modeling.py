@@ -49,7 +49,9 @@ def modeling_frame(spark: SparkSession, data_dir: str, seed: int = SEED, k: int
     folds = feat.stratified_folds(split.where(F.col("split") == "train"), STROKE.id_col, "label", k, seed)
     weights = feat.class_weights(split.where(F.col("split") == "train")).select("label", "weight")
     rows = vectors.join(folds.select(STROKE.id_col, "fold"), STROKE.id_col, "left").join(weights, "label")
-    return ModelingFrame(clean, split, layout, materialize(rows))
+    # A fixed number of shards: each training pass runs one Arrow task per shard.
+    shards = spark.sparkContext.defaultParallelism
+    return ModelingFrame(clean, split, layout, materialize(rows.repartition(shards, STROKE.id_col)))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
