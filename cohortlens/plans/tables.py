@@ -30,3 +30,30 @@ def table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFra
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def _canon_sql(col: str, levels: tuple[str, ...]) -> str:
+    trimmed = rf"lower(regexp_replace({col}, '^[ \t\n\x0B\f\r\x{{00A0}}]+|[ \t\n\x0B\f\r\x{{00A0}}]+$', '', 'g'))"
+    cases = " ".join(f"WHEN '{lv.lower()}' THEN '{lv}'" for lv in levels)
+    return f"CASE {trimmed} {cases} END AS {col}"
+
+
+def _num_sql(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END AS {col}"
+
+
+# DuckDB statement of the current cohort: latest version per patient, normalised categories, NaN as NULL.
+CURRENT_COHORT_SQL = f"""
+current_cohort AS (
+  SELECT patient_id, record_id, site_id, recorded_at,
+    {_canon_sql('gender', STROKE.string_levels['gender'])},
+    {_num_sql('age')}, hypertension, heart_disease,
+    {_canon_sql('ever_married', STROKE.string_levels['ever_married'])},
+    {_canon_sql('work_type', STROKE.string_levels['work_type'])},
+    {_canon_sql('Residence_type', STROKE.string_levels['Residence_type'])},
+    {_num_sql('avg_glucose_level')}, {_num_sql('bmi')},
+    {_canon_sql('smoking_status', STROKE.string_levels['smoking_status'])},
+    stroke
+  FROM patients
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY recorded_at DESC, received_at DESC, record_id DESC) = 1
+)"""
