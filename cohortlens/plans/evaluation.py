@@ -67,3 +67,33 @@ def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     auc = ev.roc_auc(rows, ["model", "month"]).select("model", "month", "auc")
     return summary.join(auc, ["model", "month"], "left")
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+_EVAL_SET_SQL = f"""WITH {tables.CURRENT_COHORT_SQL},
+latest AS (
+  SELECT model, patient_id, split, score FROM risk_scores
+  QUALIFY row_number() OVER (PARTITION BY model, patient_id ORDER BY scored_at DESC, score_id DESC) = 1
+),
+ev AS (SELECT l.model, l.patient_id, l.split, c.stroke AS label, l.score FROM latest l JOIN current_cohort c USING (patient_id)
+       WHERE l.score IS NOT NULL)"""
+
+ROC_AUC_SQL = _EVAL_SET_SQL + """,
+pairs AS (
+  SELECT model, count(*) FILTER (WHERE label = 0)::BIGINT AS n0, count(*) FILTER (WHERE label = 1)::BIGINT AS n1 FROM ev GROUP BY model
+),
+ranked AS (SELECT model, label, rank() OVER (PARTITION BY model ORDER BY score) AS r,
+                  count(*) OVER (PARTITION BY model, score) AS t FROM ev),
+u AS (SELECT model, sum(CASE WHEN label = 1 THEN r + (t - 1) / 2.0 ELSE 0 END) AS rank_sum FROM ranked GROUP BY model)
+SELECT model, n0, n1,
+       CASE WHEN n0 > 0 AND n1 > 0 THEN (rank_sum - n1 * (n1 + 1) / 2.0) / (n0 * n1) END AS auc
+FROM pairs JOIN u USING (model)"""
+
+ROC_CURVE_SQL = _EVAL_SET_SQL + """,
+pts AS (SELECT DISTINCT model, score AS threshold FROM ev),
+tot AS (SELECT model, count(*) FILTER (WHERE label = 1) AS n1, count(*) FILTER (WHERE label = 0) AS n0 FROM ev GROUP BY model)
+SELECT p.model, p.threshold,
+  CASE WHEN n1 = 0 THEN NULL ELSE (SELECT count(*) FROM ev e WHERE e.model = p.model AND e.label = 1 AND e.score >= p.threshold) / n1 END AS tpr,
+  CASE WHEN n0 = 0 THEN NULL ELSE (SELECT count(*) FROM ev e WHERE e.model = p.model AND e.label = 0 AND e.score >= p.threshold) / n0 END AS fpr
+FROM pts p JOIN tot USING (model)"""
+

@@ -96,3 +96,12 @@ def top_features(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
 
 def consensus_importance(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     return imp.consensus_importance(compare_importance(spark, data_dir, model))
+
+
+# Reference statement in DuckDB SQL over the raw table, used to test the job above.
+COEFFICIENT_TABLE_SQL = """
+WITH m AS (SELECT DISTINCT model, feature, coefficient FROM linear_models WHERE feature <> '(intercept)')
+SELECT model, feature, coefficient, exp(coefficient) AS odds_ratio, abs(coefficient) AS abs_coef,
+       CAST(row_number() OVER (PARTITION BY model ORDER BY abs(coefficient) DESC, feature) AS INTEGER) AS rank,
+       coefficient = 0 AS zeroed
+FROM m"""

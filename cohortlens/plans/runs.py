@@ -77,3 +77,31 @@ def training_curves_from(histories: DataFrame) -> DataFrame:
 
 def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_curves_from(run_source.read_histories(spark, tables.table_path(data_dir, "training_histories")))
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+TRIAL_HISTORY_SQL = """
+WITH t AS (SELECT DISTINCT study, trial, state, c, l1_ratio, auc FROM tuning_trials WHERE state = 'COMPLETE' AND auc IS NOT NULL),
+b AS (SELECT study, arg_min(trial, (-auc, trial)) AS best FROM t GROUP BY study)
+SELECT study, trial, c, l1_ratio, auc,
+       max(auc) OVER (PARTITION BY study ORDER BY trial ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best_so_far,
+       trial = best AS is_best
+FROM t JOIN b USING (study)"""
+
+LEADERBOARD_SQL = """
+WITH r AS (SELECT * FROM run_results QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY finished_at) = 1),
+k AS (
+  SELECT run_id, 'default' AS kind, model, metrics_default AS m FROM r
+  UNION ALL SELECT run_id, 'optimal', model, metrics_optimal FROM r
+),
+f AS (SELECT run_id, kind, model, m.threshold, m.accuracy, m.sensitivity, m.specificity, m.precision, m.npv, m.f1, m.roc_auc,
+             m.tn, m.fp, m.fn, m.tp FROM k),
+top AS (SELECT kind, arg_max(run_id, (roc_auc, -run_id)) AS top_auc_run, arg_max(run_id, (sensitivity, -run_id)) AS top_sensitivity_run
+        FROM f GROUP BY kind)
+SELECT f.*,
+  coalesce(roc_auc = max(roc_auc) OVER (PARTITION BY kind), false) AS best_auc,
+  coalesce(sensitivity = max(sensitivity) OVER (PARTITION BY kind), false) AS best_sensitivity,
+  coalesce(specificity = max(specificity) OVER (PARTITION BY kind), false) AS best_specificity,
+  coalesce(f1 = max(f1) OVER (PARTITION BY kind), false) AS best_f1,
+  top_auc_run, top_sensitivity_run
+FROM f JOIN top USING (kind)"""
