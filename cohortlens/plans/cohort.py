@@ -95,7 +95,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe.outcome_correlations(correlation_matrix(spark, data_dir), STROKE)
+    matrix = describe.correlation_matrix(tables.cohort(spark, data_dir), STROKE, pairs_with=STROKE.outcome)
+    return describe.outcome_correlations(matrix, STROKE)
 
 
 def filter_profile(spark: SparkSession, data_dir: str, profile: dict | None = None) -> DataFrame:
@@ -320,7 +321,7 @@ SELECT "column", missing::BIGINT AS missing, 100.0 * missing / den AS pct FROM (
       + avg_glucose_level + bmi + smoking_status + stroke, n * 11 FROM m
 )""")
 
-ORDINAL_ENCODE_SQL = _with_cohort("""
+_ORDINAL_SELECT = """
 SELECT patient_id,
   CASE gender WHEN 'Male' THEN 0 WHEN 'Female' THEN 1 WHEN 'Other' THEN 2 END AS gender, age, hypertension, heart_disease,
   CASE ever_married WHEN 'No' THEN 0 WHEN 'Yes' THEN 1 END AS ever_married,
@@ -329,7 +330,8 @@ SELECT patient_id,
   CASE Residence_type WHEN 'Rural' THEN 0 WHEN 'Urban' THEN 1 END AS Residence_type, avg_glucose_level, bmi,
   CASE smoking_status WHEN 'never smoked' THEN 0 WHEN 'formerly smoked' THEN 1 WHEN 'smokes' THEN 2 END AS smoking_status,
   stroke
-FROM current_cohort""")
+FROM current_cohort"""
+ORDINAL_ENCODE_SQL = _with_cohort(_ORDINAL_SELECT)
 
 BIN_FIXED_WIDTH_AGE_SQL = _with_cohort("""
 SELECT patient_id, age AS value, k * 10.0 AS bin_lo, (k + 1) * 10.0 AS bin_hi,
@@ -372,3 +374,23 @@ SELECT region, sites, patients, events, events / patients AS rate,
        greatest(0.0, pt - z * sqrt(pt * (1 - pt) / nt)) AS ci_lower, least(1.0, pt + z * sqrt(pt * (1 - pt) / nt)) AS ci_upper,
        mean_age, pct_hypertension, pct_smokes
 FROM t""")
+
+
+def _correlation_sql(pairs_with: str | None = None) -> str:
+    names = [*STROKE.features, STROKE.outcome]
+    parts = []
+    for x in names:
+        for y in names:
+            if pairs_with and y != pairs_with:
+                continue
+            n = f"count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
+            if x == y:
+                r = f"CASE WHEN {n} >= 2 AND var_pop({x}) > 0 THEN 1.0 END"
+            else:
+                c = f"corr({y}, {x})"
+                r = f"CASE WHEN {n} >= 2 AND NOT isnan({c}) THEN greatest(-1.0, least(1.0, {c})) END"
+            parts.append(f"SELECT '{x}' AS x, '{y}' AS y, {n}::BIGINT AS n, {r} AS r FROM coded")
+    return _with_cohort(f", coded AS ({_ORDINAL_SELECT})\n" + "\nUNION ALL\n".join(parts))
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()

@@ -24,6 +24,7 @@ CASES = [
     (cohort.filter_profile, cohort.FILTER_PROFILE_SQL, ["patient_id"]),
     (cohort.joint_risk, cohort.JOINT_RISK_SQL, ["profile"]),
     (cohort.region_risk_profile, cohort.REGION_RISK_PROFILE_SQL, ["region"]),
+    (cohort.correlation_matrix, cohort.CORRELATION_MATRIX_SQL, ["x", "y"]),
 ]
 
 
