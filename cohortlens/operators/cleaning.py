@@ -8,11 +8,11 @@ mean code, rounded half up and kept within the level codes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators import quality, transforms
-from cohortlens.operators.knn import knn_fill
+from cohortlens.operators.knn import knn_fill, knn_fill_many
 from cohortlens.spec import CohortSpec
 from cohortlens.storage import materialize
 
@@ -26,12 +26,14 @@ def _coded(cohort: DataFrame, spec: CohortSpec) -> DataFrame:
 def fill_numbers(cohort: DataFrame, spec: CohortSpec, k: int = 5, targets=None) -> DataFrame:
     """(id, <numeric features>) with every missing number filled (pass 1)."""
     coded = materialize(_coded(cohort, spec))
-    out = coded.select(spec.id_col, *spec.numeric)
-    for t in targets or spec.numeric:
-        filled = knn_fill(coded, spec.id_col, t, spec.features, spec.numeric, k=k)
-        out = out.join(filled.select(spec.id_col, F.col("filled").alias("_f")), spec.id_col, "left").withColumn(
-            t, F.coalesce(F.col(t), F.col("_f"))
-        ).drop("_f")
+    targets = list(targets or spec.numeric)
+    filled = knn_fill_many(coded, spec.id_col, targets, spec.features, spec.numeric, k=k)
+    wide = filled.groupBy(spec.id_col).agg(
+        *[F.max(F.when(F.col("target") == t, F.col("filled"))).alias(f"_f_{t}") for t in targets]
+    )
+    out = coded.select(spec.id_col, *spec.numeric).join(wide, spec.id_col, "left").select(
+        spec.id_col, *[F.coalesce(F.col(c), F.col(f"_f_{c}")).alias(c) if c in targets else F.col(c) for c in spec.numeric]
+    )
     return materialize(out)
 
 
@@ -62,14 +64,19 @@ def clean_cohort(cohort: DataFrame, spec: CohortSpec, k: int = 5, fence_k: float
     )
     numbers = fill_numbers(base, spec, k)
     coded = materialize(_coded(base, spec).drop(*spec.numeric).join(numbers, spec.id_col).select(spec.id_col, *spec.features))
-    out = coded
-    for c in spec.categorical:
-        mean = knn_fill(coded, spec.id_col, c, spec.features, spec.numeric, k=k)
+    cats = list(spec.categorical)
+    means = knn_fill_many(coded, spec.id_col, cats, spec.features, spec.numeric, k=k)
+
+    def code(c: str) -> Column:
         lo, hi = spec.code_range(c)
-        code = F.greatest(F.lit(lo), F.least(F.lit(hi), F.round(F.col("filled"), 0).cast("int"))).cast("double")
-        out = out.join(mean.select(spec.id_col, code.alias("_f")), spec.id_col, "left").withColumn(
-            c, F.coalesce(F.col(c), F.col("_f"))
-        ).drop("_f")
+        return F.greatest(F.lit(lo), F.least(F.lit(hi), F.round(F.col("filled"), 0).cast("int"))).cast("double")
+
+    wide = means.groupBy(spec.id_col).agg(
+        *[F.max(F.when(F.col("target") == c, code(c))).alias(f"_f_{c}") for c in cats]
+    )
+    out = coded.join(wide, spec.id_col, "left").select(
+        spec.id_col, *[F.coalesce(F.col(c), F.col(f"_f_{c}")).alias(c) if c in cats else F.col(c) for c in spec.features]
+    )
     decoded = out.select(
         spec.id_col,
         *[

@@ -83,42 +83,72 @@ def knn_fill(
     reference_donors: int = 100_000,
     max_levels: int = 4,
 ) -> DataFrame:
-    """(id, filled, neighbours) for every row whose ``target`` is null.
+    """(id, filled, neighbours) for every row whose ``target`` is null (see ``knn_fill_many``)."""
+    out = knn_fill_many(df, id_col, [target], features, blocking, k, base_width, reference_donors, max_levels)
+    return out.drop("target")
 
-    ``features`` are all distance features (coded as numbers), the target among
-    them; ``blocking`` are wide numeric features used for the grid.  filled is the
-    mean target of the k nearest donors, or of all donors when none is usable.
+
+def knn_fill_many(
+    df: DataFrame,
+    id_col: str,
+    targets: Sequence[str],
+    features: Sequence[str],
+    blocking: Sequence[str],
+    k: int = 5,
+    base_width: float = 1.5,
+    reference_donors: int = 100_000,
+    max_levels: int = 4,
+) -> DataFrame:
+    """(id, target, filled, neighbours) for every row and target that is null, all targets in one search.
+
+    ``features`` are all distance features (coded as numbers), the targets among
+    them; ``blocking`` are wide numeric features used for the grid.  A row's own
+    missing target never counts in a distance, so every target shares the same
+    coordinates and grid; the target index is part of every join key.  filled is
+    the mean target of the k nearest donors, or of all donors when none is usable.
     """
     spark: SparkSession = df.sparkSession
-    coords = [c for c in features if c != target]
-    block = [c for c in blocking if c != target and c in coords]
+    targets = list(targets)
+    coords = list(features)
+    block = [c for c in blocking if c in coords]
     rest = [c for c in coords if c not in block]
     b = len(block)
     d_count = len(features)
 
-    base = df.select(id_col, F.col(target).cast("double").alias("_t"), *[F.col(c).cast("double").alias(c) for c in coords])
-    donors_all = base.where(F.col("_t").isNotNull())
-    stats = donors_all.agg(F.count(F.lit(1)).alias("n"), F.avg("_t").alias("mean")).first()
-    n_donors, donor_mean = stats["n"], stats["mean"]
-
-    # Rows with identical coordinates: answer once, under the vector's key.
+    base = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in coords])
+    stats = base.agg(
+        *[F.count(t).alias(f"n{i}") for i, t in enumerate(targets)], *[F.avg(t).alias(f"m{i}") for i, t in enumerate(targets)]
+    ).first()
+    donor_counts = [stats[f"n{i}"] for i in range(len(targets))]
+    donor_means = [stats[f"m{i}"] for i in range(len(targets))]
+
+    def tagged(present: bool) -> DataFrame:
+        parts = []
+        for i, t in enumerate(targets):
+            cond = F.col(t).isNotNull() if present else F.col(t).isNull()
+            extra = [F.col(t).alias("_t")] if present else []
+            parts.append(base.where(cond).select(id_col, F.lit(i).alias("_ti"), *extra, *coords))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    # Rows with identical coordinates: answer once per target, under the vector's key.
     key = F.to_json(F.struct(*[F.col(c) for c in coords]))
-    queries_rows = base.where(F.col("_t").isNull()).select(id_col, key.alias("_qk"), *coords)
+    queries_rows = tagged(False).withColumn("_qk", key)
     queries = materialize(
-        queries_rows.groupBy("_qk").agg(F.min(id_col).alias("_qid"), *[F.first(c).alias(c) for c in coords])
+        queries_rows.groupBy("_ti", "_qk").agg(F.min(id_col).alias("_qid"), *[F.first(c).alias(c) for c in coords])
     )
-    if n_donors == 0:
-        return queries_rows.select(id_col, F.lit(None).cast("double").alias("filled"), F.lit(0).alias("neighbours"))
 
     # Donors with identical coordinates: only the k smallest ids can be chosen.
-    w_same = Window.partitionBy(*coords).orderBy(id_col)
+    w_same = Window.partitionBy("_ti", *coords).orderBy(id_col)
     donors = materialize(
-        donors_all.withColumn("_r", F.row_number().over(w_same)).where(F.col("_r") <= k).drop("_r")
+        tagged(True).withColumn("_r", F.row_number().over(w_same)).where(F.col("_r") <= k).drop("_r")
         .withColumn("_p", _mask(block))
     )
 
     # Donors that share no blocking coordinate with a row: k smallest ids per remaining vector.
-    w_rest = Window.partitionBy("_p", *rest).orderBy(id_col)
+    w_rest = Window.partitionBy("_ti", "_p", *rest).orderBy(id_col)
     no_overlap = donors.withColumn("_r", F.row_number().over(w_rest)).where(F.col("_r") <= k).drop("_r")
 
     q_cols = [F.col(c).alias(f"q_{c}") for c in coords]
@@ -131,66 +161,63 @@ def knn_fill(
         [(q, p) for q in range(2**b) for p in range(2**b) if q & p == 0], "_q int, _p int"
     )
     plan = spark.createDataFrame(_mask_rows(b), ", ".join(["_q int", "_p int", "_s int", *[f"_o{i} int" for i in range(b)]])) if b else None
+    subsets = spark.createDataFrame(
+        [(p, s) for p in range(1, 2**b) for s in range(1, 2**b) if s & p == s], "_p int, _s int"
+    ) if b else None
 
-    widths = [base_width * (reference_donors / max(n_donors, 1)) ** (1.0 / max(b, 1)) * 4**i for i in range(max_levels)]
+    n_donors = max(1, int(sorted(donor_counts)[len(donor_counts) // 2] or 1))
+    widths = [base_width * (reference_donors / n_donors) ** (1.0 / max(b, 1)) * 4**i for i in range(max_levels)]
     widths.append(math.inf)
 
     pending = queries.withColumn("_q", _mask(block))
     answers = []
     for level, w in enumerate(widths):
         last = level == len(widths) - 1
-        cand_parts = []
-        # Candidates that share no blocking coordinate (exhaustive for every level).
-        q_side = pending.select("_qid", "_q", *q_cols)
-        d_side = no_overlap.select("_p", *d_cols)
-        cand_parts.append(
-            q_side.join(F.broadcast(disjoint), "_q").join(d_side, "_p").select("_qid", *q_q, *d_d)
-        )
+        q_side = pending.select("_ti", "_qid", "_q", *q_cols)
+        d_side = no_overlap.select("_ti", "_p", *d_cols)
+        cands = q_side.join(F.broadcast(disjoint), "_q").join(d_side, ["_ti", "_p"]).select("_ti", "_qid", *q_q, *d_d)
         if b:
             def cell(c: str) -> Column:
                 return F.lit(0).cast("bigint") if math.isinf(w) else F.floor(F.col(c) / F.lit(w)).cast("bigint")
 
-            s_sub = spark.createDataFrame(
-                [(p, s) for p in range(1, 2**b) for s in range(1, 2**b) if s & p == s], "_p int, _s int"
-            )
-            d_idx = donors.join(F.broadcast(s_sub), "_p").select(
-                "_p", "_s", *[F.when((F.col("_s").bitwiseAND(1 << i)) > 0, cell(c)).otherwise(F.lit(_SENTINEL)).alias(f"_k{i}")
-                              for i, c in enumerate(block)],
+            d_idx = donors.join(F.broadcast(subsets), "_p").select(
+                "_ti", "_p", "_s",
+                *[F.when((F.col("_s").bitwiseAND(1 << i)) > 0, cell(c)).otherwise(F.lit(_SENTINEL)).alias(f"_k{i}")
+                  for i, c in enumerate(block)],
                 *d_cols,
             )
             offsets = plan if not math.isinf(w) else plan.where(" AND ".join(f"_o{i} = 0" for i in range(b)))
             q_idx = pending.join(F.broadcast(offsets), "_q").select(
-                "_qid", "_p", "_s", *q_cols,
+                "_ti", "_qid", "_p", "_s", *q_cols,
                 *[F.when((F.col("_s").bitwiseAND(1 << i)) > 0, cell(c) + F.col(f"_o{i}")).otherwise(F.lit(_SENTINEL)).alias(f"_k{i}")
                   for i, c in enumerate(block)],
             )
-            cand_parts.append(
-                q_idx.join(d_idx, ["_p", "_s", *[f"_k{i}" for i in range(b)]]).select("_qid", *q_q, *d_d)
-            )
-        cands = cand_parts[0]
-        for part in cand_parts[1:]:
-            cands = cands.unionByName(part)
-        scored = cands.select("_qid", "_did", "_t", m_expr.alias("_m"), d2_expr.alias("_d2")).where(F.col("_m") > 0)
-        w_top = Window.partitionBy("_qid").orderBy("_d2", "_did")
+            grid = q_idx.join(d_idx, ["_ti", "_p", "_s", *[f"_k{i}" for i in range(b)]]).select("_ti", "_qid", *q_q, *d_d)
+            cands = cands.unionByName(grid)
+        scored = cands.select("_ti", "_qid", "_did", "_t", m_expr.alias("_m"), d2_expr.alias("_d2")).where(F.col("_m") > 0)
+        w_top = Window.partitionBy("_ti", "_qid").orderBy("_d2", "_did")
         top = scored.withColumn("_r", F.row_number().over(w_top)).where(F.col("_r") <= k)
-        per_q = top.groupBy("_qid").agg(
+        per_q = top.groupBy("_ti", "_qid").agg(
             F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_dk2"), F.avg("_t").alias("_mean")
         )
         if last:
-            answers.append(per_q.select("_qid", "_mean", "_n"))
+            answers.append(per_q.select("_ti", "_qid", "_mean", "_n"))
             break
         settled = materialize(per_q.where((F.col("_n") >= k) & (F.col("_dk2") <= F.lit(w * w))))
-        answers.append(settled.select("_qid", "_mean", "_n"))
-        pending = materialize(pending.join(settled.select("_qid"), "_qid", "left_anti"))
+        answers.append(settled.select("_ti", "_qid", "_mean", "_n"))
+        pending = materialize(pending.join(settled.select("_ti", "_qid"), ["_ti", "_qid"], "left_anti"))
         if pending.isEmpty():
             break
 
     found = answers[0]
     for a in answers[1:]:
         found = found.unionByName(a)
-    keys = queries.select("_qk", "_qid").join(found, "_qid", "left")
-    return queries_rows.select(id_col, "_qk").join(keys, "_qk", "left").select(
+    keys = queries.select("_ti", "_qk", "_qid").join(found, ["_ti", "_qid"], "left")
+    names = F.array(*[F.lit(t) for t in targets])
+    means = F.array(*[F.lit(m).cast("double") for m in donor_means])
+    return queries_rows.select(id_col, "_ti", "_qk").join(keys, ["_ti", "_qk"], "left").select(
         id_col,
-        F.coalesce(F.col("_mean"), F.lit(donor_mean)).alias("filled"),
+        F.element_at(names, F.col("_ti") + 1).alias("target"),
+        F.coalesce(F.col("_mean"), F.element_at(means, F.col("_ti") + 1)).alias("filled"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("neighbours"),
     )

@@ -9,28 +9,30 @@ from pyspark.sql import functions as F
 from cohortlens.functions.ranking import running_totals
 from cohortlens.operators import logistic, network, shapley
 from cohortlens.operators.features import stratified_folds, stratified_split
-from cohortlens.operators.knn import knn_fill
+from cohortlens.operators.knn import knn_fill, knn_fill_many
 
 FEATS = ["c1", "c2", "n1", "n2", "t"]
 
 
-def _brute(rows, k=5):
+def _brute(rows, target=-1, k=5):
     """Mean target of the k nearest donors, distance over shared present coordinates, ties by id."""
+    t = len(FEATS) if target == -1 else target + 1
     out = {}
-    donors = [r for r in rows if r[-1] is not None]
+    donors = [r for r in rows if r[t] is not None]
     for q in rows:
-        if q[-1] is not None:
+        if q[t] is not None:
             continue
         cands = []
         for d in donors:
-            pairs = [(a, b) for a, b in zip(q[1:-1], d[1:-1]) if a is not None and b is not None]
+            pairs = [(a, b) for i, (a, b) in enumerate(zip(q[1:], d[1:]), start=1)
+                     if i != t and a is not None and b is not None]
             if not pairs:
                 continue
             d2 = len(FEATS) / len(pairs) * sum((a - b) ** 2 for a, b in pairs)
-            cands.append((d2, d[0], d[-1]))
+            cands.append((d2, d[0], d[t]))
         cands.sort()
         top = cands[:k]
-        out[q[0]] = np.mean([c[2] for c in top]) if top else np.mean([d[-1] for d in donors])
+        out[q[0]] = np.mean([c[2] for c in top]) if top else np.mean([d[t] for d in donors])
     return out
 
 
@@ -53,6 +55,13 @@ def test_knn_equals_brute_force_with_nulls_ties_and_copies(spark):
     assert set(got) == set(want)
     for key, value in want.items():
         assert got[key] == pytest.approx(value, abs=1e-9), key
+    many = knn_fill_many(df, "id", ["n1", "t", "c1"], FEATS, ["n1", "n2"], k=5, base_width=0.5).collect()
+    for name, idx in (("n1", 2), ("t", 4), ("c1", 0)):
+        got = {r["id"]: r["filled"] for r in many if r["target"] == name}
+        want = _brute(rows, idx)
+        assert set(got) == set(want), name
+        for key, value in want.items():
+            assert got[key] == pytest.approx(value, abs=1e-9), (name, key)
 
 
 def test_bucketed_running_totals_equal_single_window(spark):
