@@ -65,7 +65,8 @@ def clean_cohort(cohort: DataFrame, spec: CohortSpec, k: int = 5, fence_k: float
     numbers = fill_numbers(base, spec, k)
     coded = materialize(_coded(base, spec).drop(*spec.numeric).join(numbers, spec.id_col).select(spec.id_col, *spec.features))
     cats = list(spec.categorical)
-    means = knn_fill_many(coded, spec.id_col, cats, spec.features, spec.numeric, k=k)
+    # Category fills compare rows on every number, so their k-th distances start wider than number fills.
+    means = knn_fill_many(coded, spec.id_col, cats, spec.features, spec.numeric, k=k, base_width=3.0)
 
     def code(c: str) -> Column:
         lo, hi = spec.code_range(c)

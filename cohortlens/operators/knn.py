@@ -11,7 +11,7 @@ grid over the wide numeric "blocking" coordinates:
 * A donor in a non-adjacent cell of a blocking coordinate that both rows have
   is more than one cell width W away (D/m ≥ 1), so when the k-th candidate
   found in adjacent cells is within W, the answer is exact.  Rows that are not
-  settled are retried with a four times wider grid; the last pass uses one cell.
+  settled are retried with a twice as wide grid; the last pass uses one cell.
 * Each row and donor is indexed by which blocking coordinates it has, so rows
   with missing coordinates are only compared on the coordinates they share.
 * When a row and a donor share no blocking coordinate their distance depends
@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from cohortlens.storage import materialize
 
 _SENTINEL = -(2**62)
+# Largest row-side grid index (rows × offsets × patterns) that is broadcast to the donor scan.
+BROADCAST_ROWS = 2_000_000
 
 
 def _mask_rows(b: int) -> list[tuple[int, int, tuple[int, ...]]]:
@@ -84,7 +86,7 @@ def knn_fill(
     max_levels: int = 4,
 ) -> DataFrame:
     """(id, filled, neighbours) for every row whose ``target`` is null (see ``knn_fill_many``)."""
-    out = knn_fill_many(df, id_col, [target], features, blocking, k, base_width, reference_donors, max_levels)
+    out = knn_fill_many(df, id_col, [target], features, blocking, k, base_width, reference_donors, max_levels + 2)
     return out.drop("target")
 
 
@@ -97,7 +99,8 @@ def knn_fill_many(
     k: int = 5,
     base_width: float = 1.5,
     reference_donors: int = 100_000,
-    max_levels: int = 4,
+    max_levels: int = 6,
+    growth: float = 2.0,
 ) -> DataFrame:
     """(id, target, filled, neighbours) for every row and target that is null, all targets in one search.
 
@@ -166,13 +169,17 @@ def knn_fill_many(
     ) if b else None
 
     n_donors = max(1, int(sorted(donor_counts)[len(donor_counts) // 2] or 1))
-    widths = [base_width * (reference_donors / n_donors) ** (1.0 / max(b, 1)) * 4**i for i in range(max_levels)]
+    widths = [base_width * (reference_donors / n_donors) ** (1.0 / max(b, 1)) * growth**i for i in range(max_levels)]
     widths.append(math.inf)
 
     pending = queries.withColumn("_q", _mask(block))
+    pending_rows = pending.count()
     answers = []
     for level, w in enumerate(widths):
         last = level == len(widths) - 1
+        # Which (donor pattern, shared subset) pairs the pending rows can use: at most 4^b, from 2^b row patterns.
+        patterns = [r["_q"] for r in pending.select("_q").distinct().collect()] if b else []
+        needed = {(p, q & p) for q in patterns for p in range(1, 2**b) if q & p}
         q_side = pending.select("_ti", "_qid", "_q", *q_cols)
         d_side = no_overlap.select("_ti", "_p", *d_cols)
         cands = q_side.join(F.broadcast(disjoint), "_q").join(d_side, ["_ti", "_p"]).select("_ti", "_qid", *q_q, *d_d)
@@ -180,7 +187,9 @@ def knn_fill_many(
             def cell(c: str) -> Column:
                 return F.lit(0).cast("bigint") if math.isinf(w) else F.floor(F.col(c) / F.lit(w)).cast("bigint")
 
-            d_idx = donors.join(F.broadcast(subsets), "_p").select(
+            use = subsets.where(F.lit(False) if not needed else F.struct("_p", "_s").isin(
+                *[F.struct(F.lit(p), F.lit(x)) for p, x in sorted(needed)]))
+            d_idx = donors.join(F.broadcast(use), "_p").select(
                 "_ti", "_p", "_s",
                 *[F.when((F.col("_s").bitwiseAND(1 << i)) > 0, cell(c)).otherwise(F.lit(_SENTINEL)).alias(f"_k{i}")
                   for i, c in enumerate(block)],
@@ -192,6 +201,9 @@ def knn_fill_many(
                 *[F.when((F.col("_s").bitwiseAND(1 << i)) > 0, cell(c) + F.col(f"_o{i}")).otherwise(F.lit(_SENTINEL)).alias(f"_k{i}")
                   for i, c in enumerate(block)],
             )
+            # The row side is broadcast only below a checked size; otherwise both sides are shuffled on the cell key.
+            if pending_rows * (3**b) * (2**b) <= BROADCAST_ROWS:
+                q_idx = F.broadcast(q_idx)
             grid = q_idx.join(d_idx, ["_ti", "_p", "_s", *[f"_k{i}" for i in range(b)]]).select("_ti", "_qid", *q_q, *d_d)
             cands = cands.unionByName(grid)
         scored = cands.select("_ti", "_qid", "_did", "_t", m_expr.alias("_m"), d2_expr.alias("_d2")).where(F.col("_m") > 0)
@@ -206,7 +218,8 @@ def knn_fill_many(
         settled = materialize(per_q.where((F.col("_n") >= k) & (F.col("_dk2") <= F.lit(w * w))))
         answers.append(settled.select("_ti", "_qid", "_mean", "_n"))
         pending = materialize(pending.join(settled.select("_ti", "_qid"), ["_ti", "_qid"], "left_anti"))
-        if pending.isEmpty():
+        pending_rows = pending.count()
+        if pending_rows == 0:
             break
 
     found = answers[0]

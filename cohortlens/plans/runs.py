@@ -21,17 +21,17 @@ def read_run_results(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def leaderboard_from(runs: DataFrame) -> DataFrame:
     flat = run_source.flatten_runs(runs).select("run_id", "kind", "model", *METRICS)
-    # One row per run and kind: a small table of finished runs.
-    w = Window.partitionBy("kind")
-    out = flat
-    for metric, flag in [("roc_auc", "best_auc"), ("sensitivity", "best_sensitivity"),
-                         ("specificity", "best_specificity"), ("f1", "best_f1")]:
-        out = out.withColumn(flag, F.coalesce(F.col(metric) == F.max(metric).over(w), F.lit(False)))
+    flags = [("roc_auc", "best_auc"), ("sensitivity", "best_sensitivity"), ("specificity", "best_specificity"), ("f1", "best_f1")]
+    # Per kind (two rows): maxima and top runs, from one partial aggregation, joined back by broadcast.
     top = flat.groupBy("kind").agg(
+        *[F.max(m).alias(f"_max_{m}") for m, _ in flags],
         F.max_by("run_id", F.struct(F.col("roc_auc"), -F.col("run_id"))).alias("top_auc_run"),
         F.max_by("run_id", F.struct(F.col("sensitivity"), -F.col("run_id"))).alias("top_sensitivity_run"),
     )
-    return out.join(top, "kind").select(
+    out = flat.join(F.broadcast(top), "kind")
+    for metric, flag in flags:
+        out = out.withColumn(flag, F.coalesce(F.col(metric) == F.col(f"_max_{metric}"), F.lit(False)))
+    return out.select(
         "run_id", "kind", "model", *METRICS, "best_auc", "best_sensitivity", "best_specificity", "best_f1",
         "top_auc_run", "top_sensitivity_run",
     )
