@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.patients import current_cohort, read_patients, read_sites
+from cohortlens.session import ship_library
 from cohortlens.spec import STROKE, CohortSpec
 
 
@@ -13,6 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_library(spark)
     return read_patients(spark, table_path(data_dir, "patients"))
 
 
@@ -26,6 +28,7 @@ def cohort(spark: SparkSession, data_dir: str, spec: CohortSpec = STROKE) -> Dat
 
 
 def table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    ship_library(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -3,7 +3,8 @@
 Intermediate results are cut from their lineage with ``DataFrame.checkpoint``
 in the shared folder the session names in ``spark.checkpoint.dir``, so a lost
 executor never forces a long recomputation.  Output tables go under
-``cohortlens.output.dir`` when set, else under the checkpoint folder; each
+``cohortlens.output.dir`` when set, else under the checkpoint folder, else under
+the session's warehouse folder; each
 job run writes to a fresh sub-folder and never removes anything.
 """
 
@@ -38,9 +39,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
+    """``cohortlens.output.dir``, else the checkpoint folder, else the session's warehouse folder."""
     root = spark.conf.get(OUTPUT_CONF, None) or checkpoint_dir(spark)
     if not root:
-        raise ValueError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cohortlens"
     return root.rstrip("/")
 
 
