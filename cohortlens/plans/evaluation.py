@@ -9,6 +9,7 @@ from cohortlens.operators import evaluation as ev
 from cohortlens.plans import tables
 from cohortlens.plans.cohort import utc_month
 from cohortlens.sources.scores import evaluation_set, read_scores
+from cohortlens.storage import materialize
 
 
 def scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,23 +36,25 @@ def sensitivity_threshold(spark: SparkSession, data_dir: str, floor: float = 0.8
     return ev.sensitivity_threshold(scored(spark, data_dir), floor, ["model"])
 
 
-def default_thresholds(spark: SparkSession, data_dir: str, evaluated: DataFrame, default: float = 0.5, weight: float = 0.6) -> DataFrame:
+def default_thresholds(evaluated: DataFrame, default: float = 0.5, weight: float = 0.6) -> DataFrame:
     """(model, kind, threshold): 0.5 for every model, and each model's training Youden threshold."""
     models = evaluated.select("model").distinct()
     base = models.select("model", F.lit("default").alias("kind"), F.lit(default).alias("threshold"))
-    tuned = youden_threshold(spark, data_dir, weight).select("model", F.lit("optimal").alias("kind"), "threshold")
+    train = evaluated.where(F.col("split") == "train")
+    tuned = ev.youden_threshold(train, weight, ["model"]).select("model", F.lit("optimal").alias("kind"), "threshold")
     return base.unionByName(tuned)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir)
-    cm = ev.confusion_matrix(s, default_thresholds(spark, data_dir, s), ["model"])
+    # The evaluation set is read three times (thresholds, counts, models): computed once.
+    s = materialize(scored(spark, data_dir))
+    cm = ev.confusion_matrix(s, default_thresholds(s), ["model"])
     return cm.select("model", "kind", "threshold", "tn", "fp", "fn", "tp")
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir)
-    cm = ev.confusion_matrix(s, default_thresholds(spark, data_dir, s), ["model"])
+    s = materialize(scored(spark, data_dir))
+    cm = ev.confusion_matrix(s, default_thresholds(s), ["model"])
     out = ev.metrics_from_counts(cm, ev.roc_auc(s, ["model"]), ["model"])
     return out.select("model", "kind", "threshold", "accuracy", "sensitivity", "specificity", "precision", "npv", "f1", "roc_auc")
 

@@ -9,6 +9,7 @@ from cohortlens.operators import describe, inference
 from cohortlens.operators.counts import ALL, level_counts
 from cohortlens.plans import tables
 from cohortlens.spec import STROKE, CohortSpec
+from cohortlens.storage import materialize
 
 RISK_COLUMNS = ["feature", "level", *inference.RATE_COLUMNS]
 
@@ -129,7 +130,8 @@ def table_one_from(cohort: DataFrame, spec: CohortSpec = STROKE) -> DataFrame:
 
 
 def table_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_one_from(tables.cohort(spark, data_dir))
+    # Four aggregations read the cohort: it is computed once.
+    return table_one_from(materialize(tables.cohort(spark, data_dir)))
 
 
 def odds_forest_from(cohort: DataFrame, spec: CohortSpec = STROKE, level_features=("work_type", "smoking_status", "gender")) -> DataFrame:
@@ -155,4 +157,4 @@ def odds_forest_from(cohort: DataFrame, spec: CohortSpec = STROKE, level_feature
 
 
 def odds_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return odds_forest_from(tables.cohort(spark, data_dir))
+    return odds_forest_from(materialize(tables.cohort(spark, data_dir)))
