@@ -58,7 +58,7 @@ def site_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe.cohort_overview(tables.cohort(spark, data_dir), STROKE)
+    return describe.cohort_overview(tables.cohort(spark, data_dir, columns=[STROKE.outcome]), STROKE)
 
 
 def feature_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +75,15 @@ def outcome_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, data_dir: str, column: str = "age", bins: int = 30, by_outcome: bool = True) -> DataFrame:
-    return describe.histogram(tables.cohort(spark, data_dir), STROKE, column, bins, by_outcome)
+    return describe.histogram(tables.cohort(spark, data_dir, columns=[column, STROKE.outcome]), STROKE, column, bins, by_outcome)
 
 
 def box_stats(spark: SparkSession, data_dir: str, column: str = "age") -> DataFrame:
-    return describe.box_stats(tables.cohort(spark, data_dir), STROKE, column)
+    return describe.box_stats(tables.cohort(spark, data_dir, columns=[column, STROKE.outcome]), STROKE, column)
 
 
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe.group_summary(tables.cohort(spark, data_dir), STROKE)
+    return describe.group_summary(tables.cohort(spark, data_dir, columns=[*STROKE.numeric, STROKE.outcome]), STROKE)
 
 
 def joint_risk(spark: SparkSession, data_dir: str, profiles: dict | None = None) -> DataFrame:
@@ -125,11 +125,11 @@ def ordinal_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bin_fixed_width(spark: SparkSession, data_dir: str, column: str = "age", width: float | None = None) -> DataFrame:
     width = STROKE.widths[column] if width is None else width
-    return transforms.bin_fixed_width(tables.cohort(spark, data_dir), column, width, "patient_id")
+    return transforms.bin_fixed_width(tables.cohort(spark, data_dir, columns=[column]), column, width, "patient_id")
 
 
 def iqr_fences(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    return quality.iqr_fences(tables.cohort(spark, data_dir), STROKE.numeric, k)
+    return quality.iqr_fences(tables.cohort(spark, data_dir, columns=list(STROKE.numeric)), STROKE.numeric, k)
 
 
 def flagged_cohort(cohort: DataFrame, k: float = 1.5, spec: CohortSpec = STROKE) -> DataFrame:
@@ -138,12 +138,12 @@ def flagged_cohort(cohort: DataFrame, k: float = 1.5, spec: CohortSpec = STROKE)
 
 
 def flag_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    flagged = flagged_cohort(tables.cohort(spark, data_dir), k)
+    flagged = flagged_cohort(tables.cohort(spark, data_dir, columns=list(STROKE.numeric)), k)
     return flagged.select("patient_id", *STROKE.outlier_flags.values(), "any_outlier")
 
 
 def outlier_summary(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    flagged = flagged_cohort(tables.cohort(spark, data_dir), k)
+    flagged = flagged_cohort(tables.cohort(spark, data_dir, columns=list(STROKE.numeric)), k)
     return quality.outlier_summary(flagged, STROKE.outlier_flags)
 
 
@@ -169,7 +169,7 @@ def approx_patients_per_site(spark: SparkSession, data_dir: str, rsd: float = 0.
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate deciles of each numeric feature per site from a mergeable quantile sketch."""
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    c = tables.cohort(spark, data_dir)
+    c = tables.cohort(spark, data_dir, columns=["site_id", *STROKE.numeric])
     entries = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in STROKE.numeric]
     long = c.select("site_id", F.inline(F.array(*entries))).where(F.col("value").isNotNull())
     agg = long.groupBy("site_id", "feature").agg(
@@ -183,7 +183,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def region_risk_profile(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Event rate and main risk factors per region of the reporting hospitals."""
-    c = tables.cohort(spark, data_dir)
+    c = tables.cohort(spark, data_dir, columns=["site_id", "age", "hypertension", "smoking_status", "stroke"])
     # sites is a fixed lookup table of hospitals, so it is broadcast.
     s = F.broadcast(tables.sites(spark, data_dir).select("site_id", "region"))
     joined = c.join(s, "site_id", "left").withColumn("region", F.coalesce("region", F.lit("unknown")))

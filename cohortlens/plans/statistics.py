@@ -15,21 +15,21 @@ RISK_COLUMNS = ["feature", "level", *inference.RATE_COLUMNS]
 
 
 def rate_by_level(spark: SparkSession, data_dir: str, feature: str = "gender", alpha: float = 0.05) -> DataFrame:
-    return inference.rate_by_level(tables.cohort(spark, data_dir), STROKE, feature, alpha)
+    return inference.rate_by_level(tables.cohort(spark, data_dir, columns=[feature, STROKE.outcome]), STROKE, feature, alpha)
 
 
 def rate_by_bin(spark: SparkSession, data_dir: str, feature: str = "age", width: float | None = None, alpha: float = 0.05) -> DataFrame:
-    return inference.rate_by_bin(tables.cohort(spark, data_dir), STROKE, feature, width, alpha)
+    return inference.rate_by_bin(tables.cohort(spark, data_dir, columns=[feature, STROKE.outcome]), STROKE, feature, width, alpha)
 
 
 def proportion_ci(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
-    counts = inference.rates_by_group(tables.cohort(spark, data_dir), STROKE, "site_id")
+    counts = inference.rates_by_group(tables.cohort(spark, data_dir, columns=["site_id", STROKE.outcome]), STROKE, "site_id")
     out = inference.proportion_ci(counts, alpha)
     return out.select("site_id", F.col("n").cast("bigint"), F.col("events").cast("bigint"), "rate", "ci_lower", "ci_upper", "small")
 
 
 def proportion_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.proportion_test(tables.cohort(spark, data_dir), STROKE, "site_id")
+    return inference.proportion_test(tables.cohort(spark, data_dir, columns=["site_id", STROKE.outcome]), STROKE, "site_id")
 
 
 def risk_scan(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
@@ -60,11 +60,11 @@ def label_results(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> Da
 
 
 def mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.mann_whitney(tables.cohort(spark, data_dir), STROKE)
+    return inference.mann_whitney(tables.cohort(spark, data_dir, columns=[*STROKE.numeric, STROKE.outcome]), STROKE)
 
 
 def cohens_d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.cohens_d(tables.cohort(spark, data_dir), STROKE)
+    return inference.cohens_d(tables.cohort(spark, data_dir, columns=[*STROKE.numeric, STROKE.outcome]), STROKE)
 
 
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ def sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sites(spark, table_path(data_dir, "sites"))
 
 
-def cohort(spark: SparkSession, data_dir: str, spec: CohortSpec = STROKE) -> DataFrame:
-    """The current cohort: one latest, normalised version per patient."""
-    return current_cohort(patients(spark, data_dir), spec)
+def cohort(spark: SparkSession, data_dir: str, spec: CohortSpec = STROKE, columns: list[str] | None = None) -> DataFrame:
+    """The current cohort: one latest, normalised version per patient (optionally only some columns)."""
+    return current_cohort(patients(spark, data_dir), spec, columns)
 
 
 def table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:

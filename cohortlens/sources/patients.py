@@ -115,14 +115,18 @@ def validated_records(patients: DataFrame, spec: CohortSpec = STROKE) -> DataFra
     return distinct_records(patients.select(*cols)).withColumn("valid", validity(spec))
 
 
-def current_cohort(patients: DataFrame, spec: CohortSpec = STROKE) -> DataFrame:
+def current_cohort(patients: DataFrame, spec: CohortSpec = STROKE, columns: list[str] | None = None) -> DataFrame:
     """One current, normalised row per patient: the latest version wins.
 
     Repeated deliveries are identical, so they never change which version is
     latest; the aggregation keeps partial results map-side, so hot sites or
-    patients with many versions do not concentrate work in one task.
+    patients with many versions do not concentrate work in one task.  Jobs that
+    need few columns pass ``columns``: the version struct then carries only
+    those, so the Parquet scan reads only them and the version keys.
     """
     keep = ["record_id", spec.site_col, "recorded_at", *spec.features, spec.outcome]
+    if columns is not None:
+        keep = [c for c in keep if c in columns]
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
     latest = patients.groupBy(spec.id_col).agg(
         F.max_by(F.struct(*[F.col(c) for c in keep]), order).alias("_v")
