@@ -81,7 +81,3 @@ def proportion_z(rate: Column, n: Column, p0: Column) -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """a / b, null when b is 0 or null (ANSI-safe)."""
     return F.try_divide(a.cast("double"), b.cast("double"))
-
-
-def round_half_up(c: Column, digits: int) -> Column:
-    return F.round(c, digits)

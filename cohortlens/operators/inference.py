@@ -51,7 +51,8 @@ def add_rate_tests(counts: DataFrame, p0: Column, alpha: float = 0.05, small_n:
     )
 
 
-def _rates_from_counts(levels: DataFrame, bins: DataFrame | None, by: Sequence[str], alpha: float) -> DataFrame:
+def rates_from_counts(levels: DataFrame, bins: DataFrame | None, by: Sequence[str], alpha: float) -> DataFrame:
+    """Rate rows for level counts (and bin counts), tested against the whole-group rate p0."""
     by = list(by)
     overall = levels.where(F.col("feature") == ALL).select(
         *by, F.try_divide(F.col("n1").cast("double"), F.col("n").cast("double")).alias("_p0")
@@ -75,7 +76,7 @@ def _rates_from_counts(levels: DataFrame, bins: DataFrame | None, by: Sequence[s
 
 def rate_by_level(cohort: DataFrame, spec: CohortSpec, feature: str, alpha: float = 0.05) -> DataFrame:
     """Event rate per non-null level, with interval and test against the whole-cohort rate."""
-    rates = _rates_from_counts(level_counts(cohort, spec, [feature]), None, (), alpha)
+    rates = rates_from_counts(level_counts(cohort, spec, [feature]), None, (), alpha)
     return rates.select("level", *RATE_COLUMNS)
 
 
@@ -83,7 +84,7 @@ def rate_by_bin(cohort: DataFrame, spec: CohortSpec, feature: str, width: float
     """Event rate per non-empty fixed-width bin; rows without a value count in p0 only."""
     width = width if width is not None else spec.widths[feature]
     levels = level_counts(cohort, spec, [])
-    rates = _rates_from_counts(levels, bin_counts(cohort, spec, {feature: width}), (), alpha)
+    rates = rates_from_counts(levels, bin_counts(cohort, spec, {feature: width}), (), alpha)
     return rates.select("level", "bin_lo", "bin_hi", *RATE_COLUMNS)
 
 
@@ -102,7 +103,7 @@ def risk_scan(
     widths = widths or {f: spec.widths[f] for f in spec.numeric}
     levels = level_counts(cohort, spec, spec.categorical, by)
     bins = bin_counts(cohort, spec, widths, by)
-    rates = _rates_from_counts(levels, bins, by, alpha)
+    rates = rates_from_counts(levels, bins, by, alpha)
     return rates.select(*by, "feature", "level", *RATE_COLUMNS, "bin_lo", "bin_hi", "sort_key")
 
 

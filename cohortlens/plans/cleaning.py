@@ -50,8 +50,13 @@ def imputation_breakdown_from(before: DataFrame, after: DataFrame, spec: CohortS
     return j.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def _lit(v) -> F.Column:
+    return v if isinstance(v, F.Column) else F.lit(v)
+
+
 def _entry(section, item, metric, value) -> F.Column:
-    lit = lambda v: v if isinstance(v, F.Column) else F.lit(v)
+    """One report row (section, item, metric, value) as a struct."""
+    lit = _lit
     return F.struct(
         lit(section).cast("string").alias("section"), lit(item).cast("string").alias("item"),
         lit(metric).cast("string").alias("metric"), lit(value).cast("double").alias("value"),

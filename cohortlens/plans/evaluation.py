@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.ranking import exact_rank
 from cohortlens.operators import evaluation as ev
 from cohortlens.plans import tables
 from cohortlens.plans.cohort import utc_month
@@ -100,3 +101,29 @@ SELECT p.model, p.threshold,
   CASE WHEN n0 = 0 THEN NULL ELSE (SELECT count(*) FROM ev e WHERE e.model = p.model AND e.label = 0 AND e.score >= p.threshold) / n0 END AS fpr
 FROM pts p JOIN tot USING (model)"""
 
+
+
+def score_calibration(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
+    """Calibration of stored scores: per model and score decile, mean score against observed event rate.
+
+    Deciles are exact: each model's evaluation rows are ranked by (score, patient_id)
+    with bucketed running counts, so no model is sorted in a single task.
+    """
+    s = materialize(scored(spark, data_dir))
+    ranked = exact_rank(s, ["model"], ["score", "patient_id"], name="_rank")
+    sizes = s.groupBy("model").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = ranked.join(sizes, "model").withColumn(
+        "decile", (F.floor((F.col("_rank") - 1) * groups / F.col("_n")) + 1).cast("int")
+    )
+    return tagged.groupBy("model", "decile").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+        F.avg("score").alias("mean_score"), F.avg(F.col("label").cast("double")).alias("event_rate"),
+    ).withColumn("gap", F.col("event_rate") - F.col("mean_score"))
+
+SCORE_CALIBRATION_SQL = _EVAL_SET_SQL + """,
+r AS (SELECT model, label, score,
+             CAST(floor((row_number() OVER (PARTITION BY model ORDER BY score, patient_id) - 1) * 10
+                        / count(*) OVER (PARTITION BY model)) + 1 AS INTEGER) AS decile FROM ev)
+SELECT model, decile, count(*)::BIGINT AS n, min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score,
+       avg(label::DOUBLE) AS event_rate, avg(label::DOUBLE) - avg(score) AS gap
+FROM r GROUP BY model, decile"""

@@ -53,7 +53,7 @@ def label_results(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> Da
     """Stars, significance and direction for the level rates of every category."""
     c = tables.cohort(spark, data_dir)
     levels = level_counts(c, STROKE)
-    scan = inference._rates_from_counts(levels, None, (), alpha)
+    scan = inference.rates_from_counts(levels, None, (), alpha)
     p0 = levels.where(F.col("feature") == ALL).select((F.col("n1") / F.col("n")).alias("_p0"))
     labelled = inference.label_results(scan.select("feature", "level", "rate", "p_value").crossJoin(p0), F.col("_p0"), alpha)
     return labelled.select("feature", "level", "p_value", "sig", "significant", "direction")

@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows
 CASES = [
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL, ["model"]),
     (evaluation.roc_curve, evaluation.ROC_CURVE_SQL, ["model", "threshold"]),
+    (evaluation.score_calibration, evaluation.SCORE_CALIBRATION_SQL, ["model", "decile"]),
     (runs.trial_history, runs.TRIAL_HISTORY_SQL, ["study", "trial"]),
     (runs.leaderboard, runs.LEADERBOARD_SQL, ["run_id", "kind"]),
     (linear.coefficient_table, linear.COEFFICIENT_TABLE_SQL, ["model", "feature"]),
