@@ -81,3 +81,32 @@ def proportion_z(rate: Column, n: Column, p0: Column) -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """a / b, null when b is 0 or null (ANSI-safe)."""
     return F.try_divide(a.cast("double"), b.cast("double"))
+
+
+def poisson_two_sided_p(observed: Column, expected: Column) -> Column:
+    """Exact two-sided Poisson test of an observed count against its expectation.
+
+    Twice the smaller tail, P(X ≤ O) = Q(O + 1, E) and P(X ≥ O) = P(O, E) with
+    the regularised gamma functions, capped at 1.
+    """
+    o = observed.cast("double")
+    e = expected.cast("double")
+    lower = F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), o + F.lit(1.0), e).cast("double")
+    upper = F.when(o <= 0, F.lit(1.0)).otherwise(
+        F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaP"), o, e).cast("double")
+    )
+    p = F.least(F.lit(1.0), F.lit(2.0) * F.least(lower, upper))
+    return F.when(o.isNotNull() & e.isNotNull() & (e >= 0), p)
+
+
+def byar_interval(observed: Column, expected: Column, alpha: float) -> tuple[Column, Column]:
+    """Byar's approximation to the exact Poisson interval of observed / expected."""
+    z = z_quantile(alpha)
+    o = observed.cast("double")
+    o1 = o + F.lit(1.0)
+    e = expected.cast("double")
+    lower = F.when(o <= 0, F.lit(0.0)).otherwise(
+        o * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * o) - F.lit(z) / (F.lit(3.0) * F.sqrt(o)), F.lit(3.0))
+    )
+    upper = o1 * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * o1) + F.lit(z) / (F.lit(3.0) * F.sqrt(o1)), F.lit(3.0))
+    return F.try_divide(lower, e), F.try_divide(upper, e)

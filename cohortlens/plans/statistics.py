@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import describe, inference
+from cohortlens.operators import describe, inference, standardize
 from cohortlens.operators.counts import ALL, level_counts
 from cohortlens.plans import tables
 from cohortlens.spec import STROKE, CohortSpec
@@ -45,6 +45,21 @@ def risk_scan_by_site(spark: SparkSession, data_dir: str, alpha: float = 0.05) -
     return scan.join(regions, "site_id", "left").select("site_id", "region", *RISK_COLUMNS)
 
 
+def site_effect_on_rate(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Each hospital's event rate adjusted for the age make-up of its patients.
+
+    Indirect standardisation over ten-year age bands (unknown ages form their
+    own band): observed against expected events, the SMR with its interval and
+    exact Poisson p-value, and the adjusted rate, so a site's own effect can be
+    told apart from treating older patients.
+    """
+    c = tables.cohort(spark, data_dir, columns=["site_id", "age", STROKE.outcome])
+    out = standardize.indirect_standardization(c, STROKE, "site_id", standardize.age_band(F.col("age")), alpha)
+    # sites is a fixed lookup table of hospitals.
+    regions = F.broadcast(tables.sites(spark, data_dir).select("site_id", "region"))
+    return out.join(regions, "site_id", "left").select("site_id", "region", *[c for c in out.columns if c != "site_id"])
+
+
 def significant_groups(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     return inference.significant_groups(risk_scan(spark, data_dir, alpha))
 
