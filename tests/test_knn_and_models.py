@@ -150,3 +150,34 @@ def test_network_gradients_match_finite_differences():
             p[key][idx] = old
             num[idx] = (up - down) / 2e-6
         assert np.allclose(g[key], num, atol=1e-6), key
+
+
+def test_epoch_state_average_equals_driver_side_average(spark):
+    cfg = network.NetConfig("t", (70, 40), attention=True, batch_size=8)
+    dim = 6
+    params = network.init_params(cfg, dim, 3)
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=dim).tolist(), float(i % 3 == 0), float(rng.uniform(0.5, 2.0))) for i in range(90)]
+    df = spark.createDataFrame(rows, "patient_id long, x array<double>, label double, weight double")
+    df = df.repartition(3, "patient_id").checkpoint()
+    got_p, got_adam = network.train_epoch(df, params, network.AdamState(), cfg, 0.01, 1, 7)
+
+    # Driver-side twin: rebuild every shard's state from its chunk rows and average by row count.
+    payload = network.pickle.dumps((params, network.AdamState()))
+    shard_rows = df.mapInPandas(network._train_shard(payload, cfg, 0.01, 1, 7), network._STATE_SCHEMA).collect()
+    shards, current = [], None
+    for r in shard_rows:
+        if r["chunk"] == 0:
+            current = {"n": r["n"], "t": r["t"], "parts": []}
+            shards.append(current)
+        current["parts"].append(np.asarray(r["v"]))
+    assert len(shards) == 3
+    total = sum(s["n"] for s in shards)
+    avg = sum(np.concatenate(s["parts"]) / s["n"] * (s["n"] / total) for s in shards)
+    want_p, want_m, want_v = network._unflatten(avg, params)
+    assert network._flatten(params, network.AdamState(params, params)).size > network.STATE_CHUNK
+    for k in params:
+        assert np.allclose(got_p[k], want_p[k], rtol=1e-10, atol=1e-12)
+        assert np.allclose(got_adam.m[k], want_m[k], rtol=1e-10, atol=1e-12)
+        assert np.allclose(got_adam.v[k], want_v[k], rtol=1e-10, atol=1e-12)
+    assert got_adam.t == max(s["t"] for s in shards)
