@@ -51,8 +51,37 @@ VERSION_ORDER = ("recorded_at", "received_at", "record_id")
 _EDGE_SPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
 
 
-def read_patients(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PATIENT_SCHEMA).parquet(path)
+# Text tokens that mean "missing" in delimited exports (compared after trimming, case-insensitive).
+MISSING_TOKENS = ("", "n/a", "na", "nan", "null", "none")
+
+
+def read_patients(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Patient records with the fixed schema, from Parquet or a headed CSV export.
+
+    CSV columns are read as text; missing tokens become null and the rest are
+    cast to the schema's types (a value that does not parse is null, never an
+    error).  A single-table export with an ``id`` column and no version
+    columns gets ``id`` as both patient and record id and null site and times,
+    so the cohort jobs run on it unchanged.
+    """
+    if fmt != "csv":
+        return spark.read.schema(PATIENT_SCHEMA).format(fmt).load(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    present = set(raw.columns)
+    aliases = {"patient_id": "id", "record_id": "id"}
+    missing = F.array(*[F.lit(t) for t in MISSING_TOKENS])
+
+    def column(field: T.StructField) -> Column:
+        name = field.name if field.name in present else aliases.get(field.name)
+        if name not in present:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        text = F.col(f"`{name}`")
+        value = F.when(~F.array_contains(missing, F.lower(trimmed(text))), text)
+        if isinstance(field.dataType, T.StringType):
+            return value.alias(field.name)
+        return trimmed(value).try_cast(field.dataType).alias(field.name)
+
+    return raw.select(*[column(f) for f in PATIENT_SCHEMA.fields])
 
 
 def read_sites(spark: SparkSession, path: str) -> DataFrame:

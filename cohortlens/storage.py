@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "cohortlens.output.dir"
+# ISO 8601 with microseconds and offset, so CSV output keeps every timestamp exactly.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -52,10 +54,10 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    """Write a table; CSV gets a header row."""
+    """Write a table; CSV gets a header row and timestamps to the microsecond (the default drops them)."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     writer.save(path)
 
 
