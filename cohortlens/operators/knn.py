@@ -79,19 +79,22 @@ def _dist2(coords: Sequence[str], n_features: int) -> tuple[Column, Column]:
 def _nearest(scored: DataFrame, k: int, salts: int = TOP_K_SALTS) -> DataFrame:
     """The k candidates of smallest (dist², donor id) per (target, row), in two ranking steps.
 
-    The first step ranks within (row, hash of donor id) slices, so a row with a
-    huge candidate set (a dense cell, or the last one-cell pass) is spread over
-    many tasks; the second ranks the at most k·salts survivors of each row.  The
-    global k nearest are among the survivors, so the result is exact.
+    With ``salts`` > 1 the first step ranks within (row, hash of donor id)
+    slices, so a row with a huge candidate set (the last one-cell pass) is
+    spread over many tasks; the second ranks the at most k·salts survivors of
+    each row.  The global k nearest are among the survivors, so the result is
+    exact.
     """
-    salt = F.pmod(F.xxhash64("_did"), F.lit(salts))
-    w_slice = Window.partitionBy("_ti", "_qid", "_salt").orderBy("_d2", "_did")
-    first = (
-        scored.withColumn("_salt", salt)
-        .withColumn("_r", F.row_number().over(w_slice))
-        .where(F.col("_r") <= k)
-        .drop("_salt", "_r")
-    )
+    first = scored
+    if salts > 1:
+        salt = F.pmod(F.xxhash64("_did"), F.lit(salts))
+        w_slice = Window.partitionBy("_ti", "_qid", "_salt").orderBy("_d2", "_did")
+        first = (
+            scored.withColumn("_salt", salt)
+            .withColumn("_r", F.row_number().over(w_slice))
+            .where(F.col("_r") <= k)
+            .drop("_salt", "_r")
+        )
     w_top = Window.partitionBy("_ti", "_qid").orderBy("_d2", "_did")
     return first.withColumn("_r", F.row_number().over(w_top)).where(F.col("_r") <= k)
 
@@ -229,7 +232,9 @@ def knn_fill_many(
             grid = q_idx.join(d_idx, ["_ti", "_p", "_s", *[f"_k{i}" for i in range(b)]]).select("_ti", "_qid", *q_q, *d_d)
             cands = cands.unionByName(grid)
         scored = cands.select("_ti", "_qid", "_did", "_t", m_expr.alias("_m"), d2_expr.alias("_d2")).where(F.col("_m") > 0)
-        top = _nearest(scored, k)
+        # Grid passes bound a row's candidates by the cells around it; the last, one-cell pass
+        # pairs each remaining row with every donor, so only that pass ranks in slices.
+        top = _nearest(scored, k, TOP_K_SALTS if last else 1)
         per_q = top.groupBy("_ti", "_qid").agg(
             F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_dk2"), F.avg("_t").alias("_mean")
         )

@@ -181,3 +181,18 @@ def test_epoch_state_average_equals_driver_side_average(spark):
         assert np.allclose(got_adam.m[k], want_m[k], rtol=1e-10, atol=1e-12)
         assert np.allclose(got_adam.v[k], want_v[k], rtol=1e-10, atol=1e-12)
     assert got_adam.t == max(s["t"] for s in shards)
+
+
+def test_sliced_nearest_equals_single_window_with_ties(spark):
+    from cohortlens.operators.knn import _nearest
+
+    rng = np.random.default_rng(11)
+    # Few distinct distances, so many candidates tie and the donor id decides.
+    rows = [(int(t), int(q), int(d), float(rng.integers(0, 4)), float(rng.integers(0, 3)))
+            for t in range(2) for q in range(6) for d in rng.choice(500, size=60, replace=False)]
+    scored = spark.createDataFrame(rows, "_ti int, _qid long, _did long, _t double, _d2 double")
+    cols = ["_ti", "_qid", "_did", "_t", "_d2"]
+    want = sorted(tuple(r) for r in _nearest(scored, 5, 1).select(*cols).collect())
+    got = sorted(tuple(r) for r in _nearest(scored, 5, 7).select(*cols).collect())
+    assert got == want
+    assert len(want) == 2 * 6 * 5
