@@ -98,6 +98,24 @@ def test_logistic_solver_meets_optimality_conditions(spark):
     assert any(b == 0.0 for b in fits[2].coef)
 
 
+def test_logistic_partials_summed_on_executors_equal_driver_sums(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3))
+    y = (x[:, 0] + rng.normal(size=300) > 0.5).astype(int)
+    df = spark.createDataFrame([(row.tolist(), int(a), 1.0, int(i % 5)) for i, (row, a) in enumerate(zip(x, y))],
+                               "x array<double>, label int, weight double, fold int").repartition(4)
+    # More models than one chunk, so several chunks are reduced.
+    specs = [logistic.FitSpec(c, r, h) for c in (0.01, 1.0) for r in (0.0, 0.5, 1.0) for h in (None, 0, 1, 2, 3, 4)]
+    specs = specs * 2
+    assert len(specs) > logistic.MODELS_PER_CHUNK
+    on_driver = logistic.fit_many(df, specs, 3, max_passes=5)
+    monkeypatch.setattr(logistic, "DRIVER_PARTIALS_BYTES", 0)
+    on_executors = logistic.fit_many(df, specs, 3, max_passes=5)
+    for a, b in zip(on_driver, on_executors):
+        assert a.intercept == pytest.approx(b.intercept, rel=1e-9, abs=1e-12)
+        assert np.allclose(a.coef, b.coef, rtol=1e-9, atol=1e-12)
+
+
 def test_kernel_shap_is_exact_for_few_features():
     rng = np.random.default_rng(0)
     weights = rng.normal(size=4)
@@ -152,7 +170,9 @@ def test_network_gradients_match_finite_differences():
         assert np.allclose(g[key], num, atol=1e-6), key
 
 
-def test_epoch_state_average_equals_driver_side_average(spark):
+@pytest.mark.parametrize("driver_bytes", [0, 64 << 20])
+def test_epoch_state_average_equals_driver_side_average(spark, monkeypatch, driver_bytes):
+    monkeypatch.setattr(network, "DRIVER_STATES_BYTES", driver_bytes)
     cfg = network.NetConfig("t", (70, 40), attention=True, batch_size=8)
     dim = 6
     params = network.init_params(cfg, dim, 3)
