@@ -51,9 +51,10 @@ def indirect_standardization(
     cells = materialize(cohort.groupBy(F.col(group), stratum.alias("_stratum")).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col(spec.outcome) == 1).alias("_e")
     ))
-    # One row per stratum: bounded by the stratum rule, not by the data.
+    # One row per stratum.  Strata come from the caller, so the join side is left to adaptive
+    # execution, which broadcasts it only when its measured size is under the session's threshold.
     rates = cells.groupBy("_stratum").agg(safe_div(F.sum("_e"), F.sum("_n")).alias("_r"))
-    per_group = cells.join(F.broadcast(rates), "_stratum").groupBy(group).agg(
+    per_group = cells.join(rates, "_stratum").groupBy(group).agg(
         F.sum("_n").alias("n"), F.sum("_e").alias("events"), F.sum(F.col("_n") * F.col("_r")).alias("expected")
     )
     overall = cells.agg(safe_div(F.sum("_e"), F.sum("_n")).alias("_p0"))
