@@ -76,6 +76,12 @@ def _dist2(coords: Sequence[str], n_features: int) -> tuple[Column, Column]:
     return m, F.try_divide(F.lit(float(n_features)), m.cast("double")) * sq
 
 
+def _census(pending: DataFrame) -> tuple[list[int], int]:
+    """Blocking patterns present among pending rows (at most 2^b) and how many rows are pending, in one job."""
+    rows = pending.groupBy("_q").count().collect()
+    return [r["_q"] for r in rows], sum(r["count"] for r in rows)
+
+
 def _nearest(scored: DataFrame, k: int, salts: int = TOP_K_SALTS) -> DataFrame:
     """The k candidates of smallest (dist², donor id) per (target, row), in two ranking steps.
 
@@ -198,13 +204,12 @@ def knn_fill_many(
     widths.append(math.inf)
 
     pending = queries.withColumn("_q", _mask(block))
-    pending_rows = pending.count()
+    patterns, pending_rows = _census(pending)
     answers = []
     for level, w in enumerate(widths):
         last = level == len(widths) - 1
         # Which (donor pattern, shared subset) pairs the pending rows can use: at most 4^b, from 2^b row patterns.
-        patterns = [r["_q"] for r in pending.select("_q").distinct().collect()] if b else []
-        needed = {(p, q & p) for q in patterns for p in range(1, 2**b) if q & p}
+        needed = {(p, q & p) for q in (patterns if b else []) for p in range(1, 2**b) if q & p}
         q_side = pending.select("_ti", "_qid", "_q", *q_cols)
         d_side = no_overlap.select("_ti", "_p", *d_cols)
         cands = q_side.join(F.broadcast(disjoint), "_q").join(d_side, ["_ti", "_p"]).select("_ti", "_qid", *q_q, *d_d)
@@ -244,7 +249,7 @@ def knn_fill_many(
         settled = materialize(per_q.where((F.col("_n") >= k) & (F.col("_dk2") <= F.lit(w * w))))
         answers.append(settled.select("_ti", "_qid", "_mean", "_n"))
         pending = materialize(pending.join(settled.select("_ti", "_qid"), ["_ti", "_qid"], "left_anti"))
-        pending_rows = pending.count()
+        patterns, pending_rows = _census(pending)
         if pending_rows == 0:
             break
 
