@@ -135,8 +135,14 @@ def validity(spec: CohortSpec = STROKE) -> Column:
 
 
 def distinct_records(patients: DataFrame) -> DataFrame:
-    """One row per record_id: repeated deliveries are exact copies, so any copy will do."""
-    return patients.dropDuplicates(["record_id"])
+    """One row per record_id: repeated deliveries are exact copies, so any copy will do.
+
+    Rows without a record id (exports that carry none) are only collapsed when
+    they are exact copies, so distinct versions are never lost; the whole-row
+    key is built for those rows alone, in the same single pass.
+    """
+    whole_row = F.when(F.col("record_id").isNull(), F.to_json(F.struct(*[F.col(c) for c in patients.columns])))
+    return patients.withColumn("_row", whole_row).dropDuplicates(["record_id", "_row"]).drop("_row")
 
 
 def validated_records(patients: DataFrame, spec: CohortSpec = STROKE) -> DataFrame:

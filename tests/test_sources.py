@@ -45,3 +45,19 @@ def test_csv_round_trip_keeps_the_current_cohort(spark, data_root, tmp_path):
     got = current_cohort(back)
     assert want.exceptAll(got).count() == 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_records_without_record_ids_keep_distinct_versions(spark, tmp_path):
+    from cohortlens.sources.patients import validated_records
+
+    # Made-up export with patient ids but no record ids: two versions of one patient and an exact copy.
+    path = tmp_path / "versions.csv"
+    path.write_text(
+        "patient_id,gender,age,stroke\n"
+        "7,Male,50,0\n"
+        "7,Male,51,1\n"
+        "7,Male,51,1\n"
+        "8,Female,,0\n"
+    )
+    rows = validated_records(read_patients(spark, str(path), fmt="csv")).collect()
+    assert sorted((r["patient_id"], r["age"]) for r in rows) == [(7, 50.0), (7, 51.0), (8, None)]
