@@ -97,6 +97,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, seed: int = 7) -> tuple[list[np.nd
     share = np.clip(y[used].mean() if len(used) else 0.5, 0.01, 0.99)
     weights = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.1, HIDDEN), np.log(share / (1 - share))]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    decay = 1 / max(len(used), 1)  # a unit normal prior on the weights
     best, best_loss, step, patience = weights, np.inf, 0, 0
     while patience < 12 and len(used):
         for a in range(0, len(used), 128):
@@ -104,7 +105,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, seed: int = 7) -> tuple[list[np.nd
             hidden = np.tanh(x[rows] @ weights[0] + weights[1])
             error = (1 / (1 + np.exp(-np.clip(hidden @ weights[2] + weights[3], -30, 30))) - y[rows]) / len(rows)
             back = np.outer(error, weights[2]) * (1 - hidden**2)
-            grads = [x[rows].T @ back + 1e-4 * weights[0], back.sum(0), hidden.T @ error + 1e-4 * weights[2], error.sum()]
+            grads = [x[rows].T @ back + decay * weights[0], back.sum(0), hidden.T @ error + decay * weights[2], error.sum()]
             step += 1
             first = [0.9 * m + 0.1 * g for m, g in zip(first, grads, strict=True)]
             second = [0.999 * v + 0.001 * g**2 for v, g in zip(second, grads, strict=True)]
