@@ -13,6 +13,7 @@ import codecs
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,10 @@ from cohortlens.llm.blocks import map_blocks
 #: How texts are split before merging; merges never cross a split.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Transitions and encoded pieces that a worker keeps; beyond, it starts the table anew.
+#: Encoded pieces that a worker keeps, and half of the transitions; beyond, it starts the table anew.
 KEPT = 250_000
+NODE_BITS = 24
+NODE_MASK = (1 << NODE_BITS) - 1
 #: Bytes of an undecided stretch after which tokens common to all continuations are given out.
 FLUSH = 1024
 
@@ -60,27 +63,28 @@ class Transducer:
                 node = after
             self.token_at[node] = rank
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.halves: dict[int, tuple[int, int] | None] = {}
+        self.first, self.second = [0] * (max(self.tokens) + 1), [-1] * (max(self.tokens) + 1)
+        for token in self.tokens:
+            self.first[token], self.second[token] = self._halves(token)
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[tuple, int] = {((-1, 0),): 0}
-        self.sets: list[tuple] = [((-1, 0),)]
+        # A state is the set of tokens under way: for each, the token before it and the trie node reached,
+        # as one number; tokens count from 1 there, and 0 stands for none.
+        self.states: dict[tuple[int, ...], int] = {(0,): 0}
+        self.sets: list[tuple[int, ...]] = [(0,)]
         self.moves: dict[int, int] = {}
 
-    def _halves(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose join makes this one; None for a single byte, (-1, -1) for a token that merging never makes."""
-        if token not in self.halves:
-            data = self.tokens[token]
-            parts = [data[i : i + 1] for i in range(len(data))]
-            while len(parts) > 2:
-                rank, at = min((self.ranks.get(x + y, token), i) for i, (x, y) in enumerate(zip(parts, parts[1:], strict=False)))
-                if rank >= token:
-                    break
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            ends = tuple(self.ranks[p] for p in parts)
-            self.halves[token] = None if len(parts) == 1 else ends if len(parts) == 2 else (-1, -1)
-        return self.halves[token]
+    def _halves(self, token: int) -> tuple[int, int]:
+        """The two tokens whose join makes this one; (0, -1) for a single byte, (-1, -1) for a token that merging never makes."""
+        data = self.tokens[token]
+        parts = [data[i : i + 1] for i in range(len(data))]
+        while len(parts) > 2:
+            rank, at = min([(self.ranks.get(x + y, token), i) for i, (x, y) in enumerate(zip(parts, parts[1:], strict=False))])
+            if rank >= token:
+                return -1, -1
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else (0, -1)
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves two tokens side by side (-1: nothing before).
@@ -89,34 +93,35 @@ class Transducer:
         at the border lay side by side at that time, so they must not form a token that ranks before the
         join that was made instead; of equal ranks, the left one is joined first.
         """
-        if self._halves(right) == (-1, -1):
+        first, second = self.first, self.second
+        if first[right] < 0:
             return False
         if left < 0:
             return True
         ranks, tokens, before = self.ranks, self.tokens, 1 << 60
         while True:
-            joined = ranks.get(tokens[left] + tokens[right])
-            if joined is not None and joined < before:
+            pair = tokens[left] + tokens[right]
+            if pair in ranks and ranks[pair] < before:
                 return False
-            of_left, of_right = self._halves(left), self._halves(right)
-            if of_left is None and of_right is None:
-                return True
-            if of_right is None or (of_left is not None and left > right):
-                before, left = left, of_left[1]
+            if second[left] >= 0 and (left > right or second[right] < 0):
+                before, left = left, second[left]
+            elif second[right] >= 0:
+                before, right = right + 1, first[right]
             else:
-                before, right = right + 1, of_right[0]
+                return True
 
     def _move(self, state: int, byte: int) -> int:
         """The next state and the last token of the prefix that ends with this byte, as state << 24 | token."""
         token, after = -1, []
-        for before, node in self.sets[state]:
+        for way in self.sets[state]:
+            before, node = way >> NODE_BITS, way & NODE_MASK
             if (at := self.child.get(node << 8 | byte)) is None:
                 continue
-            if token < 0 and (t := self.token_at[at]) >= 0 and self._fit(before, t):
+            if token < 0 and (t := self.token_at[at]) >= 0 and self._fit(before - 1, t):
                 token = t
             if self.inner[at]:
-                after.append((before, at))
-        key = (*after, (token, 0))
+                after.append(before << NODE_BITS | at)
+        key = (*after, token + 1 << NODE_BITS)
         if (to := self.states.get(key)) is None:
             to = self.states[key] = len(self.sets)
             self.sets.append(key)
@@ -125,7 +130,7 @@ class Transducer:
 
     def stream(self, data: bytes) -> Iterator[int]:
         """The ids of one piece, each as soon as no later byte can change it (checked every FLUSH bytes)."""
-        if len(self.moves) > KEPT:
+        if len(self.moves) > 2 * KEPT:
             self._restart()
         state, last = 0, []  # last: the last token of every prefix, from the last one given out
         known = self.moves.get
@@ -136,7 +141,7 @@ class Transducer:
             state = move >> 24
             last.append(move & 0xFFFFFF)
             if len(last) >= FLUSH and len(last) % FLUSH == 0:
-                points = {len(last) - self.depth[node] for _, node in self.sets[state]}
+                points = {len(last) - self.depth[way & NODE_MASK] for way in self.sets[state]}
                 while len(points) > 1:  # step back from the furthest until all continuations share a past
                     far = max(points)
                     points.remove(far)
@@ -145,6 +150,18 @@ class Transducer:
                 last = last[common:]
         yield from self._back(last, len(last))
 
+    def _short(self, data: bytes) -> list[int]:
+        """``stream`` for a piece too short to give out tokens before its end."""
+        if len(self.moves) > 2 * KEPT:
+            self._restart()
+        state, last, moves = 0, [], self.moves
+        for byte in data:
+            key = state << 8 | byte
+            move = moves[key] if key in moves else self._move(state, byte)
+            state = move >> 24
+            last.append(move & 0xFFFFFF)
+        return self._back(last, len(last))
+
     def _back(self, last: list[int], at: int) -> list[int]:
         out = []
         while at > 0:
@@ -160,7 +177,7 @@ class Transducer:
             if (ids := pieces.get(piece)) is None:
                 data = piece.encode()
                 whole = self.ranks.get(data)  # a piece that is a token is never merged from parts
-                ids = (whole,) if whole is not None else tuple(self.stream(data))
+                ids = (whole,) if whole is not None else tuple(self._short(data) if len(data) < FLUSH else self.stream(data))
                 if len(piece) < 64:
                     if len(pieces) >= KEPT:
                         pieces.clear()
@@ -179,15 +196,20 @@ def decode(tokens: dict[int, bytes], ids: list[int]) -> str:
 _transducers: dict[int, Transducer] = {}
 
 
+def transducer(ranks: dict[bytes, int]) -> Transducer:
+    """The worker process's transducer for these ranks; it outlives a task, and so do the tables it has built."""
+    if id(ranks) not in _transducers:
+        _transducers.clear()
+        _transducers[id(ranks)] = Transducer(ranks)
+    return _transducers[id(ranks)]
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ``ids``): the token ids of each whole text; null counts as empty and gives an empty array."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def work(texts: list[str | None], kept: dict) -> dict:
-        if id(shared.value) not in _transducers:
-            _transducers.clear()
-            _transducers[id(shared.value)] = Transducer(shared.value)
-        machine = _transducers[id(shared.value)]
+        machine = transducer(shared.value)
         return {id_col: kept[id_col], "ids": [machine.encode(t or "") for t in texts]}
 
     return map_blocks(docs, text_col, [id_col], f"{id_col} {docs.schema[id_col].dataType.simpleString()}, ids array<int>", work)
@@ -200,7 +222,8 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([decode(shared.value, ids.as_py()) for ids in batch.column(at)], pa.string())
+            ids, edges = batch.column(at).flatten().to_numpy(), np.concatenate(([0], np.cumsum(batch.column(at).value_lengths().to_numpy())))
+            texts = pa.array([decode(shared.value, ids[a:b].tolist()) for a, b in zip(edges, edges[1:], strict=False)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
 
     return encoded.mapInArrow(run, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, text string")

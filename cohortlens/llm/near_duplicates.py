@@ -25,6 +25,8 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 #: Members of a bucket that are compared with each other directly; larger buckets are dealt into such hands.
 HAND = 32
+#: Bits of the table that tells which documents share a bucket.
+FILTER_BITS = 1 << 26
 #: Estimates have a standard deviation of 0.037 at similarity 0.8; pairs under this estimate are not verified.
 ESTIMATE = SIMILARITY - 0.11
 
@@ -120,39 +122,57 @@ def _bag(texts: list[str | None], kept: dict) -> dict:
 
 
 def _compare_hands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (key, hand) -> pairs inside a hand whose signatures agree enough to be verified."""
+    """Rows (key, hand, id, class, signature) sorted by key and hand -> pairs that could join two classes.
+
+    A member is paired with its most similar partner of each other class in the hand, and with every partner
+    whose estimate reaches the threshold.
+    """
     rest = None
-    out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def pairs(key: np.ndarray, ids: np.ndarray, sig: np.ndarray) -> pa.RecordBatch:
-        a, b = [], []
+    def pairs(key: np.ndarray, ids: np.ndarray, group: np.ndarray, sig: np.ndarray) -> pa.RecordBatch:
+        found = [np.zeros((0, 3))]
         for shift in range(1, len(ids)):
-            same = np.flatnonzero(key[shift:] == key[:-shift])
-            if not len(same):
+            same = key[shift:] == key[:-shift]
+            if not same.any():
                 break
-            for part in np.array_split(same, len(same) // 50_000 + 1):
+            apart = np.flatnonzero(same & (group[shift:] != group[:-shift]))
+            for part in np.array_split(apart, len(apart) // 50_000 + 1):
                 agree = (sig[part] == sig[part + shift]).mean(axis=1)
-                hit = part[agree >= ESTIMATE]
-                a.append(np.minimum(ids[hit], ids[hit + shift]))
-                b.append(np.maximum(ids[hit], ids[hit + shift]))
-        none = np.zeros(0, np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x or [none])) for x in (a, b)], schema=out)
+                near = agree >= ESTIMATE
+                found.append(np.stack((part[near], part[near] + shift, agree[near]), axis=1))
+        x, y, agree = np.concatenate(found).T
+        x, y = x.astype(np.int64), y.astype(np.int64)
+        keep = agree >= SIMILARITY
+        for member, other in ((x, y), (y, x)):
+            order = np.lexsort((-agree, group[other], member))
+            lead = np.ones(len(order), bool)
+            lead[1:] = (np.diff(member[order]) != 0) | (np.diff(group[other][order]) != 0)
+            keep[order[lead]] = True
+        a, b = ids[x[keep]], ids[y[keep]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     for batch in batches:
         if not batch.num_rows:
             continue
         key = batch.column(0).to_numpy() ^ mix(batch.column(1).to_numpy().astype(np.uint64)).view(np.int64)
-        ids = batch.column(2).to_numpy()
-        sig = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        sig = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        rows = key, batch.column(2).to_numpy(), batch.column(3).to_numpy(), sig
         if rest is not None:
-            key, ids, sig = (np.concatenate(x) for x in zip(rest, (key, ids, sig), strict=True))
-        last = np.flatnonzero(np.append(True, key[1:] != key[:-1]))[-1]
-        yield pairs(key[:last], ids[:last], sig[:last])
-        rest = key[last:], ids[last:], sig[last:]
+            rows = tuple(np.concatenate(x) for x in zip(rest, rows, strict=True))
+        last = np.flatnonzero(np.append(True, rows[0][1:] != rows[0][:-1]))[-1]
+        yield pairs(*(x[:last] for x in rows))
+        rest = tuple(x[last:] for x in rows)
     if rest is not None:
         yield pairs(*rest)
 
 
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs with both signatures -> the pairs similar enough by their estimate."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, REGISTERS) for k in (2, 3))
+        yield batch.select([0, 1]).filter(pa.array((x == y).mean(axis=1) >= ESTIMATE))
+
+
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs with both bags -> the pairs whose exact weighted Jaccard similarity reaches the threshold."""
     for batch in batches:
@@ -168,29 +188,60 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) worth an exact check, from rows (id, signature, bands) of different texts.
+def _with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """Pairs (a, b) with the value of both ids; a merge join, since both sides grow with the corpus."""
+    of_a, of_b = (rows.select(F.col("id").alias(k), F.col(value).alias(f"{value}_{k}")) for k in ("a", "b"))
+    return pairs.join(of_a.hint("merge"), "a").join(of_b.hint("merge"), "b").select("a", "b", f"{value}_a", f"{value}_b")
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's most central one: the member that shares most buckets with others.
+
+    Copies with scattered edits resemble the common original more than each other, and it is central.
+    """
+    central = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    pivots = shared.join(central, "id").groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("pivot"))
+    pairs = shared.join(pivots, "key").where("id <> pivot")
+    return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+
+
+def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Likely pairs of bucket members that are still in different classes.
 
-    Every bucket is dealt at random into hands of about 32 members that are compared with one another.
-    In larger buckets, each member also meets the bucket's most central one, the member that shares most
-    buckets with others: large groups of copies with scattered edits are linked through it.
+    Every bucket is dealt at random into hands of about 32 members, which are compared with one another; a
+    pair that shares several buckets gets several chances to meet.
     """
-    rows = sketches.select("id", F.explode("bands").alias("key"))
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(rows.join(sizes, "key"), "near-duplicate-buckets")
-    hands = (
+    return (
         shared.withColumn("hand", F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("n") / HAND)))
-        .join(sketches.select("id", "signature"), "id")
-        .select("key", "hand", "id", "signature")
+        .join(texts.join(classes, "id", "left").select("id", F.coalesce("component", "id").alias("class"), "signature"), "id")
+        .select("key", "hand", "id", "class", "signature")
         .repartition("key", "hand")
         .sortWithinPartitions("key", "hand")
         .mapInArrow(_compare_hands, "a long, b long")
+        .distinct()
     )
-    large = shared.where(F.col("n") > HAND)
-    central = large.groupBy("id").agg(F.sum("n").alias("met"))
-    pivots = large.join(central, "id").groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("pivot"))
-    stars = large.join(pivots, "key").where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-    return hands.union(stars).distinct()
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit table of fixed size (8 MB) that has every given id; when ids outnumber the bits, others pass too."""
+    slot = F.pmod("id", F.lit(FILTER_BITS))
+    bits = ids.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(id, {FILTER_BITS}) & 63 as int))").alias("bit"))
+    rows = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[rows["word"].to_numpy(np.int64)] = rows["bits"]
+    return table
+
+
+def _bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, bag) of the documents with the given ids; the texts themselves are never shuffled."""
+    table = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+
+    def work(texts: list[str | None], kept: dict) -> dict:
+        slot = kept["id"].to_numpy() % FILTER_BITS
+        wanted = np.flatnonzero(table.value[slot >> 6] >> (slot & 63) & 1)
+        return _bag([texts[i] for i in wanted], {"id": kept["id"].take(pa.array(wanted))})
+
+    return map_blocks(docs.where("id is not null"), "text", ["id"], "id long, bag binary", work)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,19 +259,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = stored(
         copies.groupBy("digest").agg(F.min_by(F.struct("id", "signature", "bands"), "id").alias("s")).select("digest", "s.*"), "near-duplicate-texts"
     )
-    pairs = stored(candidate_pairs(texts), "near-duplicate-candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bags = stored(
-        map_blocks(docs.join(wanted, "id", "left_semi"), "text", ["id"], "id long, bag binary", _bag),
-        "near-duplicate-bags",
-    )
-    links = (
-        pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
-        .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
-        .select("a", "b", "bag_a", "bag_b")
-        .mapInArrow(_overlap, "a long, b long")
-    )
-    grouped = components(links)
+    buckets = texts.select("id", F.explode("bands").alias("key"))
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(buckets.join(sizes.hint("merge"), "key"), "near-duplicate-buckets")
+    bags = stored(_bags(docs, shared.select("id").distinct()), "near-duplicate-bags")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        return stored(_with_both(pairs, bags, "bag").mapInArrow(_overlap, "a long, b long"), name)
+
+    likely = _with_both(central_pairs(shared), texts, "signature").mapInArrow(_likely, "a long, b long")
+    links = verified(likely, "near-duplicate-links")
+    more = verified(pairs_between_classes(shared, texts, components(links)), "near-duplicate-links")
+    grouped = components(links.union(more))
     of_text = texts.select("digest", "id").join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     return sketches.join(of_text, "digest", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
