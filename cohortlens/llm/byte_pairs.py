@@ -1,9 +1,9 @@
 """Byte-level BPE as a finite-state transducer, and the way back from ids to text.
 
-Merging by rank gives a text one encoding, and each of its prefixes has one too.  So the encoder reads
-bytes from left to right and knows, after each byte, the last token of the prefix: the one token that ends
-here and fits the last token before it.  What it must remember is the set of tokens still under way; that
-set is a state.  States and their transitions are worked out when a text first needs them and kept.
+Merging by rank gives a text one encoding: the only sequence of tokens in which every two neighbours stay
+as they are when merged.  The transducer's state is the last token.  It looks ahead as far as one token may
+reach, gives out the longest token there that fits its state, and moves on to that.  Transitions are worked
+out when a text first needs them and kept.  Where no token fits, it takes its last step back.
 """
 
 from __future__ import annotations
@@ -24,12 +24,8 @@ from cohortlens.llm.blocks import map_blocks
 #: How texts are split before merging; merges never cross a split.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Encoded pieces that a worker keeps, and half of the transitions; beyond, it starts the table anew.
-KEPT = 250_000
-NODE_BITS = 24
-NODE_MASK = (1 << NODE_BITS) - 1
-#: Bytes of an undecided stretch after which tokens common to all continuations are given out.
-FLUSH = 1024
+#: Transitions and encoded pieces that a worker keeps; beyond, it starts the table anew.
+KEPT = 500_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -48,31 +44,22 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        # A trie over the tokens: children by node and byte, the token and the depth of each node.
-        self.child: dict[int, int] = {}
-        self.token_at, self.depth, self.inner = [-1], [0], [True]
-        for token, rank in ranks.items():
+        size = max(self.tokens) + 1
+        # The tokens whose join makes each token, and the longest token that it begins with.
+        self.first, self.second, self.shorter = [0] * size, [-1] * size, [-1] * size
+        self.child: dict[int, int] = {}  # a trie over the tokens: the node after a node and a byte
+        self.token_at = [-1]
+        for token, data in sorted(self.tokens.items(), key=lambda x: len(x[1])):
+            self.first[token], self.second[token] = self._halves(token)
             node = 0
-            for byte in token:
-                if (after := self.child.get(node << 8 | byte)) is None:
-                    after = self.child[node << 8 | byte] = len(self.depth)
-                    self.inner[node] = True
+            for byte in data:
+                if self.token_at[node] >= 0:
+                    self.shorter[token] = self.token_at[node]
+                node = self.child.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
                     self.token_at.append(-1)
-                    self.depth.append(self.depth[node] + 1)
-                    self.inner.append(False)
-                node = after
-            self.token_at[node] = rank
+            self.token_at[node] = token
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.first, self.second = [0] * (max(self.tokens) + 1), [-1] * (max(self.tokens) + 1)
-        for token in self.tokens:
-            self.first[token], self.second[token] = self._halves(token)
-        self._restart()
-
-    def _restart(self) -> None:
-        # A state is the set of tokens under way: for each, the token before it and the trie node reached,
-        # as one number; tokens count from 1 there, and 0 stands for none.
-        self.states: dict[tuple[int, ...], int] = {(0,): 0}
-        self.sets: list[tuple[int, ...]] = [(0,)]
         self.moves: dict[int, int] = {}
 
     def _halves(self, token: int) -> tuple[int, int]:
@@ -110,64 +97,52 @@ class Transducer:
             else:
                 return True
 
-    def _move(self, state: int, byte: int) -> int:
-        """The next state and the last token of the prefix that ends with this byte, as state << 24 | token."""
-        token, after = -1, []
-        for way in self.sets[state]:
-            before, node = way >> NODE_BITS, way & NODE_MASK
-            if (at := self.child.get(node << 8 | byte)) is None:
-                continue
-            if token < 0 and (t := self.token_at[at]) >= 0 and self._fit(before - 1, t):
-                token = t
-            if self.inner[at]:
-                after.append(before << NODE_BITS | at)
-        key = (*after, token + 1 << NODE_BITS)
-        if (to := self.states.get(key)) is None:
-            to = self.states[key] = len(self.sets)
-            self.sets.append(key)
-        move = self.moves[state << 8 | byte] = to << 24 | token
-        return move
-
-    def stream(self, data: bytes) -> Iterator[int]:
-        """The ids of one piece, each as soon as no later byte can change it (checked every FLUSH bytes)."""
-        if len(self.moves) > 2 * KEPT:
-            self._restart()
-        state, last = 0, []  # last: the last token of every prefix, from the last one given out
-        known = self.moves.get
-        for byte in data:
-            move = known(state << 8 | byte)
-            if move is None:
-                move = self._move(state, byte)
-            state = move >> 24
-            last.append(move & 0xFFFFFF)
-            if len(last) >= FLUSH and len(last) % FLUSH == 0:
-                points = {len(last) - self.depth[way & NODE_MASK] for way in self.sets[state]}
-                while len(points) > 1:  # step back from the furthest until all continuations share a past
-                    far = max(points)
-                    points.remove(far)
-                    points.add(far - len(self.tokens[last[far - 1]]))
-                yield from self._back(last, common := points.pop())
-                last = last[common:]
-        yield from self._back(last, len(last))
-
-    def _short(self, data: bytes) -> list[int]:
-        """``stream`` for a piece too short to give out tokens before its end."""
-        if len(self.moves) > 2 * KEPT:
-            self._restart()
-        state, last, moves = 0, [], self.moves
-        for byte in data:
-            key = state << 8 | byte
-            move = moves[key] if key in moves else self._move(state, byte)
-            state = move >> 24
-            last.append(move & 0xFFFFFF)
-        return self._back(last, len(last))
-
-    def _back(self, last: list[int], at: int) -> list[int]:
-        out = []
-        while at > 0:
-            out.append(last[at - 1])
-            at -= len(self.tokens[last[at - 1]])
-        return out[::-1]
+    def _longest(self, data: bytes, at: int) -> int:
+        """The longest token that begins at a place."""
+        node, token, child, token_at = 0, -1, self.child, self.token_at
+        for byte in data[at : at + 256]:
+            key = node << 8 | byte
+            if key not in child:
+                break
+            node = child[key]
+            if token_at[node] >= 0:
+                token = token_at[node]
+        return token
+
+    def _next(self, before: int, token: int) -> int:
+        """The longest token among this one and its beginnings that fits after the token before, else -1."""
+        key = before + 1 << 24 | token + 1
+        moves = self.moves
+        if key in moves:
+            return moves[key]
+        if len(moves) >= KEPT:
+            moves.clear()
+        while token >= 0 and not self._fit(before, token):
+            token = self.shorter[token]
+        moves[key] = token
+        return token
+
+    def encode_piece(self, data: bytes) -> list[int]:
+        """The ids of one piece, in time linear in its length: a place from which there is no way on is never tried twice."""
+        out: list[int] = []
+        at, before, size, tokens, dead = 0, -1, len(data), self.tokens, set()
+        ahead = self._longest(data, 0)
+        while at < size:
+            token = self._next(before, ahead)
+            while dead and token >= 0 and at + len(tokens[token]) in dead:
+                token = self._next(before, self.shorter[token])
+            if token >= 0:
+                out.append(token)
+                before = token
+                at += len(tokens[token])
+                ahead = self._longest(data, at)
+            else:
+                dead.add(at)
+                last = out.pop()
+                at -= len(tokens[last])
+                before = out[-1] if out else -1
+                ahead = self.shorter[last]
+        return out
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
@@ -177,7 +152,7 @@ class Transducer:
             if (ids := pieces.get(piece)) is None:
                 data = piece.encode()
                 whole = self.ranks.get(data)  # a piece that is a token is never merged from parts
-                ids = (whole,) if whole is not None else tuple(self._short(data) if len(data) < FLUSH else self.stream(data))
+                ids = (whole,) if whole is not None else tuple(self.encode_piece(data))
                 if len(piece) < 64:
                     if len(pieces) >= KEPT:
                         pieces.clear()
@@ -229,10 +204,22 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.mapInArrow(run, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, text string")
 
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ``ids``, ``text``): encode each whole text and decode its ids again, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def work(texts: list[str | None], kept: dict) -> dict:
+        machine = transducer(shared.value)
+        ids = [machine.encode(t or "") for t in texts]
+        return {id_col: kept[id_col], "ids": ids, "text": [decode(machine.tokens, i) for i in ids]}
+
+    return map_blocks(docs, text_col, [id_col], f"{id_col} {docs.schema[id_col].dataType.simpleString()}, ids array<int>, text string", work)
+
+
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and give the token count and digests of ids and decoded text."""
     ranks = read_ranks(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    coded = decode_documents(encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks), ranks)
+    coded = round_trip(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),

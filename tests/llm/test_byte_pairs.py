@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -38,17 +39,14 @@ def test_equal_ids(ranks, peer, monkeypatch):
     assert [t for t in texts() if machine.encode(t) != peer.encode_ordinary(t)] == []
 
 
-def test_tokens_come_before_the_end_of_a_long_piece(ranks):
-    read = []
-
-    def letters():
-        for i in range(100_000):
-            read.append(i)
-            yield ord("a")
-
-    first = next(bp.Transducer(ranks).stream(letters()))
-    assert first >= 0
-    assert len(read) <= 2 * bp.FLUSH
+def test_long_pieces_take_linear_time(ranks):
+    machine = bp.Transducer(ranks)
+    for unit in ("a", "the", "=-", "é"):
+        start = time.process_time()
+        machine.encode(unit * 20_000)
+        short = time.process_time()
+        machine.encode(unit * 200_000)
+        assert time.process_time() - short < 40 * (short - start) + 0.5
 
 
 def test_documents_round_trip(spark, documents, ranks, peer):
@@ -57,6 +55,7 @@ def test_documents_round_trip(spark, documents, ranks, peer):
     rows = {r.doc_id: r for r in bp.decode_documents(bp.encode_documents(docs, ranks), ranks).collect()}
     assert [rows[i].text for i in range(len(given))] == [t or "" for t in given]
     assert [rows[i].ids for i in range(len(given))] == [peer.encode_ordinary(t or "") for t in given]
+    assert {r.doc_id: (r.ids, r.text) for r in bp.round_trip(docs, ranks).collect()} == {i: (r.ids, r.text) for i, r in rows.items()}
     assert bp.decode_documents(bp.encode_documents(docs.limit(0), ranks), ranks).count() == 0
 
 
