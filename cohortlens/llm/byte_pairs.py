@@ -12,6 +12,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -146,25 +147,28 @@ class Transducer:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
-        out: list[int] = []
-        pieces = self.pieces
-        for piece in PATTERN.findall(text):
-            if (ids := pieces.get(piece)) is None:
-                data = piece.encode()
-                whole = self.ranks.get(data)  # a piece that is a token is never merged from parts
-                ids = (whole,) if whole is not None else tuple(self.encode_piece(data))
-                if len(piece) < 64:
-                    if len(pieces) >= KEPT:
-                        pieces.clear()
-                    pieces[piece] = ids
-            out += ids
-        return out
+        found = PATTERN.findall(text)
+        coded = [*map(self.pieces.get, found)]
+        for i in [i for i, ids in enumerate(coded) if ids is None]:
+            coded[i] = self._encode_new(found[i])
+        return [*chain.from_iterable(coded)]
+
+    def _encode_new(self, piece: str) -> tuple[int, ...]:
+        if (ids := self.pieces.get(piece)) is None:
+            data = piece.encode()
+            whole = self.ranks.get(data)  # a piece that is a token is never merged from parts
+            ids = (whole,) if whole is not None else tuple(self.encode_piece(data))
+            if len(piece) < 64:
+                if len(self.pieces) >= KEPT:
+                    self.pieces.clear()
+                self.pieces[piece] = ids
+        return ids
 
 
 def decode(tokens: dict[int, bytes], ids: list[int]) -> str:
     """The text of a list of ids, decoded piece by piece: a character may be spread over several tokens."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    parts = [machine.decode(b"".join([tokens[i] for i in ids[a : a + 4096]])) for a in range(0, len(ids), 4096)]
+    parts = [machine.decode(b"".join(map(tokens.__getitem__, ids[a : a + 4096]))) for a in range(0, len(ids), 4096)]
     return "".join([*parts, machine.decode(b"", final=True)])
 
 
