@@ -40,9 +40,12 @@ def run_counts(texts: list[str | None], group: np.ndarray) -> tuple[np.ndarray,
     keep[1:] |= letter[:-1]  # one edge after each word...
     keep[:1] = True  # ...and one before the first
     codes, owner = np.where(letter, codes, EDGE)[keep], owner[keep]
-    alphabet, small = np.unique(codes, return_inverse=True)
-    size = len(alphabet) + 1
-    small = small + 1
+    # Number the letters in use from 1 on, so that a group and three letters fit into one sortable number.
+    number = np.zeros(CODE_POINTS, np.int64)
+    number[codes] = 1
+    alphabet = np.flatnonzero(number)
+    number[alphabet] = np.arange(1, len(alphabet) + 1)
+    small, size = number[codes], len(alphabet) + 1
     edge = codes == EDGE
     keys = [owner[~edge] * size**3 + small[~edge]]
     if len(codes) > 1:  # the owner is that of the last letter or edge
@@ -98,7 +101,7 @@ def fit_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 def nearest_languages(texts: list[str | None], profiles: Profiles) -> tuple[list[str], np.ndarray]:
     """Each text's nearest language and its closeness: 1 for equal lists, 0 when no run is shared."""
     text, run, count = run_counts(texts, np.arange(len(texts)))
-    order = np.lexsort((run, -count, text))
+    order = np.argsort(text << 32 | count.max(initial=0) - count, kind="stable")  # runs are sorted already
     text, run = text[order], run[order]
     first = np.searchsorted(text, np.arange(len(texts) + 1))
     place = np.arange(len(text)) - first[text]
