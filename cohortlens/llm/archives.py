@@ -206,7 +206,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
                 if part:
                     yield pa.RecordBatch.from_pylist(part, schema=out)
 
-    return packages.select("path", "size").repartition("path").mapInArrow(read, schema)
+    # Paths are tiny rows: deal them out by the bytes behind them, or all would be read by one task.
+    tasks = (packages.agg(F.sum("size")).first()[0] or 0) // PACKAGE_BYTES + packages.sparkSession.sparkContext.defaultParallelism
+    return packages.select("path", "size").repartition(tasks, "path").mapInArrow(read, schema)
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
