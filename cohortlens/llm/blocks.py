@@ -52,6 +52,19 @@ def map_blocks(
     return source.mapInArrow(run, schema)
 
 
+def filter_blocks(df: DataFrame, text_col: str, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, for whose texts ``keep`` returns true; nothing is shuffled."""
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(at).to_pylist()
+            if texts:
+                yield batch.filter(pa.array(np.concatenate([keep(texts[a:b]) for a, b in spans(texts)])))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def spans(texts: list[str | None], limit: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Row ranges whose texts hold about ``limit`` characters; every row is in exactly one."""
     start = size = 0

@@ -9,13 +9,16 @@ verified by their exact edit distance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import map_blocks, mix, words
+from cohortlens.llm.blocks import filter_blocks, map_blocks, mix, words
 
 #: A passage counts when at most this share of the item's words is inserted, deleted or replaced.
 MAX_EDITS = 0.2
@@ -140,10 +143,10 @@ def _rows(w: np.ndarray, start: np.ndarray, stop: np.ndarray, width: int) -> np.
     return np.where(at < stop[:, None], w[np.clip(at, 0, len(w) - 1)], np.uint64(0))
 
 
-def find_items(items: Items, texts: list[str | None]) -> list[tuple[int, int, int]]:
+def find_items(items: Items | None, texts: list[str | None]) -> list[tuple[int, int, int]]:
     """(text, item, edits) for every item that some stretch of a text repeats."""
     w, first = words(texts)
-    if len(w) < RUN:
+    if items is None or len(w) < RUN:
         return []
     best: dict[tuple[int, int], int] = {}
     doc, item, start = _windows(items, w, first)
@@ -164,6 +167,15 @@ def find_items(items: Items, texts: list[str | None]) -> list[tuple[int, int, in
     return [(x, y, e) for (x, y), e in sorted(best.items())]
 
 
+def _passes(benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[Broadcast]:
+    """The benchmark's items in broadcast parts of about PASS_CHARS characters; every item is in one."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
+    passes = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS + 1
+    for k in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
+        yield benchmark.sparkSession.sparkContext.broadcast(_prepare([tuple(r) for r in part.collect()]))
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -172,23 +184,17 @@ def contaminated(
     The benchmark may have any size: it is carried through the documents in passes of about 20 million
     characters.  Null texts, empty texts and items under eight words match nothing; equal items each match.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = chars // PASS_CHARS + 1
     schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, item string, edits int, item_words int"
     result = None
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
-        known = _prepare([tuple(r) for r in part.collect()])
-        shared = docs.sparkSession.sparkContext.broadcast(known)
+    for items in _passes(benchmark, item_col, item_text_col):
 
-        def work(texts: list[str | None], kept: dict, shared=shared) -> dict:
-            found = find_items(shared.value, texts) if shared.value else []
+        def work(texts: list[str | None], kept: dict, items: Broadcast = items) -> dict:
+            found = find_items(items.value, texts)
             return {
-                id_col: kept[id_col].take([x for x, _, _ in found]) if found else kept[id_col].slice(0, 0),
-                "item": [shared.value.ids[i] for _, i, _ in found],
+                id_col: kept[id_col].take(pa.array([x for x, _, _ in found], pa.int64())),
+                "item": [items.value.ids[i] for _, i, _ in found],
                 "edits": [e for _, _, e in found],
-                "item_words": [int(shared.value.length[i]) for _, i, _ in found],
+                "item_words": [int(items.value.length[i]) for _, i, _ in found],
             }
 
         one = map_blocks(docs, text_col, [id_col], schema, work)
@@ -196,6 +202,19 @@ def contaminated(
     return result.select(id_col, F.col("item").cast(benchmark.schema[item_col].dataType).alias(item_col), "edits", "item_words")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The documents that repeat no benchmark item, with all their columns."""
+    for items in _passes(benchmark, item_col, item_text_col):
+
+        def clean(texts: list[str | None], items: Broadcast = items) -> np.ndarray:
+            out = np.ones(len(texts), bool)
+            out[[x for x, _, _ in find_items(items.value, texts)]] = False
+            return out
+
+        docs = filter_blocks(docs, text_col, clean)
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item and the edits between them."""
     return contaminated(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import CODE_POINTS, code_points, map_blocks, spans
+from cohortlens.llm.blocks import CODE_POINTS, code_points, filter_blocks, map_blocks, spans
 
 #: Length of a profile, and the penalty of a run that it lacks.
 PROFILE = 300
 #: Marks the edges of words within runs.
 EDGE = 1
 UNKNOWN = "und"
+#: A text that is less close than this to its nearest language is in none of the learned ones.
+LEAST_CLOSENESS = 0.15
 
 
 @cache
@@ -135,6 +137,12 @@ def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_i
     return map_blocks(docs, text_col, [id_col], f"{id_col} {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double", work)
 
 
+def keep_known_languages(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
+    """The documents in one of the learned languages, with all their columns; texts without letters go."""
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    return filter_blocks(docs, text_col, lambda texts: nearest_languages(texts, shared.value)[1] >= LEAST_CLOSENESS)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them; ``held_out`` marks the others."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -275,6 +275,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return sketches.join(of_text, "digest", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without their near duplicates: of each class, the one with the smallest id stays."""
+    copies = near_duplicate_classes(docs, id_col, text_col).where(F.col("class_id") != F.col(id_col)).select(id_col)
+    return docs.join(copies.hint("merge"), id_col, "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import map_blocks, mix, spans, stored, words
+from cohortlens.llm.blocks import filter_blocks, map_blocks, mix, spans, stored, words
 
 SLOTS, DIMENSIONS, HIDDEN = 8192, 48, 32
 FEATURES = DIMENSIONS + 3
@@ -166,6 +166,12 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     return map_blocks(docs, text_col, [id_col], f"{id_col} {docs.schema[id_col].dataType.simpleString()}, score double, predicted int", work)
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The documents that are predicted good, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_blocks(docs, text_col, lambda texts: shared.value.probability(texts) >= THRESHOLD)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels; ``held_out`` marks the other fifth's ids."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

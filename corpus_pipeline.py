@@ -8,43 +8,33 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import stored
 from cohortlens.llm.byte_pairs import VOCABULARY, encode_documents, read_ranks
-from cohortlens.llm.decontamination import contaminated
-from cohortlens.llm.languages import UNKNOWN, fit_profiles, identify_languages
-from cohortlens.llm.near_duplicates import near_duplicate_classes
-from cohortlens.llm.quality_classifier import fit_quality_model, score_quality
+from cohortlens.llm.decontamination import drop_contaminated
+from cohortlens.llm.languages import fit_profiles, keep_known_languages
+from cohortlens.llm.near_duplicates import keep_one_of_each
+from cohortlens.llm.quality_classifier import fit_quality_model, keep_good
 
-#: Documents that resemble their nearest language less than this are in none of the learned ones.
-LEAST_CLOSENESS = 0.15
 
-
-def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, predicts to be bad."""
-    model = fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    bad = score_quality(docs, model).where("predicted = 0").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return keep_good(docs, fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those far from every language in the corpus."""
-    found = identify_languages(docs, fit_profiles(docs))
-    unknown = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_CLOSENESS)).select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    return keep_known_languages(docs, fit_profiles(docs))
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicate_classes(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return keep_one_of_each(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    leaks = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +43,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("quality classifier", keep_good),
-    ("language identification", keep_known_languages),
-    ("near duplicates", keep_one_of_each),
+    ("quality classifier", filter_quality),
+    ("language identification", filter_languages),
+    ("near duplicates", drop_copies),
     ("benchmark decontamination", drop_leaks),
     ("tokenization", tokenize),
 ]
