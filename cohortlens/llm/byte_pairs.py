@@ -25,8 +25,9 @@ from cohortlens.llm.blocks import map_blocks
 #: How texts are split before merging; merges never cross a split.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Transitions and encoded pieces that a worker keeps; beyond, it starts the table anew.
-KEPT = 500_000
+#: Entries after which a worker's table of encoded pieces, or of transitions, is set aside for a new one.
+#: Pieces that turn up again are taken over from the last table, so frequent ones stay known.
+KEPT = 150_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -61,6 +62,7 @@ class Transducer:
                     self.token_at.append(-1)
             self.token_at[node] = token
         self.pieces: dict[str, tuple[int, ...]] = {}
+        self.last_pieces: dict[str, tuple[int, ...]] = {}
         self.moves: dict[int, int] = {}
 
     def _halves(self, token: int) -> tuple[int, int]:
@@ -116,7 +118,7 @@ class Transducer:
         moves = self.moves
         if key in moves:
             return moves[key]
-        if len(moves) >= KEPT:
+        if len(moves) >= 2 * KEPT:
             moves.clear()
         while token >= 0 and not self._fit(before, token):
             token = self.shorter[token]
@@ -155,12 +157,13 @@ class Transducer:
 
     def _encode_new(self, piece: str) -> tuple[int, ...]:
         if (ids := self.pieces.get(piece)) is None:
-            data = piece.encode()
-            whole = self.ranks.get(data)  # a piece that is a token is never merged from parts
-            ids = (whole,) if whole is not None else tuple(self.encode_piece(data))
+            if (ids := self.last_pieces.get(piece)) is None:
+                data = piece.encode()
+                whole = self.ranks.get(data)  # a piece that is a token is never merged from parts
+                ids = (whole,) if whole is not None else tuple(self.encode_piece(data))
             if len(piece) < 64:
                 if len(self.pieces) >= KEPT:
-                    self.pieces.clear()
+                    self.last_pieces, self.pieces = self.pieces, {}
                 self.pieces[piece] = ids
         return ids
 
