@@ -49,6 +49,9 @@ def running_totals(
     total (add a unique tie-break column), or rows with equal order values get
     an arbitrary but consistent split of their running total.
     """
+    if not keys:  # one group: name it, since every step below joins and partitions by keys
+        whole = running_totals(df.withColumn("_group", F.lit(0)), ["_group"], order_cols, sums, rows_per_bucket)
+        return whole.drop("_group")
     keys = list(keys)
     order_cols = list(order_cols)
     lead = order_cols[0]

@@ -19,7 +19,7 @@ def stream_current_cohort(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or new_output_dir(spark, "stream_current_cohort")
     table = f"{out_dir}/current_state"
     q = start_latest_stream(
-        spark, data_dir, "patients.parquet", PATIENT_SCHEMA, ["patient_id"], list(VERSION_ORDER), COHORT_VALUES,
+        spark, f"{data_dir}/patients.parquet", PATIENT_SCHEMA, ["patient_id"], list(VERSION_ORDER), COHORT_VALUES,
         table, f"{out_dir}/checkpoint",
     )
     q.awaitTermination()
@@ -33,7 +33,7 @@ def stream_latest_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     table = f"{out_dir}/latest_scores"
     order = ["scored_at", "score_id"]
     q = start_latest_stream(
-        spark, data_dir, "risk_scores.parquet", RISK_SCORE_SCHEMA, ["model", "patient_id"], order, SCORE_VALUES,
+        spark, f"{data_dir}/risk_scores.parquet", RISK_SCORE_SCHEMA, ["model", "patient_id"], order, SCORE_VALUES,
         table, f"{out_dir}/checkpoint",
     )
     q.awaitTermination()

@@ -38,22 +38,23 @@ def _upsert(table_path: str):
 
 def start_latest_stream(
     spark: SparkSession,
-    source_dir: str,
-    file_glob: str,
+    source: str,
     schema: T.StructType,
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
     table_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that maintains the latest version per key in ``table_path``."""
-    stream = (
-        spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    )
+    """Start the stream that maintains the latest version per key in ``table_path``.
+
+    ``source`` is a Parquet table: a single file, or a folder that part files are added to.
+    """
+    # As a pattern that only the table's own name fits, the path may be a file or a folder; a plain path must be a folder.
+    pattern = f"{source[:-1]}[{source[-1]}]"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
     latest = latest_by_key(stream, keys, order, list(dict.fromkeys([*values, *order])))
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert(table_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

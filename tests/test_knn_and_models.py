@@ -216,3 +216,13 @@ def test_sliced_nearest_equals_single_window_with_ties(spark):
     got = sorted(tuple(r) for r in _nearest(scored, 5, 7).select(*cols).collect())
     assert got == want
     assert len(want) == 2 * 6 * 5
+
+
+def test_running_totals_without_groups_equal_one_window(spark):
+    df = spark.range(500).select(F.col("id"), ((F.col("id") * 37) % 101).alias("v"), (F.col("id") % 7).alias("w"))
+    small = running_totals(df, [], ["v", "id"], {"cum": "w"}, rows_per_bucket=20)
+    rows, total = sorted(small.collect(), key=lambda r: (r.v, r.id)), 0
+    assert small.columns == ["id", "v", "w", "cum"]
+    for r in rows:
+        total += r.w
+        assert r.cum == total

@@ -5,15 +5,15 @@ from __future__ import annotations
 from cohortlens.sources.patients import PATIENT_SCHEMA, current_cohort, read_patients
 from cohortlens.storage import write_table
 
-# A made-up single-table export in the common stroke-data layout: an id column, "N/A"
-# and blank missing values, padded and mis-cased categories, an unparsable number.
+# Invented for this test: an export with an id column, "N/A" and blank missing values, padded and
+# mis-cased categories, and a number that cannot be read.
 BARE_CSV = """id,gender,age,hypertension,heart_disease,ever_married,work_type,Residence_type,avg_glucose_level,bmi,smoking_status,stroke
-9046,Male,67,0,1,Yes,Private,Urban,228.69,36.6,formerly smoked,1
-51676,Female,61,0,0,Yes,Self-employed,Rural,202.21,N/A,never smoked,1
-31112, male ,80,0,1,yes,Private,Rural,105.92,32.5,never smoked,1
-60182,Female,,0,0,Yes,Private,Urban,171.23,34.4,smokes,1
-1665,Female,79,1,0,Yes,Self-employed,Rural,174.12,24,NA,0
-56669,Male,81,0,0,Yes,Private,Urban,abc,29,Unknown,0
+101,Male,40,0,1,Yes,Private,Urban,100.5,20.5,formerly smoked,1
+102,Female,41,0,0,Yes,Self-employed,Rural,101.5,N/A,never smoked,1
+103, male ,42,0,1,yes,Private,Rural,102.5,21.5,never smoked,1
+104,Female,,0,0,Yes,Private,Urban,103.5,22.5,smokes,1
+105,Female,43,1,0,Yes,Self-employed,Rural,104.5,24,NA,0
+106,Male,44,0,0,Yes,Private,Urban,abc,23.5,Unknown,0
 """
 
 
@@ -24,15 +24,15 @@ def test_bare_csv_export_reads_with_missing_values(spark, tmp_path):
     assert df.schema == PATIENT_SCHEMA
     rows = {r["patient_id"]: r for r in df.collect()}
     assert len(rows) == 6
-    assert rows[9046]["record_id"] == 9046 and rows[9046]["site_id"] is None
-    assert rows[51676]["bmi"] is None
-    assert rows[60182]["age"] is None
-    assert rows[56669]["avg_glucose_level"] is None
-    assert rows[1665]["smoking_status"] is None
-    assert rows[1665]["bmi"] == 24.0
+    assert rows[101]["record_id"] == 101 and rows[101]["site_id"] is None
+    assert rows[102]["bmi"] is None
+    assert rows[104]["age"] is None
+    assert rows[106]["avg_glucose_level"] is None
+    assert rows[105]["smoking_status"] is None
+    assert rows[105]["bmi"] == 24.0
     cohort = {r["patient_id"]: r for r in current_cohort(df).collect()}
     assert len(cohort) == 6
-    assert cohort[31112]["gender"] == "Male" and cohort[31112]["ever_married"] == "Yes"
+    assert cohort[103]["gender"] == "Male" and cohort[103]["ever_married"] == "Yes"
 
 
 def test_csv_round_trip_keeps_the_current_cohort(spark, data_root, tmp_path):

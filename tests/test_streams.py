@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from cohortlens.plans import cohort, streams
 from cohortlens.sources.scores import latest_scores, read_scores
 
@@ -27,3 +29,15 @@ def test_stream_latest_scores_equals_batch(spark, data_root):
     got = streams.stream_latest_scores(spark, data_dir, out_dir=tempfile.mkdtemp(prefix="stream-test-"))
     want = latest_scores(read_scores(spark, f"{data_dir}/risk_scores.parquet")).select(*got.columns)
     assert _rows(got, [0, 1]) == _rows(want, [0, 1])
+
+
+def test_stream_over_part_files_with_late_and_repeated_versions(spark, data_root, tmp_path):
+    source = spark.read.parquet(f"{data_root}/sf0.001/patients.parquet")
+    table, out = f"{tmp_path}/patients.parquet", f"{tmp_path}/out"
+    newest_first = source.where("record_id % 3 = 0").orderBy(F.desc("recorded_at"))
+    newest_first.repartition(3).write.parquet(table)
+    streams.stream_current_cohort(spark, str(tmp_path), out_dir=out)  # stops after the files that are there
+    source.where("record_id % 3 > 0").union(source.limit(50)).repartition(4).write.mode("append").parquet(table)
+    got = streams.stream_current_cohort(spark, str(tmp_path), out_dir=out)
+    want = cohort.build_current_cohort(spark, str(tmp_path)).select(*got.columns)
+    assert _rows(got, [0]) == _rows(want, [0])
