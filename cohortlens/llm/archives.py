@@ -28,7 +28,7 @@ from cohortlens.llm.blocks import arrow_schema, stored
 from cohortlens.storage import new_output_dir
 
 #: Uncompressed bytes after which a writer starts the next package.
-PACKAGE_BYTES = 64_000_000
+PACKAGE_BYTES = 32_000_000
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -141,7 +141,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             return pa.RecordBatch.from_pydict(done)
 
         for batch in batches:
-            for page_id, url, payload, first_id in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row in zip(*batch.columns, strict=True):  # one payload at a time leaves Arrow's memory
+                page_id, url, payload, first_id = (x.as_py() for x in row)
                 http = HTTP.format(len(payload)).encode()
                 headers = {
                     "WARC-Record-ID": _page_urn(page_id), "WARC-Target-URI": "".join(url.split()),
@@ -200,7 +201,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
                 for row in rows(path, size):
                     part.append(row)
                     held += len(row["payload"] or b"")
-                    if held > 16_000_000 or len(part) == 5000:
+                    if held > 4_000_000 or len(part) == 1000:
                         yield pa.RecordBatch.from_pylist(part, schema=out)
                         part, held = [], 0
                 if part:
