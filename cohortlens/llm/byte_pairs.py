@@ -27,7 +27,7 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Entries after which a worker's table of encoded pieces, or of transitions, is set aside for a new one.
 #: Pieces that turn up again are taken over from the last table, so frequent ones stay known.
-KEPT = 100_000
+KEPT = 150_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
