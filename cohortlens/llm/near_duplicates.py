@@ -9,6 +9,7 @@ the full multisets.  Classes are the connected components of the verified pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -205,14 +206,14 @@ def central_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
-def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFrame, deal: int = 0) -> DataFrame:
     """Likely pairs of bucket members that are still in different classes.
 
     Every bucket is dealt at random into hands of about 32 members, which are compared with one another; a
-    pair that shares several buckets gets several chances to meet.
+    pair that shares several buckets gets several chances to meet, and each ``deal`` mixes the hands anew.
     """
     return (
-        shared.withColumn("hand", F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("n") / HAND)))
+        shared.withColumn("hand", F.pmod(F.xxhash64("id", "key", F.lit(deal)), F.ceil(F.col("n") / HAND)))
         .join(texts.join(classes, "id", "left").select("id", F.coalesce("component", "id").alias("class"), "signature"), "id")
         .select("key", "hand", "id", "class", "signature")
         .repartition("key", "hand")
@@ -222,6 +223,14 @@ def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFram
     )
 
 
+def contested_buckets(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """The buckets too large for one hand whose members are still in different classes."""
+    crowded = shared.where(F.col("n") > HAND)
+    own = F.coalesce("component", "id")
+    spread = crowded.join(classes, "id", "left").groupBy("key").agg(F.min(own).alias("low"), F.max(own).alias("high"))
+    return crowded.join(spread.where("low < high").hint("merge"), "key", "left_semi")
+
+
 def _id_filter(ids: DataFrame) -> np.ndarray:
     """A bit table of fixed size (8 MB) that has every given id; when ids outnumber the bits, others pass too."""
     slot = F.pmod("id", F.lit(FILTER_BITS))
@@ -269,8 +278,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     likely = _with_both(central_pairs(shared), texts, "signature").mapInArrow(_likely, "a long, b long")
     links = verified(likely, "near-duplicate-links")
-    more = verified(pairs_between_classes(shared, texts, components(links)), "near-duplicate-links")
-    grouped = components(links.union(more))
+    links = links.union(verified(pairs_between_classes(shared, texts, components(links)), "near-duplicate-links"))
+    grouped = components(links)
+    # Members of one small bucket have all met by now; larger ones are dealt again for as long as that joins classes.
+    for deal in count(1):
+        open_ = stored(contested_buckets(shared, grouped), "near-duplicate-buckets")
+        more = None if open_.isEmpty() else verified(pairs_between_classes(open_, texts, grouped, deal), "near-duplicate-links")
+        if more is None or more.isEmpty():
+            break
+        links = links.union(more)
+        grouped = components(links)
     of_text = texts.select("digest", "id").join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     return sketches.join(of_text, "digest", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 

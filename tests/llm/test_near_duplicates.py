@@ -70,6 +70,19 @@ def test_classes_equal_components_of_exact_links(documents, vocabulary):
     assert sum(got[i] != want[i] for i in want) <= 1  # the search is randomised: one pair in ten thousand may be missed
 
 
+def test_large_buckets_are_dealt_until_no_classes_join(documents, vocabulary, monkeypatch):
+    monkeypatch.setattr(nd, "HAND", 4)  # one deal of such small hands leaves classes apart
+    rng = random.Random(5)
+    texts = []
+    for _ in range(3):
+        text = " ".join(rng.choices(vocabulary, k=200))
+        for _ in range(40):  # each text resembles its neighbours in the chain, not the far end
+            texts.append(text)
+            text = edited(text, 1, rng, vocabulary)
+    got = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(documents(texts)).collect()}
+    assert got == {i: i // 40 * 40 for i in range(len(texts))}
+
+
 def test_odd_texts(documents, spark):
     long = "alpha beta gamma delta epsilon zeta " * 20_000
     docs = documents(["One two three.", "one TWO three", None, None, "", "", "!!!", long, long + "eta", "solo"]).withColumnRenamed("source", "id")
