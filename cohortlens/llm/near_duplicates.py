@@ -9,11 +9,10 @@ the full multisets.  Classes are the connected components of the verified pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import map_blocks, mix, shingles, stored, words
@@ -206,15 +205,10 @@ def central_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
-def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFrame, deal: int = 0) -> DataFrame:
-    """Likely pairs of bucket members that are still in different classes.
-
-    Every bucket is dealt at random into hands of about 32 members, which are compared with one another; a
-    pair that shares several buckets gets several chances to meet, and each ``deal`` mixes the hands anew.
-    """
+def _compared(dealt: DataFrame, texts: DataFrame) -> DataFrame:
+    """Likely pairs of different classes among the rows (key, hand, id, class) of each hand."""
     return (
-        shared.withColumn("hand", F.pmod(F.xxhash64("id", "key", F.lit(deal)), F.ceil(F.col("n") / HAND)))
-        .join(texts.join(classes, "id", "left").select("id", F.coalesce("component", "id").alias("class"), "signature"), "id")
+        dealt.join(texts.select("id", "signature"), "id")
         .select("key", "hand", "id", "class", "signature")
         .repartition("key", "hand")
         .sortWithinPartitions("key", "hand")
@@ -223,12 +217,39 @@ def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFram
     )
 
 
-def contested_buckets(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """The buckets too large for one hand whose members are still in different classes."""
-    crowded = shared.where(F.col("n") > HAND)
-    own = F.coalesce("component", "id")
-    spread = crowded.join(classes, "id", "left").groupBy("key").agg(F.min(own).alias("low"), F.max(own).alias("high"))
-    return crowded.join(spread.where("low < high").hint("merge"), "key", "left_semi")
+def _with_class(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    return shared.join(classes, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("class"))
+
+
+def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Likely pairs of bucket members that are still in different classes.
+
+    Every bucket is dealt at random into hands of about 32 members, which are compared with one another.  In
+    larger buckets some pairs do not meet here; ``pairs_with_outsiders`` has the rest.
+    """
+    hand = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("n") / HAND))
+    return _compared(_with_class(shared, classes).withColumn("hand", hand), texts)
+
+
+def pairs_with_outsiders(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """All likely pairs of different classes in the buckets too large for one hand.
+
+    At least one of two such members is outside the bucket's largest class.  These outsiders, mostly few, are
+    split into blocks of about 32, and every block meets every hand of the bucket.
+    """
+    members = stored(_with_class(shared.where(F.col("n") > HAND), classes), "near-duplicate-members")
+    sizes = members.groupBy("key", "class").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("key").agg(F.max_by("class", F.struct("size", "class")).alias("main"), (F.sum("size") - F.max("size")).alias("outside"))
+    open_ = members.join(largest.where("outside > 0").hint("merge"), "key")
+    hands, blocks = F.ceil(F.col("n") / HAND), F.ceil(F.col("outside") / HAND)
+    hand, block = F.pmod(F.xxhash64("id", "key"), hands), F.pmod(F.xxhash64("key", "id"), blocks)
+
+    def dealt(rows: DataFrame, each: Column) -> DataFrame:
+        return rows.select("key", "id", "class", F.explode(each).alias("hand"))
+
+    every_block = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: b * hands + hand)
+    every_hand = F.transform(F.sequence(F.lit(0), hands - 1), lambda h: block * hands + h)
+    return _compared(dealt(open_, every_block).union(dealt(open_.where("class <> main"), every_hand)), texts)
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:
@@ -278,16 +299,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     likely = _with_both(central_pairs(shared), texts, "signature").mapInArrow(_likely, "a long, b long")
     links = verified(likely, "near-duplicate-links")
-    links = links.union(verified(pairs_between_classes(shared, texts, components(links)), "near-duplicate-links"))
+    for search in (pairs_between_classes, pairs_with_outsiders):
+        links = links.union(verified(search(shared, texts, components(links)), "near-duplicate-links"))
     grouped = components(links)
-    # Members of one small bucket have all met by now; larger ones are dealt again for as long as that joins classes.
-    for deal in count(1):
-        open_ = stored(contested_buckets(shared, grouped), "near-duplicate-buckets")
-        more = None if open_.isEmpty() else verified(pairs_between_classes(open_, texts, grouped, deal), "near-duplicate-links")
-        if more is None or more.isEmpty():
-            break
-        links = links.union(more)
-        grouped = components(links)
     of_text = texts.select("digest", "id").join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     return sketches.join(of_text, "digest", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 

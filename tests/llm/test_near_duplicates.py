@@ -70,7 +70,7 @@ def test_classes_equal_components_of_exact_links(documents, vocabulary):
     assert sum(got[i] != want[i] for i in want) <= 1  # the search is randomised: one pair in ten thousand may be missed
 
 
-def test_large_buckets_are_dealt_until_no_classes_join(documents, vocabulary, monkeypatch):
+def test_no_link_is_lost_in_buckets_larger_than_a_hand(documents, vocabulary, monkeypatch):
     monkeypatch.setattr(nd, "HAND", 4)  # one deal of such small hands leaves classes apart
     rng = random.Random(5)
     texts = []
