@@ -98,6 +98,20 @@ def test_logistic_solver_meets_optimality_conditions(spark):
     assert any(b == 0.0 for b in fits[2].coef)
 
 
+def test_logistic_fits_finish_on_collinear_indicators_for_any_penalty(spark):
+    rng = np.random.default_rng(8)
+    level, other = rng.integers(0, 5, 2000), rng.integers(0, 3, 2000)
+    x = np.column_stack([rng.normal(size=(2000, 3)), np.eye(5)[level], np.eye(3)[other]])  # each block sums to the intercept
+    y = (1.5 * x[:, 0] + 0.4 * level + rng.normal(size=2000) > 3.0).astype(int)
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    df = spark.createDataFrame([(row.tolist(), int(a), float(b), 0) for row, a, b in zip(x, y, w)],
+                               "x array<double>, label int, weight double, fold int")
+    specs = [logistic.FitSpec(c, r) for c in (0.001, 0.007149, 1.0, 30.0, 100.0) for r in (0.0, 0.194, 0.9, 1.0)]
+    for spec, fit in zip(specs, logistic.fit_many(df, specs, x.shape[1])):
+        assert logistic.kkt_residual(x, y, w, spec, fit) < 1e-4, spec
+        assert fit.iterations < 25
+
+
 def test_logistic_partials_summed_on_executors_equal_driver_sums(spark, monkeypatch):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 3))
@@ -108,9 +122,9 @@ def test_logistic_partials_summed_on_executors_equal_driver_sums(spark, monkeypa
     specs = [logistic.FitSpec(c, r, h) for c in (0.01, 1.0) for r in (0.0, 0.5, 1.0) for h in (None, 0, 1, 2, 3, 4)]
     specs = specs * 2
     assert len(specs) > logistic.MODELS_PER_CHUNK
-    on_driver = logistic.fit_many(df, specs, 3, max_passes=5)
+    on_driver = logistic.fit_many(df, specs, 3)
     monkeypatch.setattr(logistic, "DRIVER_PARTIALS_BYTES", 0)
-    on_executors = logistic.fit_many(df, specs, 3, max_passes=5)
+    on_executors = logistic.fit_many(df, specs, 3)
     for a, b in zip(on_driver, on_executors):
         assert a.intercept == pytest.approx(b.intercept, rel=1e-9, abs=1e-12)
         assert np.allclose(a.coef, b.coef, rtol=1e-9, atol=1e-12)
