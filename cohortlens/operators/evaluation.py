@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ranking import running_totals
+from cohortlens.storage import small_side
 
 
 def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -29,7 +30,7 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = score_counts(scored, by).withColumn("_neg", -F.col("score"))
     cum = running_totals(counts, by, ["_neg"], {"tp": "c1", "fp": "c0"})
     totals = counts.groupBy(*by).agg(F.sum("c1").alias("n1"), F.sum("c0").alias("n0"))
-    out = cum.join(totals, by) if by else cum.crossJoin(totals)
+    out = cum.join(small_side(totals), by) if by else cum.crossJoin(totals)
     return out.select(
         *by, F.col("score").alias("threshold"), "tp", "fp", "n1", "n0",
         F.try_divide(F.col("tp").cast("double"), F.col("n1").cast("double")).alias("tpr"),
@@ -87,10 +88,10 @@ def sensitivity_threshold(scored: DataFrame, floor: float = 0.85, by: Sequence[s
 def confusion_matrix(scored: DataFrame, thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """TN, FP, FN, TP per threshold row (by..., kind, threshold); prediction is score ≥ threshold.
 
-    ``thresholds`` holds a few rows per group, so it is joined by size-based broadcast.
+    ``thresholds`` holds a few rows per group.
     """
     by = list(by)
-    j = scored.where(F.col("score").isNotNull()).join(thresholds, by) if by else scored.crossJoin(thresholds)
+    j = scored.where(F.col("score").isNotNull()).join(small_side(thresholds), by) if by else scored.crossJoin(thresholds)
     pred = F.col("score") >= F.col("threshold")
     y = F.col("label") == 1
     return j.groupBy(*by, "kind", "threshold").agg(

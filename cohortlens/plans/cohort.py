@@ -16,7 +16,7 @@ from cohortlens.operators.counts import level_counts
 from cohortlens.plans import tables
 from cohortlens.sources import patients as patient_source
 from cohortlens.spec import STROKE, CohortSpec
-from cohortlens.storage import new_output_dir, write_and_reload, write_table
+from cohortlens.storage import new_output_dir, small_side, write_and_reload, write_table
 
 # Named profiles checked by the joint risk job when none are given.
 DEFAULT_PROFILES = {
@@ -114,7 +114,7 @@ def site_mean_codes(cohort: DataFrame, spec: CohortSpec = STROKE) -> DataFrame:
     coded = transforms.ordinal_encode(cohort, spec)
     cats = list(spec.string_levels)
     means = coded.groupBy(spec.site_col).agg(*[F.avg(c).alias(c) for c in cats])
-    return coded.select(spec.id_col, spec.site_col, spec.outcome).join(means, spec.site_col, "left").drop(spec.site_col)
+    return coded.select(spec.id_col, spec.site_col, spec.outcome).join(small_side(means), spec.site_col, "left").drop(spec.site_col)
 
 
 def ordinal_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortlens.operators import evaluation as ev
 from cohortlens.plans import tables
 from cohortlens.plans.cohort import utc_month
 from cohortlens.sources.scores import evaluation_set, read_scores
-from cohortlens.storage import materialize
+from cohortlens.storage import materialize, small_side
 
 
 def scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def score_calibration(spark: SparkSession, data_dir: str, groups: int = 10) -> D
     s = materialize(scored(spark, data_dir))
     ranked = exact_rank(s, ["model"], ["score", "patient_id"], name="_rank")
     sizes = s.groupBy("model").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = ranked.join(sizes, "model").withColumn(
+    tagged = ranked.join(small_side(sizes), "model").withColumn(
         "decile", (F.floor((F.col("_rank") - 1) * groups / F.col("_n")) + 1).cast("int")
     )
     return tagged.groupBy("model", "decile").agg(

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_CONF = "cohortlens.output.dir"
 # ISO 8601 with microseconds and offset, so CSV output keeps every timestamp exactly.
@@ -40,6 +41,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast once its rows are counted to be few; otherwise as it is.
+
+    For tables with a row per model, site or group that are joined to subject rows: without the mark, a join on
+    such keys could send all subject rows to as many tasks as there are keys.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+
+
 def output_root(spark: SparkSession) -> str:
     """``cohortlens.output.dir``, else the checkpoint folder, else the session's warehouse folder."""
     root = spark.conf.get(OUTPUT_CONF, None) or checkpoint_dir(spark)
