@@ -133,7 +133,8 @@ def test_linear_scores_and_contributions(spark, folder, patients):
         coded |= {f"{f}_{level}": p[f] == level for f in STROKE.string_levels for level in STROKE.string_levels[f]}
         return {f: coded[f] for f in model if f != "(intercept)"}
 
-    full = {p["patient_id"]: p for p in patients if all(p[f] is not None for f in STROKE.features)}
+    needed = [f for f in STROKE.features if any(m == f or m.startswith(f"{f}_") for m in model)]
+    full = {p["patient_id"]: p for p in patients if all(p[f] is not None for f in needed)}
     logit = {i: model["(intercept)"].coefficient + sum(model[f].coefficient * (v - model[f].center) / model[f].scale for f, v in inputs(p).items()) for i, p in full.items()}
     got = {r.patient_id: r.score for r in linear.score_with_linear_model(spark, folder).where("model = 'lr_elasticnet_v1'").collect()}
     assert len(got) == len(patients)
@@ -142,9 +143,9 @@ def test_linear_scores_and_contributions(spark, folder, patients):
     total = defaultdict(float)
     for r in linear.explain_linear_model(spark, folder).collect():
         total[r.patient_id] += r.phi
-    base = mean(logit[i] for i in total if i in logit)  # contributions add up to the distance from the average patient
-    if set(total) == set(logit):
-        assert all(total[i] == pytest.approx(z - base, abs=1e-9) for i, z in logit.items())
+    assert set(total) == set(logit)
+    average = mean(logit.values())  # contributions add up to the distance from the average patient
+    assert all(total[i] == pytest.approx(z - average, abs=1e-9) for i, z in logit.items())
 
 
 def test_record_corrections_and_site_quality(spark, folder):
