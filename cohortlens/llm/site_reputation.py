@@ -39,7 +39,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
 
 def _prior_weight(groups: DataFrame, parent: str) -> float:
     """Beta-binomial weight of the parent's share, by moments: pages a group's own outcomes must number to count as much."""
-    rows = groups.withColumn("p", F.col(f"{parent}_mean"))
+    rows = groups.where("n > 0").withColumn("p", F.col(f"{parent}_mean"))
     expected = F.col("p") * (1 - F.col("p"))
     s = rows.agg(
         F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - F.col("p"), 2)).alias("spread"), F.sum(expected).alias("noise"), F.sum(F.col("n") * expected).alias("room")
@@ -50,9 +50,15 @@ def _prior_weight(groups: DataFrame, parent: str) -> float:
     return min(max(1 / between - 1, 1.0), 1000.0)
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """(host, n, good, mean, upper) from labelled pages (host, good boolean): posterior mean and upper bound of the share of good pages."""
-    hosts = outcomes.groupBy("host").agg(F.count("*").alias("n"), F.count_if("good").alias("good"))
+def host_reputation(outcomes: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """(host, n, good, mean, upper) from labelled pages (host, good boolean): posterior mean and upper bound of the share of good pages.
+
+    ``others`` (host) names more hosts to judge; those without labels have what their domain, suffix or all pages say.
+    """
+    seen = outcomes.select("host", "good")
+    if others is not None:
+        seen = seen.union(others.select("host", F.lit(None).cast("boolean")))
+    hosts = seen.groupBy("host").agg(F.count("good").alias("n"), F.count_if("good").alias("good"))
     labels = F.split("host", r"\.")
     deep = F.substring_index("host", ".", -2).isin(*DEEP_SUFFIXES)
     hosts = hosts.withColumn("suffix", F.when(deep, F.substring_index("host", ".", -2)).otherwise(F.element_at(labels, -1)))
@@ -76,12 +82,14 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 def judge_pages(pages: DataFrame, outcomes: DataFrame, url_col: str = "url") -> DataFrame:
     """The pages with ``site_host``, ``site_path``, ``rule`` and ``verdict`` (allow or block).
 
-    ``outcomes`` has labelled addresses (url, good boolean).  Hosts without labels, and pages without a host,
-    are allowed unless a rule says otherwise; null outcomes are left out.
+    ``outcomes`` has labelled addresses (url, good boolean); null outcomes are left out.  Hosts without labels
+    are judged by their domain, else their suffix, else all pages.  Pages without a host are allowed unless a
+    rule says otherwise.
     """
-    known = outcomes.where("good is not null").select(url_parts(F.col("url"))[0].alias("host"), "good")
-    bad = host_reputation(known).where(F.col("upper") < LEAST_GOOD).select(F.col("host").alias("site_host"), F.lit(True).alias("site_bad"))
     host, path = url_parts(pages[url_col])
+    known = outcomes.where("good is not null").select(url_parts(F.col("url"))[0].alias("host"), "good")
+    judged_hosts = host_reputation(known, pages.select(host.alias("host"))).where((F.col("upper") < LEAST_GOOD) & (F.col("host") != ""))
+    bad = judged_hosts.select(F.col("host").alias("site_host"), F.lit(True).alias("site_bad"))
     judged = pages.withColumns({"site_host": host, "site_path": path}).join(bad, "site_host", "left")
     rule = matching_rule(F.col("site_host"), F.col("site_path"))
     decided = F.create_map(*(F.lit(x) for pair in RULES.items() for x in pair))

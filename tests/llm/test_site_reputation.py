@@ -32,6 +32,16 @@ def test_reputation_borrows_from_the_domain(spark):
     assert "Python" not in judged._jdf.queryExecution().toString()
 
 
+def test_hosts_without_labels_are_judged_by_what_is_above_them(spark):
+    rows = [(f"h://bad{i}.farm.net/", k == 0) for i in range(8) for k in range(20)] + [(f"h://good{i}.fine.net/", k > 0) for i in range(8) for k in range(20)]
+    rows += [(f"h://s{i}.spam{i}.biz/", False) for i in range(30) for _ in range(20)]
+    want = {"h://unseen.farm.net/": "block", "h://unseen.fine.net/": "allow", "h://unseen.new.biz/": "block", "no host": "allow"}
+    pages = spark.createDataFrame([(u,) for u in want], "url string")
+    for outcomes, expected in ((rows, want), ([r for r in rows if not r[1]], dict.fromkeys(want, "block") | {"no host": "allow"})):
+        judged = sr.judge_pages(pages, spark.createDataFrame(outcomes, "url string, good boolean"))
+        assert {r.url: r.verdict for r in judged.collect()} == expected
+
+
 def test_mean_lies_between_outcomes_and_prior(spark):
     hosts = spark.createDataFrame([("a.co.uk", i < 3) for i in range(4)] + [("b.co.uk", False)] * 4, "host string, good boolean")
     got = {r.host: r for r in sr.host_reputation(hosts).withColumn("ok", F.col("upper") >= F.col("mean")).collect()}
