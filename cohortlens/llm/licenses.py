@@ -7,11 +7,14 @@ notices, with one hash join against the digests of the known texts.
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.storage import small_side
+
 #: Words written differently in copies of one licence, and the spelling they are compared in.
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "licences": "licenses", "sub license": "sublicense", "sub licence": "sublicense",
@@ -32,13 +35,21 @@ NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "BSD License"],
     "ISC": ["ISC License"],
     "CC0-1.0": ["Creative Commons Zero v1.0 Universal", "CC0 1.0"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
 }
-LEADS = [
-    "Released under the", "Licensed under the", "Distributed under the", "Available under the", "This work is licensed under the",
-    "This work is licensed under a", "This project is licensed under the", "This file is licensed under the", "This software is released under the",
+_CC_TERMS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+for (_code, _terms), (_version, _scope) in product(_CC_TERMS.items(), _CC_VERSIONS.items()):
+    _title = f"Creative Commons {_terms if _version == '4.0' else _terms.replace('NoDerivatives', 'NoDerivs')} {_version}"
+    NAMES[f"CC-{_code}-{_version}"] = [f"{_title} {_scope} License", f"{_title} {_scope}", f"{_title} License", _title, f"CC {_code} {_version}", f"CC {_code} {_version} License"]
+
+_VERBS = [
+    "Released under", "Licensed under", "Distributed under", "Available under", "This work is licensed under",
+    "This project is licensed under", "This file is licensed under", "This software is released under",
 ]
+LEADS = [verb + article for verb in _VERBS for article in ("", " the", " a", " an")]
 
 _GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
@@ -50,7 +61,7 @@ _BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTOR
 _ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 _ISC_END = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Full texts, without their title and copyright line.
+#: Short full texts, without their title and copyright line; ``license_texts`` has the long ones.
 TEXTS = {
     "MIT": f"""{_GRANT} and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -67,17 +78,25 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 def canonical(text: Column) -> Column:
     """The form in which licence texts are compared."""
     # A copyright line says "copyright" or (c) and a year, or "all rights reserved"; clauses that mention copyright stay.
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$", " ")
+    # A blank to be filled in, such as [yyyy] or <year>, counts as a year.
+    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(?:\d{4}|[\[{<]y)[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$", " ")
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for written, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {written} "), F.lit(f" {usual} "))
     return F.trim(out)
 
 
+def long_texts() -> dict[str, str]:
+    """Full texts of the longer licences by SPDX identifier, with their title."""
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("cohortlens.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) of the built-in licences: full texts with and without their title, and one-line notices."""
     rows = [(k, text) for k, text in TEXTS.items()]
     rows += [(k, f"{name}\n\n{TEXTS[k]}") for k in TEXTS for name in [*NAMES.get(k, []), "BSD Zero Clause License"][:3]]
+    # Copies often leave out the instructions that follow the terms.
+    rows += [(k, part) for k, text in long_texts().items() for part in {text, "".join(text.partition("END OF TERMS AND CONDITIONS")[:2]), text.partition("END OF TERMS AND CONDITIONS")[0]}]
     rows += [(k, f"{lead} {name}.") for lead, (k, names) in product(LEADS, NAMES.items()) for name in names]
     return spark.createDataFrame(rows, "license string, text string")
 
@@ -96,7 +115,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
         docs[id_col].alias(id_col),
         F.explode(F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))), F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part"))))).alias("unit"),
     )
-    found = units.select(id_col, "unit.whole", F.sha2(canonical(F.col("unit.part")), 256).alias("digest")).join(digests, "digest")
+    found = units.select(id_col, "unit.whole", F.sha2(canonical(F.col("unit.part")), 256).alias("digest")).join(small_side(digests), "digest")
     return found.groupBy(id_col, "license").agg(F.max("whole").alias("whole"))
 
 

@@ -16,3 +16,16 @@ def test_whole_texts_and_notices(spark, documents):
     got = sorted((r.doc_id, r.license, r.whole) for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect())
     assert got == [(0, "MIT", True), (5, "MIT", False), (7, "BSD-3-Clause", True), (8, "MIT", True), (9, "Apache-2.0", False)]
     assert licenses.scan_licenses(docs.limit(0), licenses.known_licenses(spark)).count() == 0
+
+
+def test_long_texts_and_licences_named_without_an_article(spark, documents):
+    texts = licenses.long_texts()
+    apache = texts["Apache-2.0"]
+    docs = documents([
+        *texts.values(), apache.replace("[yyyy] [name of copyright owner]", "2021 A. Person"), apache[: apache.index("END OF TERMS")],
+        "prose\nLicensed under CC BY-NC 4.0.\nmore", "Licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.",
+    ])
+    got = {(r.doc_id, r.license, r.whole) for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    n = len(texts)
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= set(texts)
+    assert got == {(i, k, True) for i, k in enumerate(texts)} | {(n, "Apache-2.0", True), (n + 1, "Apache-2.0", True), (n + 2, "CC-BY-NC-4.0", False), (n + 3, "CC-BY-ND-3.0", True)}
