@@ -109,8 +109,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     """
     digests = known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).where(F.length(canonical(F.col("text"))) > 0).distinct()
     text = docs[text_col]
-    # A line that lacks every word stem of the notices cannot be one, so it is not worth a digest.
-    lines = F.filter(F.split(text, "\n"), lambda line: F.lower(line).rlike("licen[sc]e"))
+    # Any line may be a notice; one that is the whole text is looked up as such.
+    lines = F.filter(F.split(text, "\n"), lambda line: (F.trim(line) != "") & (line != text))
     units = docs.select(
         docs[id_col].alias(id_col),
         F.explode(F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))), F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part"))))).alias("unit"),

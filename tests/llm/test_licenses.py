@@ -29,3 +29,10 @@ def test_long_texts_and_licences_named_without_an_article(spark, documents):
     n = len(texts)
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= set(texts)
     assert got == {(i, k, True) for i, k in enumerate(texts)} | {(n, "Apache-2.0", True), (n + 1, "Apache-2.0", True), (n + 2, "CC-BY-NC-4.0", False), (n + 3, "CC-BY-ND-3.0", True)}
+
+
+def test_every_known_notice_is_found_inside_a_longer_text(spark, documents):
+    notices = ["Released under the GNU GPL v3.", "Distributed under the CC BY 4.0.", "Available under the CC0 1.0."]
+    docs = documents([f"prose\n{notice}\n\nmore" for notice in notices])
+    got = {(r.doc_id, r.license, r.whole) for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert got == {(0, "GPL-3.0", False), (1, "CC-BY-4.0", False), (2, "CC0-1.0", False)}
