@@ -22,8 +22,14 @@ PROFILE = 300
 #: Marks the edges of words within runs.
 EDGE = 1
 UNKNOWN = "und"
-#: A text that is less close than this to its nearest language is in none of the learned ones.
-LEAST_CLOSENESS = 0.15
+#: Closeness depends on length, so texts are judged by level: the power of two of the letter runs they hold.
+LEVELS = 13
+#: A text this many spreads less close than the median of its language's own texts is in none of the learned languages.
+SPREADS = 5
+#: A level with fewer own texts than this has no median of its own.
+LEAST_OWN = 20
+#: Steps in which closeness is counted.
+STEPS = 200
 
 
 @cache
@@ -100,9 +106,10 @@ def fit_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     return Profiles(languages, runs, places)
 
 
-def nearest_languages(texts: list[str | None], profiles: Profiles) -> tuple[list[str], np.ndarray]:
-    """Each text's nearest language and its closeness: 1 for equal lists, 0 when no run is shared."""
+def nearest_languages(texts: list[str | None], profiles: Profiles) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Each text's nearest language, its closeness (1 for equal lists, 0 when no run is shared) and the level of its length."""
     text, run, count = run_counts(texts, np.arange(len(texts)))
+    level = np.log2(np.maximum(np.bincount(text, count, len(texts)), 1)).astype(np.int64).clip(max=LEVELS - 1)
     order = np.argsort(text << 32 | count.max(initial=0) - count, kind="stable")  # runs are sorted already
     text, run = text[order], run[order]
     first = np.searchsorted(text, np.arange(len(texts) + 1))
@@ -112,7 +119,7 @@ def nearest_languages(texts: list[str | None], profiles: Profiles) -> tuple[list
     size = np.bincount(text, minlength=len(texts))
     names, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
     if not len(text) or not profiles.languages:
-        return names, score
+        return names, score, level
     at = np.minimum(np.searchsorted(profiles.runs, run), len(profiles.runs) - 1)
     at = np.where(profiles.runs[at] == run, at, len(profiles.runs))
     known = profiles.places[at]
@@ -123,7 +130,7 @@ def nearest_languages(texts: list[str | None], profiles: Profiles) -> tuple[list
     score[has] = 1 - distance[np.arange(len(has)), best]
     for i, b in zip(has.tolist(), best.tolist(), strict=True):
         names[i] = profiles.languages[b]
-    return names, score
+    return names, score, level
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,16 +138,54 @@ def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def work(texts: list[str | None], kept: dict) -> dict:
-        names, score = nearest_languages(texts, shared.value)
+        names, score, _ = nearest_languages(texts, shared.value)
         return {id_col: kept[id_col], "lang_pred": names, "score": score}
 
     return map_blocks(docs, text_col, [id_col], f"{id_col} {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double", work)
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
-    """The documents in one of the learned languages, with all their columns; texts without letters go."""
+def least_closeness(docs: DataFrame, profiles: Profiles, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
+    """By language and level, the closeness that a text needs to count as written in it.
+
+    It is taken from all documents of the language.  Median and spread are used, as a few documents with a wrong
+    language hardly move them.  An excerpt of each document stands in for short texts, which a corpus may lack.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    return filter_blocks(docs, text_col, lambda texts: nearest_languages(texts, shared.value)[1] >= LEAST_CLOSENESS)
+
+    def work(texts: list[str | None], kept: dict) -> dict:
+        excerpts = [(t or "")[: 4 << len(t or "") % 8] for t in texts]
+        names, score, level = nearest_languages(texts + excerpts, shared.value)
+        own = np.flatnonzero([a == b for a, b in zip(names, kept[lang_col].to_pylist() * 2, strict=True)] & (score > 0))
+        return {"lang": [names[i] for i in own], "level": level[own], "step": (score[own] * STEPS).astype(np.int64)}
+
+    rows = map_blocks(docs.where(F.col(lang_col).isNotNull()), text_col, [lang_col], "lang string, level long, step long", work)
+    counts = rows.groupBy("lang", "level", "step").agg(F.count("*").alias("n")).toPandas()  # at most LEVELS * STEPS rows per language
+    table = {name: np.zeros((LEVELS, STEPS + 1)) for name in profiles.languages}
+    for name, level, step, n in counts.itertuples(index=False):
+        table[name][level, step] = n
+    least = {}
+    for name, n in table.items():
+        total = n.sum(axis=1, keepdims=True)
+        low, median = ((n.cumsum(axis=1) >= share * total).argmax(axis=1) for share in (0.16, 0.5))
+        bound = (median - SPREADS * np.maximum(median - low, 1)) / STEPS
+        enough = total[:, 0] >= LEAST_OWN
+        least[name] = np.where(enough, bound, bound[enough].min() if enough.any() else 0.0)
+    return least
+
+
+def keep_known_languages(docs: DataFrame, profiles: Profiles, least: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
+    """The documents in one of the learned languages, with all their columns; texts without letters go.
+
+    ``least`` is what ``least_closeness`` returns.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((profiles, least))
+
+    def keep(texts: list[str | None]) -> np.ndarray:
+        known, bounds = shared.value
+        names, score, level = nearest_languages(texts, known)
+        return np.array([s > 0 and s >= bounds[name][k] for name, s, k in zip(names, score.tolist(), level.tolist(), strict=True)], bool)
+
+    return filter_blocks(docs, text_col, keep)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

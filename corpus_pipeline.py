@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.llm.blocks import stored
 from cohortlens.llm.byte_pairs import VOCABULARY, encode_documents, read_ranks
 from cohortlens.llm.decontamination import drop_contaminated
-from cohortlens.llm.languages import fit_profiles, keep_known_languages
+from cohortlens.llm.languages import fit_profiles, keep_known_languages, least_closeness
 from cohortlens.llm.near_duplicates import keep_one_of_each
 from cohortlens.llm.quality_classifier import fit_quality_model, keep_good
 
@@ -24,7 +24,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those far from every language in the corpus."""
-    return keep_known_languages(docs, fit_profiles(docs))
+    profiles = fit_profiles(docs)
+    return keep_known_languages(docs, profiles, least_closeness(docs, profiles))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,3 +45,24 @@ def test_held_out_texts(documents):
     assert all(0 <= r.score <= 1 for r in got.values())
     nothing = lg.fit_profiles(docs.limit(0))
     assert {r.lang_pred for r in lg.identify_languages(docs, nothing).collect()} == {"und"}
+
+
+def test_only_learned_languages_stay(documents):
+    """The languages are made up and share most letters."""
+    rng = random.Random(11)
+    parts = {"aa": ["ka", "mo", "ti", "ru", "en", "los"], "bb": ["sch", "ung", "ei", "ver", "en", "tal"], "other": ["yk", "sul", "ota", "kri", "nem", "ehu"]}
+
+    def text(lang: str, words: int) -> str:
+        return " ".join("".join(rng.choices(parts[lang], k=rng.randint(1, 4))) for _ in range(words))
+
+    learned = documents([(text(lang, rng.randint(60, 200)), lang) for lang in ("aa", "bb") for _ in range(300)])
+    short = [text(lang, n) for lang in ("aa", "bb") for n in (4, 8, 15, 30) for _ in range(10)]
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=900)) for _ in range(20)]
+    foreign = [text("other", rng.randint(60, 200)) for _ in range(40)]
+    profiles = lg.fit_profiles(learned)
+    assert np.mean(lg.nearest_languages(foreign, profiles)[1]) > 0.15  # some closeness comes from shared letters alone
+    least = lg.least_closeness(learned, profiles)
+    kept = {r.doc_id for r in lg.keep_known_languages(documents(short + noise + foreign + ["12 !?", None]), profiles, least).collect()}
+    assert kept <= set(range(len(short)))
+    assert len(kept) >= len(short) - 1
+    assert lg.keep_known_languages(learned, profiles, least).count() >= 598
