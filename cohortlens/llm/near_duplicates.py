@@ -9,6 +9,7 @@ the full multisets.  Classes are the connected components of the verified pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -121,11 +122,11 @@ def _bag(texts: list[str | None], kept: dict) -> dict:
     return {"id": kept["id"], "bag": [values[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]}
 
 
-def _compare_hands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_hands(batches: Iterator[pa.RecordBatch], every: bool = False) -> Iterator[pa.RecordBatch]:
     """Rows (key, hand, id, class, signature) sorted by key and hand -> pairs that could join two classes.
 
     A member is paired with its most similar partner of each other class in the hand, and with every partner
-    whose estimate reaches the threshold.
+    whose estimate reaches the threshold; with ``every``, with all partners that may be similar enough.
     """
     rest = None
 
@@ -142,7 +143,7 @@ def _compare_hands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 found.append(np.stack((part[near], part[near] + shift, agree[near]), axis=1))
         x, y, agree = np.concatenate(found).T
         x, y = x.astype(np.int64), y.astype(np.int64)
-        keep = agree >= SIMILARITY
+        keep = agree >= (ESTIMATE if every else SIMILARITY)
         for member, other in ((x, y), (y, x)):
             order = np.lexsort((-agree, group[other], member))
             lead = np.ones(len(order), bool)
@@ -205,14 +206,14 @@ def central_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
-def _compared(dealt: DataFrame, texts: DataFrame) -> DataFrame:
+def _compared(dealt: DataFrame, texts: DataFrame, every: bool = False) -> DataFrame:
     """Likely pairs of different classes among the rows (key, hand, id, class) of each hand."""
     return (
         dealt.join(texts.select("id", "signature"), "id")
         .select("key", "hand", "id", "class", "signature")
         .repartition("key", "hand")
         .sortWithinPartitions("key", "hand")
-        .mapInArrow(_compare_hands, "a long, b long")
+        .mapInArrow(partial(_compare_hands, every=every), "a long, b long")
         .distinct()
     )
 
@@ -231,13 +232,13 @@ def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFram
     return _compared(_with_class(shared, classes).withColumn("hand", hand), texts)
 
 
-def pairs_with_outsiders(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """All likely pairs of different classes in the buckets too large for one hand.
+def pairs_with_outsiders(shared: DataFrame, texts: DataFrame, classes: DataFrame, every: bool = False) -> DataFrame:
+    """Likely pairs of different classes in the buckets too large for one hand; with ``every``, all such pairs of all buckets.
 
     At least one of two such members is outside the bucket's largest class.  These outsiders, mostly few, are
     split into blocks of about 32, and every block meets every hand of the bucket.
     """
-    members = stored(_with_class(shared.where(F.col("n") > HAND), classes), "near-duplicate-members")
+    members = stored(_with_class(shared if every else shared.where(F.col("n") > HAND), classes), "near-duplicate-members")
     sizes = members.groupBy("key", "class").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("key").agg(F.max_by("class", F.struct("size", "class")).alias("main"), (F.sum("size") - F.max("size")).alias("outside"))
     open_ = members.join(largest.where("outside > 0").hint("merge"), "key")
@@ -249,7 +250,16 @@ def pairs_with_outsiders(shared: DataFrame, texts: DataFrame, classes: DataFrame
 
     every_block = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: b * hands + hand)
     every_hand = F.transform(F.sequence(F.lit(0), hands - 1), lambda h: block * hands + h)
-    return _compared(dealt(open_, every_block).union(dealt(open_.where("class <> main"), every_hand)), texts)
+    return _compared(dealt(open_, every_block).union(dealt(open_.where("class <> main"), every_hand)), texts, every)
+
+
+def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every pair of bucket members in different classes that may be similar enough.
+
+    The searches before try the most similar partners first.  Where those prove too different, a pair with a
+    lower estimate can still be a link.
+    """
+    return pairs_with_outsiders(shared, texts, classes, every=True)
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:
@@ -299,7 +309,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     likely = _with_both(central_pairs(shared), texts, "signature").mapInArrow(_likely, "a long, b long")
     links = verified(likely, "near-duplicate-links")
-    for search in (pairs_between_classes, pairs_with_outsiders):
+    for search in (pairs_between_classes, pairs_with_outsiders, remaining_pairs):
         links = links.union(verified(search(shared, texts, components(links)), "near-duplicate-links"))
     grouped = components(links)
     of_text = texts.select("digest", "id").join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))

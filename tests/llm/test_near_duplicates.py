@@ -83,6 +83,18 @@ def test_no_link_is_lost_in_buckets_larger_than_a_hand(documents, vocabulary, mo
     assert got == {i: i // 40 * 40 for i in range(len(texts))}
 
 
+def test_pairs_behind_more_similar_ones_are_compared_too(spark):
+    """Of classes {1, 2} and {3, 4}, the pair (2, 4) is the best one of neither member."""
+    agreeing = [((0, 0, 0, 0), 83), ((0, 1, 0, 2), 11), ((0, 1, 2, 0), 6), ((0, 1, 1, 2), 6), ((0, 1, 2, 3), 14)]
+    signatures = np.repeat([values for values, _ in agreeing], [n for _, n in agreeing], axis=0).astype(np.uint8).T
+    texts = spark.createDataFrame([(i + 1, bytearray(s.tobytes())) for i, s in enumerate(signatures)], "id long, signature binary")
+    shared = spark.createDataFrame([(9, i, 4) for i in range(1, 5)], "key long, id long, n long")
+    classes = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3)], "id long, component long")
+    first, rest = ({(r.a, r.b) for r in search(shared, texts, classes).collect()} for search in (nd.pairs_between_classes, nd.remaining_pairs))
+    assert first == {(1, 3), (1, 4), (2, 3)}
+    assert rest == {(1, 3), (1, 4), (2, 3), (2, 4)}
+
+
 def test_odd_texts(documents, spark):
     long = "alpha beta gamma delta epsilon zeta " * 20_000
     docs = documents(["One two three.", "one TWO three", None, None, "", "", "!!!", long, long + "eta", "solo"]).withColumnRenamed("source", "id")
