@@ -317,9 +317,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their near duplicates: of each class, the one with the smallest id stays."""
-    copies = near_duplicate_classes(docs, id_col, text_col).where(F.col("class_id") != F.col(id_col)).select(id_col)
-    return docs.join(copies.hint("merge"), id_col, "left_anti").select(docs.columns)
+    """The documents without their near duplicates: of each class, one row with the smallest id stays.
+
+    Ids may repeat or be null: rows are told apart by a number of their own, written once so that it never changes.
+    """
+    row = max(docs.columns, key=len) + "_row"
+    number = F.monotonically_increasing_id()  # the task's number from bit 33 on, then the row's; the low bits are to differ between tasks
+    rows = stored(docs.withColumn(row, number).withColumn(row, F.col(row).bitwiseXOR(F.shiftright(row, 33) * 41_474_137 % FILTER_BITS)), "near-duplicate-rows")
+    members = near_duplicate_classes(rows, row, text_col).join(rows.select(row, F.col(id_col).alias("id")).hint("merge"), row)
+    kept = members.groupBy("class_id").agg(F.min_by(row, F.struct(F.col("id").isNull(), "id", row)).alias(row)).select(row)
+    return rows.join(kept.hint("merge"), row, "left_semi").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

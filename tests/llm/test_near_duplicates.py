@@ -103,6 +103,15 @@ def test_odd_texts(documents, spark):
     assert nd.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_whatever_the_ids(spark, vocabulary):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choices(vocabulary, k=60)) for _ in range(4))
+    rows = [(5, a)] * 6 + [(3, b), (4, b), (4, b), (None, b), (None, c), (None, c), (7, d), (7, "another text under the same id"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = Counter((r.doc_id, r.text) for r in nd.keep_one_of_each(docs).collect())
+    assert got == Counter([(5, a), (3, b), (None, c), (7, d), (7, "another text under the same id"), (None, None)])
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 103), (103, 101), (200, 200)]
     got = {r.id: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
