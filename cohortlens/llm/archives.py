@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import arrow_schema, stored
+from cohortlens.plans.tables import table
 from cohortlens.storage import new_output_dir
 
 #: Uncompressed bytes after which a writer starts the next package.
@@ -214,5 +215,5 @@ def read_archives(packages: DataFrame) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then list what the archives hold: size, digest and kind of every page's record."""
-    packages = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), new_output_dir(spark, "web-archives"))
+    packages = write_archives(table(spark, data_dir, "pages"), new_output_dir(spark, "web-archives"))
     return read_archives(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import map_blocks
+from cohortlens.plans.tables import table
 
 #: How texts are split before merging; merges never cross a split.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -226,7 +227,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and give the token count and digests of ids and decoded text."""
     ranks = read_ranks(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    coded = round_trip(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
+    coded = round_trip(table(spark, data_dir, "documents"), ranks)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),

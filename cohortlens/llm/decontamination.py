@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import filter_blocks, map_blocks, mix, words
+from cohortlens.plans.tables import table
 
 #: A passage counts when at most this share of the item's words is inserted, deleted or replaced.
 MAX_EDITS = 0.2
@@ -217,4 +218,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item and the edits between them."""
-    return contaminated(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import arrow_schema, stored
+from cohortlens.plans.tables import table
 
 #: Bytes of different texts that a table holds; one longer text has a table alone.
 TABLE_BYTES = 32_000_000
@@ -103,4 +104,4 @@ def with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another one exactly, white space aside, and which of them stays."""
-    return exact_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return exact_duplicates(table(spark, data_dir, "documents"))

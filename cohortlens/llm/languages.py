@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import CODE_POINTS, code_points, filter_blocks, map_blocks, spans
+from cohortlens.plans.tables import table
 
 #: Length of a profile, and the penalty of a run that it lacks.
 PROFILE = 300
@@ -191,5 +192,5 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, least: dict[str, n
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them; ``held_out`` marks the others."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = table(spark, data_dir, "documents")
     return identify_languages(docs, fit_profiles(docs.where(~held_out))).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -13,6 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.plans.tables import table
 from cohortlens.storage import small_side
 
 #: Words written differently in copies of one licence, and the spelling they are compared in.
@@ -121,4 +122,4 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences and licence notices that documents carry."""
-    return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), known_licenses(spark))
+    return scan_licenses(table(spark, data_dir, "documents"), known_licenses(spark))

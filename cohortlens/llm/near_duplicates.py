@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import map_blocks, mix, shingles, stored, words
 from cohortlens.llm.components import components
+from cohortlens.plans.tables import table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -331,4 +332,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
-    return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicate_classes(table(spark, data_dir, "documents"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import filter_blocks, map_blocks, mix, spans, stored, words
+from cohortlens.plans.tables import table
 
 SLOTS, DIMENSIONS, HIDDEN = 8192, 48, 32
 FEATURES = DIMENSIONS + 3
@@ -175,6 +176,6 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> D
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels; ``held_out`` marks the other fifth's ids."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = fit_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    docs = table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, table(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

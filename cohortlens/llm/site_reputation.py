@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.plans.tables import table
+
 #: Host and path prefix -> verdict; a rule covers subdomains, and the longest that fits decides.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Block when the share of good pages is below this with a posterior probability of about 95 %.
@@ -102,8 +104,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The number in a page's address is the id of the document it shows.
     """
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("shown"), (F.col("quality") == 1).alias("good"))
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    labels = table(spark, data_dir, "labels").select(F.col("doc_id").alias("shown"), (F.col("quality") == 1).alias("good"))
     shown = pages.withColumn("shown", F.regexp_extract(url_parts(F.col("url"))[1], r"/(\d{1,18})(?:\D|$)", 1).try_cast("long"))
     judged = judge_pages(pages, shown.join(labels, "shown"))
     return judged.select("page_id", F.col("site_host").alias("host"), F.col("site_path").alias("path"), "rule", "verdict")
