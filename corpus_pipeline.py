@@ -15,11 +15,12 @@ from cohortlens.llm.decontamination import drop_contaminated
 from cohortlens.llm.languages import fit_profiles, keep_known_languages, least_closeness
 from cohortlens.llm.near_duplicates import keep_one_of_each
 from cohortlens.llm.quality_classifier import fit_quality_model, keep_good
+from cohortlens.plans.tables import table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, predicts to be bad."""
-    return keep_good(docs, fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return keep_good(docs, fit_quality_model(docs, table(spark, sf_dir, "labels")))
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
