@@ -31,7 +31,7 @@ MOST_WORDS, LEAST_COUNT, TOP = 4, 30, 2000
 COVERED_PERCENT = 80
 UNKNOWN = "und"
 #: Bytes of text in a shard; a longer text is cut where a phrase cannot cross.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 #: Bits of the filter for each frequent phrase, and at most (128 MB).
 FILTER_BITS_EACH, MAX_FILTER_BITS = 16, 1 << 30
 #: Parts of each language that are ranked apart before the last ranking.
@@ -51,7 +51,7 @@ def index_shard(text: bytes) -> tuple[list[bytes], np.ndarray]:
     rank, reach = order, 1
     while reach < MOST_WORDS:  # sorted by so many words, doubled each time
         key = rank * (rank.max() + 1) + np.roll(rank, -reach)
-        place = np.argsort(key, kind="stable")
+        place = np.argsort(key)
         rank = np.empty_like(rank)
         rank[place] = np.cumsum(np.diff(key[place], prepend=key[place[0]]) > 0)
         reach *= 2
@@ -68,7 +68,7 @@ def phrases(before: np.ndarray, known: np.ndarray, parts: int, sizes: tuple[int,
 
     ``known`` has a hash of each word id.  Only phrases are counted whose parts of ``parts`` words all pass the filter ``frequent``.
     """
-    after = np.argsort(before, kind="stable")  # from each suffix to the one that its second word starts
+    after = np.sort(before.astype(np.int64) * len(before) + np.arange(len(before))) % max(len(before), 1)  # from each suffix to the one that its second word starts
 
     def ahead(column: np.ndarray, steps: int) -> np.ndarray:
         return ahead(column[after], steps - 1) if steps else column
