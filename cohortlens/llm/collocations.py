@@ -147,7 +147,8 @@ def count_phrases(index: DataFrame, parts: int, sizes: tuple[int, ...], frequent
                     counted = pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)).cast(fields[0].type), phrase.cast(fields[1].type), pa.array(key), pa.array(n)], schema=fields)
                     yield from (counted.slice(at, 100_000) for at in range(0, len(n), 100_000))
 
-    counted = index.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "key").agg(F.sum("n").alias("f"))
+    # Shards have summed their own phrases; summing those of a task once more would take memory and save few rows.
+    counted = index.mapInArrow(run, COUNTS).repartition("lang", "phrase").groupBy("lang", "phrase", "key").agg(F.sum("n").alias("f"))
     return counted.withColumn("size", F.size(F.split("phrase", " ")))
 
 
