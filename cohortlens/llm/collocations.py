@@ -6,7 +6,8 @@ interval.  Adding a word on the left leads from an interval to the places before
 it, so each step lengthens all phrases of a shard at once and counts them.  Counts are then summed over shards.
 
 A phrase can only be frequent when its parts are, so a step only lengthens phrases whose parts pass a filter of the
-frequent ones.  The filter has a bounded size; what it lets through in vain the exact sums remove.
+frequent ones: first words, then pairs, both by a hash, then whole phrases.  The filter has a bounded size; what it
+or a hash lets through in vain the sums of whole phrases remove.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ COVERED_PERCENT = 80
 UNKNOWN = "und"
 #: Bytes of text in a shard; a longer text is cut where a phrase cannot cross.
 SHARD_BYTES = 4_000_000
+#: Counts that a task sums before it passes them on.
+SUMMED_ROWS = 1_000_000
 #: Bits of the filter for each frequent phrase, and at most (128 MB).
 FILTER_BITS_EACH, MAX_FILTER_BITS = 16, 1 << 30
 #: Parts of each language that are ranked apart before the last ranking.
@@ -39,7 +42,7 @@ RANK_PARTS = 64
 #: No byte of valid text, so it can mark the ends of pieces; letters A to Z become small, tabs spaces.
 END = b"\xff"
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
-INDEX, COUNTS = "lang string, words array<string>, before binary", "lang string, phrase string, key long, n long"
+INDEX = "lang string, words array<string>, before binary, n_words long"
 
 
 def index_shard(text: bytes) -> tuple[list[bytes], np.ndarray]:
@@ -107,7 +110,7 @@ def index_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     def shards(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, texts in held.items():
             words, before = index_shard(END.join(texts))
-            yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((lang, [w.decode() for w in words], before.tobytes()), fields, strict=True)], schema=fields)
+            yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((lang, [w.decode() for w in words], before.tobytes(), np.count_nonzero(before)), fields, strict=True)], schema=fields)
         held.clear()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,35 +133,60 @@ def index_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     return stored(rows.mapInArrow(run, INDEX), "phrase-indexes")
 
 
-def count_phrases(index: DataFrame, parts: int, sizes: tuple[int, ...], frequent: DataFrame | None = None) -> DataFrame:
-    """Occurrences ``f`` of the phrases of the given sizes, by language, where all their parts are in ``frequent``."""
-    bits = index.sparkSession.sparkContext.broadcast(None if frequent is None else build_filter(frequent))
-    fields = arrow_schema(COUNTS)
+def sum_counts(counts: Iterator[pa.Table], rows: int = SUMMED_ROWS) -> Iterator[pa.RecordBatch]:
+    """The counts with ``n`` summed over equal rows, as far as that takes a bounded number of rows at a time."""
+    held: list[pa.Table] = []
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, before in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                names = pa.concat_arrays([pa.array([""], words.values.type), words.values])
-                known = b"".join(hashlib.blake2b(f"{lang} {w}".encode(), digest_size=8).digest() for w in names.to_pylist())
-                known = np.frombuffer(known, np.uint64)
-                for ids, n in phrases(np.frombuffer(before.as_buffer(), np.int32), known, parts, sizes, bits.value):
+    def total() -> pa.Table:
+        table_ = pa.concat_tables(held)
+        keys = [c for c in table_.column_names if c != "n"]
+        return table_.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(table_.column_names)
+
+    for part in counts:
+        held.append(part)
+        if sum(map(len, held)) > rows:
+            held = [total()]
+            if len(held[0]) > rows // 2:
+                yield from held.pop().to_batches(max_chunksize=100_000)
+    if held:
+        yield from total().to_batches(max_chunksize=100_000)
+
+
+def count_phrases(index: DataFrame, wanted: list[tuple[int, tuple[int, ...], DataFrame | None]], exact: bool) -> DataFrame:
+    """Occurrences ``f`` of phrases by language and words where ``exact``, else by a hash of them.
+
+    Each entry of ``wanted`` has the words in a part, the sizes of phrases and the frequent parts that these must consist of.
+    """
+    bits = index.sparkSession.sparkContext.broadcast([(parts, sizes, None if frequent is None else build_filter(frequent)) for parts, sizes, frequent in wanted])
+
+    def counts(lang: str, words: pa.Array, before: np.ndarray) -> Iterator[pa.Table]:
+        names = pa.concat_arrays([pa.array([""], words.type), words])
+        known = np.frombuffer(b"".join(hashlib.blake2b(f"{lang} {w}".encode(), digest_size=8).digest() for w in names.to_pylist()), np.uint64)
+        for parts, sizes, frequent in bits.value:
+            for ids, n in phrases(before, known, parts, sizes, frequent):
+                if exact:
                     phrase = pc.binary_join_element_wise(*(names.take(pa.array(i)) for i in ids), " ")
-                    key = phrase_key([known[i] for i in ids]).view(np.int64)
-                    counted = pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)).cast(fields[0].type), phrase.cast(fields[1].type), pa.array(key), pa.array(n)], schema=fields)
-                    yield from (counted.slice(at, 100_000) for at in range(0, len(n), 100_000))
+                    yield pa.table({"lang": pa.repeat(lang, len(n)).cast(phrase.type), "phrase": phrase, "n": n})
+                else:
+                    yield pa.table({"key": phrase_key([known[i] for i in ids]).view(np.int64), "n": n})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = ((lang, words, np.frombuffer(before.as_buffer(), np.int32)) for b in batches for lang, words, before in zip(b.column(0).to_pylist(), b.column(1), b.column(2), strict=True))
+        yield from sum_counts(part for lang, words, before in shards for part in counts(lang, words.values, before))
 
-    # Shards have summed their own phrases; summing those of a task once more would take memory and save few rows.
-    counted = index.mapInArrow(run, COUNTS).repartition("lang", "phrase").groupBy("lang", "phrase", "key").agg(F.sum("n").alias("f"))
-    return counted.withColumn("size", F.size(F.split("phrase", " ")))
+    keys = ["lang", "phrase"] if exact else ["key"]
+    counted = index.mapInArrow(run, "lang string, phrase string, n long" if exact else "key long, n long")
+    return counted.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("f"))  # tasks have summed theirs already
 
 
 def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to four words with at least ``least`` occurrences, and the number ``n`` of words by language."""
-    words = stored(count_phrases(index, 1, (1,)), "words")
     often = F.col("f") >= least
-    pairs = stored(count_phrases(index, 1, (2,), words.where(often)).where(often), "word-pairs")
-    longer = stored(count_phrases(index, 2, (3, 4), pairs).where(often), "longer-phrases")
-    return words.where(often).union(pairs).union(longer).drop("key"), words.groupBy("lang").agg(F.sum("f").alias("n"))
+    words = stored(count_phrases(index, [(1, (1,), None)], exact=False).where(often), "frequent-words")
+    pairs = stored(count_phrases(index, [(1, (2,), words)], exact=False).where(often), "frequent-pairs")
+    found = count_phrases(index, [(1, (1,), words), (2, (2, 3, 4), pairs)], exact=True).where(often)
+    found = stored(found.withColumn("size", F.size(F.split("phrase", " "))), "frequent-phrases")
+    return found, index.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 
 def collocations(frequent: DataFrame, totals: DataFrame, top: int = TOP) -> DataFrame:
