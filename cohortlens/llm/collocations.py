@@ -6,8 +6,8 @@ interval.  Adding a word on the left leads from an interval to the places before
 it, so each step lengthens all phrases of a shard at once and counts them.  Counts are then summed over shards.
 
 A phrase can only be frequent when its parts are, so a step only lengthens phrases whose parts pass a filter of the
-frequent ones: first words, then pairs, both by a hash, then whole phrases.  The filter has a bounded size; what it
-or a hash lets through in vain the sums of whole phrases remove.
+frequent ones.  These steps count hashes of phrases; the words of the frequent ones are counted last, which removes
+what a hash or the filter, whose size is bounded, let through in vain.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,9 @@ UNKNOWN = "und"
 #: Bytes of text in a shard; a longer text is cut where a phrase cannot cross.
 SHARD_BYTES = 4_000_000
 #: Counts that a task sums before it passes them on.
-SUMMED_ROWS = 1_000_000
+SUMMED_ROWS = 1_500_000
+#: Words of the corpus for each range of hashes that is added up apart.
+RANGE_WORDS = 4_000_000
 #: Bits of the filter for each frequent phrase, and at most (128 MB).
 FILTER_BITS_EACH, MAX_FILTER_BITS = 16, 1 << 30
 #: Parts of each language that are ranked apart before the last ranking.
@@ -66,25 +68,25 @@ def phrase_key(known: list[np.ndarray]) -> np.ndarray:
     return reduce(lambda key, word: mix(key * np.uint64(0x9E3779B97F4A7C15) + word), known)
 
 
-def phrases(before: np.ndarray, known: np.ndarray, parts: int, sizes: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size the word ids (a row per place in the phrase) and counts of the shard's phrases.
+def phrases(before: np.ndarray, known: np.ndarray, size: int, parts: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Word ids (a row per place in the phrase) and counts of the shard's phrases of ``size`` words.
 
     ``known`` has a hash of each word id.  Only phrases are counted whose parts of ``parts`` words all pass the filter ``frequent``.
     """
-    after = np.sort(before.astype(np.int64) * len(before) + np.arange(len(before))) % max(len(before), 1)  # from each suffix to the one that its second word starts
+    order = np.sort(before.astype(np.int64) * len(before) + np.arange(len(before)))
+    after = order % max(len(before), 1)  # from each suffix to the one that its second word starts
 
     def ahead(column: np.ndarray, steps: int) -> np.ndarray:
         return ahead(column[after], steps - 1) if steps else column
 
-    words = [ahead(before[after], k) for k in range(max(sizes))]
+    words = [ahead(before[after], k) for k in range(size)]
     alive = np.logical_and.reduce([w > 0 for w in words[:parts]])
     if frequent is not None:
         alive &= passes(frequent, phrase_key([known[w] for w in words[:parts]]))
-    for size in sizes:
-        rows = np.flatnonzero(np.logical_and.reduce([ahead(alive, k) for k in range(size - parts + 1)]))
-        ids = np.stack([w[rows] for w in words[:size]])
-        starts = np.flatnonzero(np.any(np.diff(ids, prepend=0), axis=0))  # equal phrases stand together
-        yield ids[:, starts], np.diff(starts, append=len(rows))
+    rows = np.flatnonzero(np.logical_and.reduce([ahead(alive, k) for k in range(size - parts + 1)]))
+    ids = np.stack([w[rows] for w in words])
+    starts = np.flatnonzero(np.any(np.diff(ids, prepend=0), axis=0))  # equal phrases stand together
+    return ids[:, starts], np.diff(starts, append=len(rows))
 
 
 def passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -107,7 +109,7 @@ def index_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """One row per shard: its language, different words and index.  Null texts count as empty, null languages as ``und``."""
     fields = arrow_schema(INDEX)
 
-    def shards(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+    def indexed(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, texts in held.items():
             words, before = index_shard(END.join(texts))
             yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((lang, [w.decode() for w in words], before.tobytes(), np.count_nonzero(before)), fields, strict=True)], schema=fields)
@@ -125,67 +127,109 @@ def index_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     held[lang].append(part)
                     size += len(part)
                     if size >= shard_bytes:
-                        yield from shards(held)
+                        yield from indexed(held)
                         size = 0
-        yield from shards(held)
+        yield from indexed(held)
 
     rows = docs.select(F.coalesce(docs[lang_col], F.lit(UNKNOWN)), F.coalesce(docs[text_col], F.lit("")).cast("binary"))
     return stored(rows.mapInArrow(run, INDEX), "phrase-indexes")
 
 
-def sum_counts(counts: Iterator[pa.Table], rows: int = SUMMED_ROWS) -> Iterator[pa.RecordBatch]:
-    """The counts with ``n`` summed over equal rows, as far as that takes a bounded number of rows at a time."""
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Language, words by id, their hashes and the index of each shard read."""
+    for b in batches:
+        for lang, words, before in zip(b.column(0).to_pylist(), b.column(1), b.column(2), strict=True):
+            names = pa.concat_arrays([pa.array([""], words.values.type), words.values])
+            known = b"".join(hashlib.blake2b(f"{lang} {w}".encode(), digest_size=8).digest() for w in names.to_pylist())
+            yield lang, names, np.frombuffer(known, np.uint64), np.frombuffer(before.as_buffer(), np.int32)
+
+
+def sum_keys(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of each one's counts."""
+    keys, n = (np.concatenate(c) for c in zip(*counted, strict=True))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.add.reduceat(n[order], starts) if len(keys) else n
+
+
+def frequent_keys(index: DataFrame, size: int, parts: DataFrame | None, least: int) -> DataFrame:
+    """The hashes of phrases of ``size`` words with at least ``least`` occurrences, given those of one word less.
+
+    Tasks pass their counts on as arrays, one for each range of hashes, so few rows are shuffled.
+    """
+    frequent = index.sparkSession.sparkContext.broadcast(None if parts is None else build_filter(parts))
+    ranges = ((index.agg(F.sum("n_words")).first()[0] or 0) // RANGE_WORDS).bit_length()
+    edges = np.arange(1, 1 << ranges, dtype=np.uint64) << np.uint64(64 - ranges)
+    fields = arrow_schema(schema := "part int, keys binary, counts binary")
+
+    def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def passed_on() -> pa.RecordBatch:
+            keys, n = sum_keys(held)
+            cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+            pieces = [(i, keys[a:b].tobytes(), n[a:b].tobytes()) for i, (a, b) in enumerate(pairwise(cuts)) if b > a]
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pieces], f.type) for i, f in enumerate(fields)], schema=fields)
+
+        for _, _, known, before in shards(batches):
+            ids, n = phrases(before, known, size, max(size - 1, 1), frequent.value)
+            held.append((phrase_key([known[i] for i in ids]), n))
+            if sum(len(keys) for keys, _ in held) > SUMMED_ROWS:
+                yield passed_on()
+                held.clear()
+        if held:
+            yield passed_on()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for batch in batches:
+            held += [(np.frombuffer(k, np.uint64), np.frombuffer(n, np.int64)) for k, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            held = [sum_keys(held)]
+        keys, n = held[0]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[n >= least].view(np.int64))], ["key"])
+
+    dealt = index.mapInArrow(count_shards, schema).repartition(1 << ranges, "part")
+    return stored(dealt.mapInArrow(add_up, "key long"), f"frequent-phrases-{size}")
+
+
+def sum_counts(counts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The counts with ``n`` summed over equal phrases, as far as that takes a bounded number of rows at a time."""
     held: list[pa.Table] = []
 
     def total() -> pa.Table:
-        table_ = pa.concat_tables(held)
-        keys = [c for c in table_.column_names if c != "n"]
-        return table_.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(table_.column_names)
+        summed = pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return summed.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "n"])
 
     for part in counts:
         held.append(part)
-        if sum(map(len, held)) > rows:
+        if sum(map(len, held)) > SUMMED_ROWS:
             held = [total()]
-            if len(held[0]) > rows // 2:
+            if len(held[0]) > SUMMED_ROWS // 2:
                 yield from held.pop().to_batches(max_chunksize=100_000)
     if held:
         yield from total().to_batches(max_chunksize=100_000)
 
 
-def count_phrases(index: DataFrame, wanted: list[tuple[int, tuple[int, ...], DataFrame | None]], exact: bool) -> DataFrame:
-    """Occurrences ``f`` of phrases by language and words where ``exact``, else by a hash of them.
-
-    Each entry of ``wanted`` has the words in a part, the sizes of phrases and the frequent parts that these must consist of.
-    """
-    bits = index.sparkSession.sparkContext.broadcast([(parts, sizes, None if frequent is None else build_filter(frequent)) for parts, sizes, frequent in wanted])
-
-    def counts(lang: str, words: pa.Array, before: np.ndarray) -> Iterator[pa.Table]:
-        names = pa.concat_arrays([pa.array([""], words.type), words])
-        known = np.frombuffer(b"".join(hashlib.blake2b(f"{lang} {w}".encode(), digest_size=8).digest() for w in names.to_pylist()), np.uint64)
-        for parts, sizes, frequent in bits.value:
-            for ids, n in phrases(before, known, parts, sizes, frequent):
-                if exact:
+def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
+    """All phrases of up to four words with at least ``least`` occurrences, and the number ``n`` of words by language."""
+    keys: list[DataFrame] = []
+    for size in range(1, MOST_WORDS + 1):
+        keys.append(frequent_keys(index, size, keys[-1] if keys else None, least))
+    filters = index.sparkSession.sparkContext.broadcast([build_filter(k) for k in keys])
+
+    def count_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counts() -> Iterator[pa.Table]:
+            for lang, names, known, before in shards(batches):
+                for size, frequent in enumerate(filters.value, 1):
+                    ids, n = phrases(before, known, size, size, frequent)
                     phrase = pc.binary_join_element_wise(*(names.take(pa.array(i)) for i in ids), " ")
                     yield pa.table({"lang": pa.repeat(lang, len(n)).cast(phrase.type), "phrase": phrase, "n": n})
-                else:
-                    yield pa.table({"key": phrase_key([known[i] for i in ids]).view(np.int64), "n": n})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = ((lang, words, np.frombuffer(before.as_buffer(), np.int32)) for b in batches for lang, words, before in zip(b.column(0).to_pylist(), b.column(1), b.column(2), strict=True))
-        yield from sum_counts(part for lang, words, before in shards for part in counts(lang, words.values, before))
+        yield from sum_counts(counts())
 
-    keys = ["lang", "phrase"] if exact else ["key"]
-    counted = index.mapInArrow(run, "lang string, phrase string, n long" if exact else "key long, n long")
-    return counted.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("f"))  # tasks have summed theirs already
-
-
-def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to four words with at least ``least`` occurrences, and the number ``n`` of words by language."""
-    often = F.col("f") >= least
-    words = stored(count_phrases(index, [(1, (1,), None)], exact=False).where(often), "frequent-words")
-    pairs = stored(count_phrases(index, [(1, (2,), words)], exact=False).where(often), "frequent-pairs")
-    found = count_phrases(index, [(1, (1,), words), (2, (2, 3, 4), pairs)], exact=True).where(often)
-    found = stored(found.withColumn("size", F.size(F.split("phrase", " "))), "frequent-phrases")
+    found = index.mapInArrow(count_exactly, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    found = stored(found.where(F.col("f") >= least).withColumn("size", F.size(F.split("phrase", " "))), "frequent-phrases")
     return found, index.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 

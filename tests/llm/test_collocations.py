@@ -45,9 +45,10 @@ def made_up_rows(vocabulary: list[str], n: int) -> list[tuple]:
     return [("".join(rng.choice([rng.choice(few), rng.choice(few).title(), rng.choice(fixed)]) + rng.choice(gaps) for _ in range(rng.randint(0, 60))), rng.choice(["en", "fr", None])) for _ in range(n)]
 
 
-def test_collocations_equal_plain_counting(documents, vocabulary):
+def test_collocations_equal_plain_counting(documents, vocabulary, monkeypatch):
     rows = [*made_up_rows(vocabulary, 500), (None, "en"), ("", "de"), ("again " * 5000, "fr")]
     docs = documents(rows).withColumnRenamed("source", "phrase").repartition(3)
+    monkeypatch.setattr(co, "RANGE_WORDS", 5000)
     for size in (300, co.SHARD_BYTES):  # many shards, texts cut inside; and few
         found = co.collocations(*co.frequent_phrases(co.index_documents(docs, shard_bytes=size)), top=40)
         assert {tuple(r) for r in found.collect()} == plain_collocations(rows, 40)
@@ -58,7 +59,7 @@ def test_index_counts_every_phrase_of_a_shard(vocabulary):
     text = " ".join(t for t, _ in made_up_rows(vocabulary, 60))
     words, before = co.index_shard(text.encode().translate(co.FOLD))
     names, known = ["", *(w.decode() for w in words)], np.arange(len(words) + 1, dtype=np.uint64)
-    got = {tuple(names[i] for i in ids): n for found, counts in co.phrases(before, known, 1, (1, 2, 3, 4), None) for ids, n in zip(found.T, counts, strict=True)}
+    got = {tuple(names[i] for i in ids): n for size in (1, 2, 3, 4) for ids, n in zip(*(x.T for x in co.phrases(before, known, size, 1, None)), strict=True)}
     assert got == plain_counts([(text, "en")])["en"]
 
 
