@@ -35,6 +35,7 @@ UNKNOWN = "und"
 SHARD_BYTES = 4_000_000
 #: Counts that a task sums before it passes them on.
 SUMMED_ROWS = 1_500_000
+SUMMED_PHRASES = 400_000
 #: Words of the corpus for each range of hashes that is added up apart.
 RANGE_WORDS = 4_000_000
 #: Bits of the filter for each frequent phrase, and at most (128 MB).
@@ -203,9 +204,9 @@ def sum_counts(counts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
 
     for part in counts:
         held.append(part)
-        if sum(map(len, held)) > SUMMED_ROWS:
+        if sum(map(len, held)) > SUMMED_PHRASES:
             held = [total()]
-            if len(held[0]) > SUMMED_ROWS // 2:
+            if len(held[0]) > SUMMED_PHRASES // 2:
                 yield from held.pop().to_batches(max_chunksize=100_000)
     if held:
         yield from total().to_batches(max_chunksize=100_000)
@@ -228,7 +229,8 @@ def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFr
 
         yield from sum_counts(counts())
 
-    found = index.mapInArrow(count_exactly, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    # Tasks have summed their phrases: once more before the shuffle would take memory and save few rows.
+    found = index.mapInArrow(count_exactly, "lang string, phrase string, n long").repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
     found = stored(found.where(F.col("f") >= least).withColumn("size", F.size(F.split("phrase", " "))), "frequent-phrases")
     return found, index.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
