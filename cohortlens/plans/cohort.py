@@ -45,8 +45,14 @@ def ingest_patient_records(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored
 
 
-def build_current_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.cohort(spark, data_dir)
+def build_current_cohort(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the delivered records into the current-state table in ``state_dir`` and return the cohort that it holds.
+
+    Other jobs read that table once the Spark setting ``cohortlens.cohort.table`` names its folder.
+    """
+    state = tables.cohort_state(state_dir or new_output_dir(spark, "current_cohort"))
+    state.update(tables.patients(spark, data_dir))
+    return tables.cohort_from_state(state.read(spark))
 
 
 def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import evaluation as ev
 from cohortlens.operators.counts import bin_label, level_key, raw_bin
 from cohortlens.plans import tables
+from cohortlens.plans.cohort import utc_month
 from cohortlens.plans.evaluation import scores_table
 from cohortlens.sources.patients import VERSION_ORDER
 from cohortlens.sources.scores import evaluation_set
@@ -23,7 +24,7 @@ def cohort_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     A patient's state changes only in months with a delivery.  Those changes are summed per month, and running
     totals over the months give the states, so no month reads the records again.
     """
-    month = F.to_date(F.date_trunc("month", "received_at")).alias("month")
+    month = utc_month(F.col("received_at")).alias("month")
     version = F.struct(*VERSION_ORDER, STROKE.outcome)
     delivered = tables.patients(spark, data_dir).where("received_at is not null")
     latest = delivered.groupBy(STROKE.id_col, month).agg(F.max(version).alias("version"))

@@ -4,39 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.sources.patients import PATIENT_SCHEMA, VERSION_ORDER, normalise
-from cohortlens.sources.scores import RISK_SCORE_SCHEMA
-from cohortlens.spec import STROKE
+from cohortlens.plans import tables
+from cohortlens.sources.patients import PATIENT_SCHEMA
+from cohortlens.sources.scores import RISK_SCORE_SCHEMA, score_state
 from cohortlens.storage import new_output_dir
-from cohortlens.streaming.latest import read_current, start_latest_stream
-
-COHORT_VALUES = ["record_id", "site_id", "recorded_at", *STROKE.features, STROKE.outcome]
-SCORE_VALUES = ["score_id", "score", "scored_at", "split"]
+from cohortlens.streaming.latest import start_latest_stream
 
 
 def stream_current_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consume delivered patient records as a stream and return the resulting current cohort."""
     out_dir = out_dir or new_output_dir(spark, "stream_current_cohort")
-    table = f"{out_dir}/current_state"
-    q = start_latest_stream(
-        spark, f"{data_dir}/patients.parquet", PATIENT_SCHEMA, ["patient_id"], list(VERSION_ORDER), COHORT_VALUES,
-        table, f"{out_dir}/checkpoint",
-    )
-    q.awaitTermination()
-    current = read_current(spark, table, ["patient_id"], list(VERSION_ORDER), COHORT_VALUES)
-    return normalise(current.select("patient_id", *COHORT_VALUES), STROKE)
+    state = tables.cohort_state(f"{out_dir}/current_state")
+    start_latest_stream(spark, tables.table_path(data_dir, "patients"), PATIENT_SCHEMA, state, f"{out_dir}/checkpoint").awaitTermination()
+    return tables.cohort_from_state(state.read(spark))
 
 
 def stream_latest_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consume scorings as a stream and return the latest score per model and patient."""
     out_dir = out_dir or new_output_dir(spark, "stream_latest_scores")
-    table = f"{out_dir}/latest_scores"
-    order = ["scored_at", "score_id"]
-    q = start_latest_stream(
-        spark, f"{data_dir}/risk_scores.parquet", RISK_SCORE_SCHEMA, ["model", "patient_id"], order, SCORE_VALUES,
-        table, f"{out_dir}/checkpoint",
-    )
-    q.awaitTermination()
-    return read_current(spark, table, ["model", "patient_id"], order, SCORE_VALUES).select(
-        "model", "patient_id", "score_id", "score", "scored_at", "split"
-    )
+    state = score_state(f"{out_dir}/latest_scores")
+    start_latest_stream(spark, tables.table_path(data_dir, "risk_scores"), RISK_SCORE_SCHEMA, state, f"{out_dir}/checkpoint").awaitTermination()
+    return state.read(spark).select("model", "patient_id", "score_id", "score", "scored_at", "split")

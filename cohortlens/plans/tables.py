@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.sources.patients import current_cohort, read_patients, read_sites
 from cohortlens.session import ship_library
+from cohortlens.sources.patients import PATIENT_SCHEMA, VERSION_ORDER, current_cohort, normalise, read_patients, read_sites
+from cohortlens.sources.state_table import StateTable
 from cohortlens.spec import STROKE, CohortSpec
 
+#: A Spark setting that names the folder of a current-state table; jobs then read the cohort from it, not from all deliveries.
+STATE_CONF = "cohortlens.cohort.table"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -22,8 +26,22 @@ def sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sites(spark, table_path(data_dir, "sites"))
 
 
+def cohort_state(path: str) -> StateTable:
+    """The table of each patient's latest record, kept in folder ``path``."""
+    return StateTable(path, PATIENT_SCHEMA, (STROKE.id_col,), VERSION_ORDER)
+
+
+def cohort_from_state(records: DataFrame, spec: CohortSpec = STROKE, columns: list[str] | None = None) -> DataFrame:
+    """The current cohort from one latest record per patient."""
+    keep = ["record_id", spec.site_col, "recorded_at", *spec.features, spec.outcome]
+    return normalise(records.select(spec.id_col, *[c for c in keep if columns is None or c in columns]), spec)
+
+
 def cohort(spark: SparkSession, data_dir: str, spec: CohortSpec = STROKE, columns: list[str] | None = None) -> DataFrame:
     """The current cohort: one latest, normalised version per patient (optionally only some columns)."""
+    ship_library(spark)
+    if state := spark.conf.get(STATE_CONF, None):
+        return cohort_from_state(cohort_state(state).read(spark), spec, columns)
     return current_cohort(patients(spark, data_dir), spec, columns)
 
 

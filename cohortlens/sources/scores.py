@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.sources.state_table import StateTable
+
 RISK_SCORE_SCHEMA = T.StructType([
     T.StructField("score_id", T.LongType()),
     T.StructField("patient_id", T.LongType()),
@@ -16,6 +18,11 @@ RISK_SCORE_SCHEMA = T.StructType([
 ])
 
 
+def score_state(path: str) -> StateTable:
+    """The table of each patient's latest score per model, kept in folder ``path``."""
+    return StateTable(path, RISK_SCORE_SCHEMA, ("model", "patient_id"), ("scored_at", "score_id"))
+
+
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RISK_SCORE_SCHEMA).parquet(path)
 

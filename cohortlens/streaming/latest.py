@@ -1,66 +1,34 @@
-"""Keep the latest version per key from records arriving as a stream.
+"""Keep a state table up to date from records arriving as a stream.
 
-The stream keeps, in Spark's checkpointed state store, the latest version
-of every key (``max_by`` over a version order), and emits the keys it changed
-in each micro-batch.  ``foreachBatch`` writes those rows into the current-state
-table under the batch id, replacing that batch's partition if the batch is
-replayed after a restart, so nothing is lost or counted twice.  Because the
-merge is "largest version wins", a late or repeated delivery of an older
-version never replaces a newer one.  Readers take the largest version per key
-over the table.
+Each micro-batch updates the table, which keeps the largest version per key.  So late and repeated deliveries change
+nothing, and a batch that is replayed after a restart finds its rows already there: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key: the values of the largest version in ``order``."""
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order])).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def _upsert(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
-    return write
+from cohortlens.sources.state_table import StateTable
 
 
 def start_latest_stream(
     spark: SparkSession,
     source: str,
     schema: T.StructType,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    table_path: str,
+    table: StateTable,
     checkpoint: str,
     files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that maintains the latest version per key in ``table_path``.
+    """Start the stream that keeps ``table`` current.
 
     ``source`` is a Parquet table: a single file, or a folder that part files are added to.
     """
     # As a pattern that only the table's own name fits, the path may be a file or a folder; a plain path must be a folder.
     pattern = f"{source[:-1]}[{source[-1]}]"
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
-    latest = latest_by_key(stream, keys, order, list(dict.fromkeys([*values, *order])))
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert(table_path))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: table.update(batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def read_current(spark: SparkSession, table_path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current-state table: the largest version per key over all upserted batches."""
-    return latest_by_key(spark.read.parquet(table_path), keys, order, values)

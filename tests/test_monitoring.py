@@ -28,6 +28,11 @@ def test_cohort_history_by_month(spark, data_root):
         before = chosen
     whole = cohort.cohort_overview(spark, folder).first()
     assert (got[-1].patients, got[-1].events) == (whole.patients, whole.events)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:  # months are those of UTC in any session
+        assert monitoring.cohort_history_by_month(spark, folder).orderBy("month").collect() == got
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_performance_by_group(spark, data_root):
