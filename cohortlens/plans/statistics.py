@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import describe, inference, standardize
+from cohortlens.operators import describe, inference, regression, standardize
 from cohortlens.operators.counts import ALL, level_counts
 from cohortlens.plans import tables
 from cohortlens.spec import STROKE, CohortSpec
@@ -102,6 +102,11 @@ def binary_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.binary_odds_ratios(levels, STROKE)
 
 
+def multivariable_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of every risk factor adjusted for all the others."""
+    return regression.adjusted_odds_ratios(tables.cohort(spark, data_dir), STROKE)
+
+
 def table_one_from(cohort: DataFrame, spec: CohortSpec = STROKE) -> DataFrame:
     """Characteristics by outcome: category headers with the chi-square p, level counts, then numbers."""
     levels = level_counts(cohort, spec)
