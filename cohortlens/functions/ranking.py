@@ -10,9 +10,9 @@ The result is exact: the sketch only decides where the buckets split.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that one task may order by itself before a group is split into buckets.
@@ -49,8 +49,32 @@ def running_totals(
     total (add a unique tie-break column), or rows with equal order values get
     an arbitrary but consistent split of their running total.
     """
+    return _running(df, keys, order_cols, sums, rows_per_bucket, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+
+
+def running_minima(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    minima: dict[str, str],
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add inclusive running minima per ``keys``, as ``running_totals`` adds sums."""
+    return _running(df, keys, order_cols, minima, rows_per_bucket, F.min, F.least)
+
+
+def _running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    sums: dict[str, str],
+    rows_per_bucket: int,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Running aggregates inside buckets, combined with those of all earlier buckets."""
     if not keys:  # one group: name it, since every step below joins and partitions by keys
-        whole = running_totals(df.withColumn("_group", F.lit(0)), ["_group"], order_cols, sums, rows_per_bucket)
+        whole = _running(df.withColumn("_group", F.lit(0)), ["_group"], order_cols, sums, rows_per_bucket, aggregate, combine)
         return whole.drop("_group")
     keys = list(keys)
     order_cols = list(order_cols)
@@ -60,23 +84,23 @@ def running_totals(
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         out = df
         for name, src in sums.items():
-            out = out.withColumn(name, F.sum(F.col(src)).over(w))
+            out = out.withColumn(name, aggregate(F.col(src)).over(w))
         return out
     tagged = df.join(cuts, keys, "left").withColumn(
         "_bucket",
         F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(lead).cast("double"))), F.lit(0)),
     ).drop("_cuts")
-    totals = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(src).alias(f"_t_{name}") for name, src in sums.items()])
+    totals = tagged.groupBy(*keys, "_bucket").agg(*[aggregate(F.col(src)).alias(f"_t_{name}") for name, src in sums.items()])
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, "_bucket", *[F.coalesce(F.sum(f"_t_{name}").over(wb), F.lit(0)).alias(f"_o_{name}") for name in sums]
+        *keys, "_bucket", *[aggregate(F.col(f"_t_{name}")).over(wb).alias(f"_o_{name}") for name in sums]
     )
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     out = tagged.join(offsets, [*keys, "_bucket"], "left")
     for name, src in sums.items():
-        out = out.withColumn(name, F.sum(F.col(src)).over(w) + F.col(f"_o_{name}"))
+        out = out.withColumn(name, combine(aggregate(F.col(src)).over(w), F.col(f"_o_{name}")))
     return out.drop("_bucket", *[f"_o_{name}" for name in sums])
 
 

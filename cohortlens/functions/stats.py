@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
+_BETA = "org.apache.commons.math3.special.Beta"
 
 
 def z_quantile(alpha: float) -> float:
@@ -99,6 +100,21 @@ def poisson_two_sided_p(observed: Column, expected: Column) -> Column:
     return F.when(o.isNotNull() & e.isNotNull() & (e >= 0), p)
 
 
+def binomial_two_sided_p(events: Column, n: Column, rate: Column) -> Column:
+    """Exact two-sided binomial test of a count against a rate between 0 and 1.
+
+    Twice the smaller tail, capped at 1, with P(X ≤ k) = I(1 − p; n − k, k + 1) and P(X ≥ k) = I(p; k, n − k + 1).
+    """
+    k, n, p, one = events.cast("double"), n.cast("double"), rate.cast("double"), F.lit(1.0)
+
+    def incomplete_beta(x: Column, a: Column, b: Column) -> Column:
+        return F.reflect(F.lit(_BETA), F.lit("regularizedBeta"), x, a, b).cast("double")
+
+    lower = F.when(k >= n, one).otherwise(incomplete_beta(one - p, n - k, k + one))
+    upper = F.when(k <= 0, one).otherwise(incomplete_beta(p, k, n - k + one))
+    return F.when(k.isNotNull() & n.isNotNull() & (p > 0) & (p < 1), F.least(one, F.lit(2.0) * F.least(lower, upper)))
+
+
 def byar_interval(observed: Column, expected: Column, alpha: float) -> tuple[Column, Column]:
     """Byar's approximation to the exact Poisson interval of observed / expected."""
     z = z_quantile(alpha)

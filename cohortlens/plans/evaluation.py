@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ranking import exact_rank
 from cohortlens.operators import evaluation as ev
+from cohortlens.operators.paired_auc import compare_auc
 from cohortlens.plans import tables
 from cohortlens.plans.cohort import utc_month
 from cohortlens.sources.scores import evaluation_set, read_scores
@@ -29,6 +30,11 @@ def roc_auc(spark: SparkSession, data_dir: str, split: str | None = None) -> Dat
     return ev.roc_auc(scored(spark, data_dir, split), ["model"])
 
 
+def compare_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether their AUCs differ on the patients both have scored."""
+    return compare_auc(materialize(scored(spark, data_dir)))
+
+
 def youden_threshold(spark: SparkSession, data_dir: str, weight: float = 0.6) -> DataFrame:
     return ev.youden_threshold(scored(spark, data_dir, "train"), weight, ["model"])
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import describe, inference, regression, standardize
+from cohortlens.functions.stats import binomial_two_sided_p
+from cohortlens.operators import describe, inference, multiple_testing, regression, standardize
 from cohortlens.operators.counts import ALL, level_counts
 from cohortlens.plans import tables
 from cohortlens.spec import STROKE, CohortSpec
-from cohortlens.storage import materialize
+from cohortlens.storage import materialize, small_side
 
 RISK_COLUMNS = ["feature", "level", *inference.RATE_COLUMNS]
 
@@ -45,6 +46,21 @@ def risk_scan_by_site(spark: SparkSession, data_dir: str, alpha: float = 0.05) -
     return scan.join(regions, "site_id", "left").select("site_id", "region", *RISK_COLUMNS)
 
 
+def site_risk_alerts(spark: SparkSession, data_dir: str, level: float = 0.05) -> DataFrame:
+    """Patient groups at unusual risk within their hospital, corrected for all groups of all hospitals tested at once."""
+    cohort = materialize(tables.cohort(spark, data_dir))
+    scan = inference.risk_scan(cohort, STROKE, by=["site_id"]).select("site_id", "feature", "level", F.col("n").cast("long"), F.col("events").cast("long"))
+    rates = cohort.groupBy("site_id").agg(F.avg(STROKE.outcome).alias("p0")).where("p0 > 0 and p0 < 1")
+    groups = scan.join(small_side(rates), "site_id").withColumn("p_value", binomial_two_sided_p(F.col("events"), F.col("n"), F.col("p0")))
+    tested = multiple_testing.adjust_p_values(groups).withColumn("expected", F.col("n") * F.col("p0")).withColumn("alert", F.col("q_value") < level)
+    direction = F.when(F.col("alert"), F.when(F.col("events") > F.col("expected"), "higher").otherwise("lower"))
+    # sites is a fixed lookup table of hospitals.
+    regions = F.broadcast(tables.sites(spark, data_dir).select("site_id", "region"))
+    return tested.join(regions, "site_id", "left").select(
+        "site_id", "feature", "level", "region", "n", "events", "expected", "p_value", "p_bonferroni", "q_value", "alert", direction.alias("direction"),
+    )
+
+
 def site_effect_on_rate(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Each hospital's event rate adjusted for the age make-up of its patients.
 
