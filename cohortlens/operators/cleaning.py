@@ -8,6 +8,8 @@ mean code, rounded half up and kept within the level codes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,38 @@ def impute_category(cohort: DataFrame, spec: CohortSpec, target: str, k: int = 5
     return out.select(spec.id_col, "code", transforms.label_of_code(F.col("code"), target, spec).cast("string").alias("level"))
 
 
+def category_neighbours(coded: DataFrame, spec: CohortSpec, k: int = 5) -> DataFrame:
+    """The nearest donors' codes for every missing category of a coded cohort with filled numbers."""
+    # Category fills compare rows on every number, so their k-th distances start wider than number fills.
+    return knn_fill_many(coded, spec.id_col, list(spec.categorical), spec.features, spec.numeric, k=k, base_width=3.0)
+
+
+def mean_code(feature: str, spec: CohortSpec) -> Column:
+    """The donors' mean code, rounded half up and kept within the codes of ``feature``."""
+    lo, hi = spec.code_range(feature)
+    return F.when(F.col("filled").isNotNull(), F.greatest(F.lit(lo), F.least(F.lit(hi), F.round(F.col("filled"), 0).cast("int"))))
+
+
+def fill_by_majority(cohort: DataFrame, numbers: DataFrame, spec: CohortSpec, k: int = 5) -> DataFrame:
+    """One row per missing category: the most common level among the nearest donors beside the level of their mean code.
+
+    ``numbers`` has every patient's filled numbers.  Ties go to the smaller code; without a donor there is no majority.
+    """
+    coded = materialize(_coded(cohort, spec).drop(*spec.numeric).join(numbers, spec.id_col).select(spec.id_col, *spec.features))
+    found = category_neighbours(coded, spec, k)
+    votes = F.transform(F.array_distinct("values"), lambda v: F.struct(F.size(F.filter("values", lambda x: x == v)).alias("votes"), (-v).alias("smaller")))
+    found = found.withColumn("most", F.array_max(votes))
+
+    def level(code: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("target") == f, transforms.label_of_code(code(f), f, spec).cast("string")) for f in spec.categorical))
+
+    majority, mean = level(lambda f: (-F.col("most.smaller")).cast("int")), level(lambda f: mean_code(f, spec))
+    out = found.select(
+        spec.id_col, F.col("target").alias("feature"), majority.alias("by_majority"), F.coalesce("most.votes", F.lit(0)).cast("int").alias("votes"), mean.alias("by_mean"),
+    )
+    return out.withColumn("differs", ~F.col("by_majority").eqNullSafe(F.col("by_mean")))
+
+
 def clean_cohort(cohort: DataFrame, spec: CohortSpec, k: int = 5, fence_k: float = 1.5) -> DataFrame:
     """Outlier flags plus a cohort with no missing feature (both passes)."""
     base = materialize(cohort)
@@ -65,15 +99,8 @@ def clean_cohort(cohort: DataFrame, spec: CohortSpec, k: int = 5, fence_k: float
     numbers = fill_numbers(base, spec, k)
     coded = materialize(_coded(base, spec).drop(*spec.numeric).join(numbers, spec.id_col).select(spec.id_col, *spec.features))
     cats = list(spec.categorical)
-    # Category fills compare rows on every number, so their k-th distances start wider than number fills.
-    means = knn_fill_many(coded, spec.id_col, cats, spec.features, spec.numeric, k=k, base_width=3.0)
-
-    def code(c: str) -> Column:
-        lo, hi = spec.code_range(c)
-        return F.greatest(F.lit(lo), F.least(F.lit(hi), F.round(F.col("filled"), 0).cast("int"))).cast("double")
-
-    wide = means.groupBy(spec.id_col).agg(
-        *[F.max(F.when(F.col("target") == c, code(c))).alias(f"_f_{c}") for c in cats]
+    wide = category_neighbours(coded, spec, k).groupBy(spec.id_col).agg(
+        *[F.max(F.when(F.col("target") == c, mean_code(c, spec).cast("double"))).alias(f"_f_{c}") for c in cats]
     )
     out = coded.join(wide, spec.id_col, "left").select(
         spec.id_col, *[F.coalesce(F.col(c), F.col(f"_f_{c}")).alias(c) if c in cats else F.col(c) for c in spec.features]

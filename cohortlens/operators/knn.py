@@ -118,7 +118,7 @@ def knn_fill(
 ) -> DataFrame:
     """(id, filled, neighbours) for every row whose ``target`` is null (see ``knn_fill_many``)."""
     out = knn_fill_many(df, id_col, [target], features, blocking, k, base_width, reference_donors, max_levels + 2)
-    return out.drop("target")
+    return out.drop("target", "values")
 
 
 def knn_fill_many(
@@ -133,13 +133,13 @@ def knn_fill_many(
     max_levels: int = 6,
     growth: float = 2.0,
 ) -> DataFrame:
-    """(id, target, filled, neighbours) for every row and target that is null, all targets in one search.
+    """(id, target, filled, neighbours, values) for every row and target that is null, all targets in one search.
 
     ``features`` are all distance features (coded as numbers), the targets among
     them; ``blocking`` are wide numeric features used for the grid.  A row's own
     missing target never counts in a distance, so every target shares the same
     coordinates and grid; the target index is part of every join key.  filled is
-    the mean target of the k nearest donors, or of all donors when none is usable.
+    the mean target of the k nearest donors, or of all donors when none is usable; values are those donors' own.
     """
     spark: SparkSession = df.sparkSession
     targets = list(targets)
@@ -241,13 +241,13 @@ def knn_fill_many(
         # pairs each remaining row with every donor, so only that pass ranks in slices.
         top = _nearest(scored, k, TOP_K_SALTS if last else 1)
         per_q = top.groupBy("_ti", "_qid").agg(
-            F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_dk2"), F.avg("_t").alias("_mean")
+            F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_dk2"), F.avg("_t").alias("_mean"), F.collect_list("_t").alias("_values")
         )
         if last:
-            answers.append(per_q.select("_ti", "_qid", "_mean", "_n"))
+            answers.append(per_q.select("_ti", "_qid", "_mean", "_n", "_values"))
             break
         settled = materialize(per_q.where((F.col("_n") >= k) & (F.col("_dk2") <= F.lit(w * w))))
-        answers.append(settled.select("_ti", "_qid", "_mean", "_n"))
+        answers.append(settled.select("_ti", "_qid", "_mean", "_n", "_values"))
         pending = materialize(pending.join(settled.select("_ti", "_qid"), ["_ti", "_qid"], "left_anti"))
         patterns, pending_rows = _census(pending)
         if pending_rows == 0:
@@ -264,4 +264,5 @@ def knn_fill_many(
         F.element_at(names, F.col("_ti") + 1).alias("target"),
         F.coalesce(F.col("_mean"), F.element_at(means, F.col("_ti") + 1)).alias("filled"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("neighbours"),
+        F.coalesce("_values", F.array().cast("array<double>")).alias("values"),
     )

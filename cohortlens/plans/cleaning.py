@@ -138,3 +138,19 @@ def knn_impute_category(spark: SparkSession, data_dir: str, target: str = "smoki
     c = tables.cohort(spark, data_dir)
     numbers = clean_table(spark, data_dir).select(STROKE.id_col, *STROKE.numeric)
     return clean_ops.impute_category(c, STROKE, target, k, numbers=numbers)
+
+
+def fill_categories_by_majority(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Fill missing categories with the most common level among the nearest patients, and compare with the clean cohort.
+
+    Writes the cohort filled this way and the returned table of fills.
+    """
+    out_dir = out_dir or new_output_dir(spark, "majority_fills")
+    before = tables.cohort(spark, data_dir)
+    numbers = clean_table(spark, data_dir).select(STROKE.id_col, *STROKE.numeric)
+    fills = write_and_reload(clean_ops.fill_by_majority(before, numbers, STROKE, k), f"{out_dir}/fills")
+    wide = fills.groupBy(STROKE.id_col).agg(*(F.max(F.when(F.col("feature") == f, F.col("by_majority"))).alias(f"filled_{f}") for f in STROKE.categorical))
+    filled = before.drop(*STROKE.numeric).join(numbers, STROKE.id_col).join(wide, STROKE.id_col, "left")
+    values = (F.coalesce(f, F.col(f"filled_{f}").cast(before.schema[f].dataType)).alias(f) if f in STROKE.categorical else F.col(f) for f in before.columns)
+    write_table(filled.select(*values), f"{out_dir}/cohort")
+    return fills

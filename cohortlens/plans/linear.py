@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import importance as imp
 from cohortlens.operators import linear
 from cohortlens.plans import tables
+from cohortlens.sources.patients import validity
 from cohortlens.spec import STROKE
-from cohortlens.storage import new_output_dir, write_and_reload, write_table
+from cohortlens.storage import materialize, new_output_dir, write_and_reload, write_table
 
 DEFAULT_MODEL = "lr_elasticnet_v1"
 REQUIRED_INPUTS = ["age", "avg_glucose_level", "bmi", "hypertension", "heart_disease", "ever_married"]
@@ -36,6 +37,27 @@ def score_with_linear_model(spark: SparkSession, data_dir: str, threshold: float
     return write_and_reload(scores, f"{out_dir or new_output_dir(spark, 'linear_scores')}/scores")
 
 
+def follow_up_worklist(spark: SparkSession, data_dir: str, model: str = "lr_elasticnet_v2", k: int = 20) -> DataFrame:
+    """Each hospital's ``k`` event-free patients at highest predicted risk, with the factor that raises each one's score most.
+
+    Patients whose current record is invalid or lacks a model input are left out.  Scores that agree to 12 decimals
+    are ties, which go to the smaller patient id.  Tasks keep their own best ``k`` per hospital before any shuffle.
+    """
+    scorer = linear.collect_models(models_table(spark, data_dir), [model])[0]
+    records = materialize(tables.latest_records(spark, data_dir))
+    everyone = tables.cohort_from_state(records)
+    eligible = tables.cohort_from_state(records.where(validity(STROKE))).where(F.col(STROKE.outcome) == 0)
+    scores = linear.score_models(linear.model_inputs(eligible, STROKE), [scorer], STROKE.id_col, required=_required(scorer)).where("score is not null")
+    scores = scores.join(eligible.select(STROKE.id_col, STROKE.site_col), STROKE.id_col)
+    best = Window.partitionBy(STROKE.site_col).orderBy(F.round("score", 12).desc(), STROKE.id_col)
+    listed = materialize(scores.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k))
+    parts = linear.explain(linear.model_inputs(everyone, STROKE), scorer, STROKE.id_col, listed)
+    factors = parts.groupBy(STROKE.id_col).agg(F.min_by("feature", F.struct(-F.round("phi", 12), F.col("feature"))).alias("main_factor"))
+    # sites is a fixed lookup table of hospitals.
+    names = F.broadcast(tables.sites(spark, data_dir).select("site_id", "site_name"))
+    return listed.join(factors, STROKE.id_col, "left").join(names, "site_id", "left").select("site_id", "pos", "site_name", STROKE.id_col, "score", "main_factor")
+
+
 def _attributions(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     m = linear.collect_models(models_table(spark, data_dir), [model])[0]
     return linear.explain(inputs(spark, data_dir), m, "patient_id")

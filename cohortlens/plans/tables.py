@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import ship_library
 from cohortlens.sources.patients import PATIENT_SCHEMA, VERSION_ORDER, current_cohort, normalise, read_patients, read_sites
-from cohortlens.sources.state_table import StateTable
+from cohortlens.sources.state_table import StateTable, latest_by_key
 from cohortlens.spec import STROKE, CohortSpec
 
 #: A Spark setting that names the folder of a current-state table; jobs then read the cohort from it, not from all deliveries.
@@ -37,6 +37,14 @@ def cohort_from_state(records: DataFrame, spec: CohortSpec = STROKE, columns: li
     return normalise(records.select(spec.id_col, *[c for c in keep if columns is None or c in columns]), spec)
 
 
+def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's latest record as delivered, from the current-state table where one is set."""
+    ship_library(spark)
+    if state := spark.conf.get(STATE_CONF, None):
+        return cohort_state(state).read(spark)
+    return latest_by_key(patients(spark, data_dir), [STROKE.id_col], VERSION_ORDER)
+
+
 def cohort(spark: SparkSession, data_dir: str, spec: CohortSpec = STROKE, columns: list[str] | None = None) -> DataFrame:
     """The current cohort: one latest, normalised version per patient (optionally only some columns)."""
     ship_library(spark)
