@@ -4,7 +4,9 @@ attributions and scoring with a stored network."""
 from __future__ import annotations
 
 import pickle
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -16,10 +18,14 @@ from cohortlens.operators import features as feat
 from cohortlens.operators import network as net
 from cohortlens.operators import shapley
 from cohortlens.plans import stages
-from cohortlens.plans.modeling import SEED, ModelingFrame, background_sample, modeling_frame
+from cohortlens.plans.evaluation import default_thresholds
+from cohortlens.plans.modeling import SEED, ModelingFrame, background_sample, modeling_frame, train_logistic_model
+from cohortlens.sources.runs import CONFIG_STRUCT, COUNT_FIELDS, HISTORY_METRICS, flatten_runs, read_run_results, write_run_results
 from cohortlens.spec import STROKE
-from cohortlens.storage import materialize, new_output_dir, write_and_reload
+from cohortlens.storage import materialize, new_output_dir, write_and_reload, write_table
 
+ROWS_PER_SHARD = 200_000
+LOGISTIC = "Logistic Regression"
 HISTORY_COLUMNS = ["epoch", "loss", "auc", "accuracy", "val_loss", "val_auc", "val_accuracy", "learning_rate"]
 
 
@@ -40,7 +46,8 @@ def _parts(mf: ModelingFrame, cfg: net.NetConfig, seed: int) -> DataFrame:
         STROKE.id_col, F.when(F.col("split") == "test", "holdout").otherwise("fit").alias("part")
     )
     rows = mf.rows.join(hold, STROKE.id_col, "left").withColumn("part", F.coalesce("part", F.col("split")))
-    shards = mf.rows.sparkSession.sparkContext.defaultParallelism
+    # A task holds its shard while it trains, so shards have a bounded number of rows.
+    shards = max(mf.rows.sparkSession.sparkContext.defaultParallelism, -(-mf.rows.count() // ROWS_PER_SHARD))
     return materialize(rows.select(STROKE.id_col, F.col("part").alias("split"), "label", "weight", "x").repartition(shards, STROKE.id_col))
 
 
@@ -93,10 +100,10 @@ def fit_network(mf: ModelingFrame, cfg: net.NetConfig, seed: int = SEED) -> Netw
     return NetworkFit(cfg, best_params, history, best_epoch, mf.layout.names, rows)
 
 
-def network_fit(spark: SparkSession, data_dir: str, preset: str, seed: int = SEED) -> NetworkFit:
-    """The fit of one preset for this application and data folder (trained on first use)."""
-    return stages.reuse(spark, f"network:{preset}:{seed}", data_dir,
-                        lambda: fit_network(modeling_frame(spark, data_dir), net.preset(preset), seed))
+def network_fit(spark: SparkSession, data_dir: str, config: str | net.NetConfig, seed: int = SEED) -> NetworkFit:
+    """The fit of one preset or configuration for this application and data folder (trained on first use)."""
+    config = net.preset(config) if isinstance(config, str) else config
+    return stages.reuse(spark, f"network:{config}:{seed}", data_dir, lambda: fit_network(modeling_frame(spark, data_dir), config, seed))
 
 
 def _history_frame(spark: SparkSession, fit: NetworkFit) -> DataFrame:
@@ -120,28 +127,75 @@ def training_history(spark: SparkSession, data_dir: str, preset: str = "Shallow
     return _history_frame(spark, network_fit(spark, data_dir, preset, seed))
 
 
-def _preset_metrics(spark: SparkSession, fit: NetworkFit) -> DataFrame:
-    scored = net.score_rows(fit.rows, fit.params, fit.config)
-    train = scored.where(F.col("split").isin("fit", "holdout"))
-    test = scored.where(F.col("split") == "test")
-    thr = ev.youden_threshold(train, 0.6).select(F.lit("optimal").alias("kind"), "threshold")
-    metrics = ev.metrics_from_counts(ev.confusion_matrix(test, thr), ev.roc_auc(test))
-    return metrics.select(F.lit(fit.config.name).alias("model"), "threshold", "accuracy", "sensitivity", "specificity",
-                          "precision", "npv", "f1", "roc_auc")
-
-
-def train_network_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Train the four presets; per preset: epochs, best epoch, Youden threshold and test metrics."""
-    parts = []
-    for cfg in net.PRESETS:
-        fit = network_fit(spark, data_dir, cfg.name, seed)
-        m = _preset_metrics(spark, fit).withColumn("epochs", F.lit(len(fit.history))).withColumn("best_epoch", F.lit(fit.best_epoch))
-        parts.append(m)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model", "epochs", "best_epoch", "threshold", "accuracy", "sensitivity", "specificity", "precision",
-                      "npv", "f1", "roc_auc")
+def store_runs(spark: SparkSession, fits: list[NetworkFit], out_dir: str, linear: tuple[DataFrame, dict] | None = None) -> DataFrame:
+    """Store trained models with all that later jobs need, and return their run results as stored.
+
+    Writes each network under ``networks``, and for all models the tables ``histories``, ``scores`` (test patients)
+    and ``runs`` (nested results at 0.5 and at each model's own threshold from its training scores).  ``linear`` adds
+    the scores (patient, split, label, score) and the configuration of a logistic model.
+    """
+    configs, scored, histories = [], [], []
+    for i, fit in enumerate(fits, 1):
+        c = fit.config
+        net.save_params(fit.params, c, fit.names, f"{out_dir}/networks/{i}", spark)
+        configs.append((c.name, list(c.layers), c.dropout, c.l2, c.batch_norm, c.leaky_relu, c.attention, c.learning_rate, c.batch_size, None, None))
+        scored.append(net.score_rows(fit.rows, fit.params, c, (STROKE.id_col, "split", "label")).withColumn("model", F.lit(c.name)))
+        histories += [(c.name, metric, [epoch[metric] for epoch in fit.history]) for metric in HISTORY_METRICS]
+    if linear:
+        scored.append(linear[0].select(STROKE.id_col, "split", "label", "score").withColumn("model", F.lit(LOGISTIC)))
+        configs.append((LOGISTIC, *[None] * 8, linear[1]["c"], linear[1]["l1_ratio"]))
+    run_id = F.xxhash64(F.lit(out_dir), "model").alias("run_id")
+    scores = materialize(reduce(DataFrame.unionByName, scored).withColumn("split", F.when(F.col("split") == "test", "test").otherwise("train")))
+    test = scores.where("split = 'test'")
+    metrics = ev.metrics_from_counts(ev.confusion_matrix(test, default_thresholds(scores), ["model"]), ev.roc_auc(test, ["model"]), ["model"])
+    write_table(test, f"{out_dir}/scores")
+    if histories:
+        write_table(spark.createDataFrame(histories, "model string, metric string, values array<double>").select(run_id, "*"), f"{out_dir}/histories")
+    settings = spark.createDataFrame(configs, "model string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CONFIG_STRUCT if f.name != "name"))
+    write_run_results(metrics.select(run_id, "*"), settings.select(run_id, F.col("model").alias("name"), *settings.columns[1:]), f"{out_dir}/runs")
+    return flatten_runs(read_run_results(spark, f"{out_dir}/runs"))
+
+
+def _tuned_rows(spark: SparkSession, fits: list[NetworkFit], out_dir: str) -> DataFrame:
+    """Each stored network's epochs and its test metrics at its own threshold."""
+    epochs = spark.createDataFrame([(f.config.name, len(f.history), f.best_epoch, f.config.batch_norm, f.config.leaky_relu) for f in fits], "model string, epochs int, best_epoch int, use_batch_norm boolean, use_leaky_relu boolean")
+    return epochs.join(store_runs(spark, fits, out_dir).where("kind = 'optimal'"), "model")
+
+
+METRICS = ["threshold", "accuracy", "sensitivity", "specificity", "precision", "npv", "f1", "roc_auc"]
+
+
+def train_network_models(spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Train the four presets; per preset: epochs, best epoch, Youden threshold and test metrics.
+
+    Writes the networks, their histories, test scores and run results.
+    """
+    fits = [network_fit(spark, data_dir, cfg, seed) for cfg in net.PRESETS]
+    return _tuned_rows(spark, fits, out_dir or new_output_dir(spark, "network_models")).select("model", "epochs", "best_epoch", *METRICS)
+
+
+def network_option_study(spark: SparkSession, data_dir: str, preset: str = "Medium Dropout", seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Train one preset with and without batch normalisation and leaky ReLU, to see whether either option improves it.
+
+    Writes the same tables as the job that trains the presets.
+    """
+    base, fits = net.preset(preset), []
+    for norm, leaky in product((False, True), repeat=2):
+        name = base.name + ", batch norm" * norm + ", leaky ReLU" * leaky
+        fits.append(network_fit(spark, data_dir, replace(base, name=name, batch_norm=norm, leaky_relu=leaky), seed))
+    return _tuned_rows(spark, fits, out_dir or new_output_dir(spark, "network_options")).select("use_batch_norm", "use_leaky_relu", "epochs", "best_epoch", *METRICS)
+
+
+def compare_trained_models(spark: SparkSession, data_dir: str, seed: int = SEED, trials: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Train the logistic model and all networks on one split, store every run and compare them on the held-out patients."""
+    out_dir = out_dir or new_output_dir(spark, "trained_models")
+    tuned = train_logistic_model(spark, data_dir, trials, seed, f"{out_dir}/logistic").first()
+    scores = spark.read.parquet(f"{out_dir}/logistic/scores")
+    fits = [network_fit(spark, data_dir, cfg, seed) for cfg in net.PRESETS]
+    runs = store_runs(spark, fits, out_dir, (scores, tuned.asDict()))
+    # One row per model and kind.
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("roc_auc"), "model")).cast("int")
+    return runs.select("model", "kind", "run_id", *METRICS, *COUNT_FIELDS, rank.alias("rank"))
 
 
 def mlp_sweep(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
