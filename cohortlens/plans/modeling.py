@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from cohortlens.operators import evaluation as ev
 from cohortlens.operators import features as feat
 from cohortlens.operators import logistic
 from cohortlens.operators import linear
+from cohortlens.plans import tables
 from cohortlens.plans.cleaning import clean_table
 from cohortlens.plans.comparison import comparison_table, select_features_from
 from cohortlens.spec import STROKE
@@ -226,3 +227,59 @@ def train_logistic_model(spark: SparkSession, data_dir: str, trials: int = 100,
         F.lit(float(best["l1_ratio"])).alias("l1_ratio"), F.lit(n_nonzero).alias("n_nonzero"),
     )
     return write_and_reload(out, f"{out_dir}/run_result")
+
+
+def _training_moments(regions: list[dict], held_out: str) -> tuple[dict[str, tuple[float, float]], tuple[float, float] | None]:
+    """Scaling of the numbers and balanced class weights over all regions but one, from each region's own moments."""
+    rest = [r for r in regions if r["region"] != held_out]
+    n, events = sum(r["n"] for r in rest), sum(r["events"] for r in rest)
+    if not 0 < events < n:
+        return {}, None
+    scaler = {}
+    for c in STROKE.numeric:
+        mean = sum(r["n"] * r[f"mean_{c}"] for r in rest) / n
+        variance = sum(r["n"] * (r[f"var_{c}"] + (r[f"mean_{c}"] - mean) ** 2) for r in rest) / n
+        scaler[c] = mean, variance**0.5 or 1.0
+    return scaler, (n / (2 * (n - events)), n / (2 * events))
+
+
+def region_models(rows: DataFrame, names: tuple[str, ...], regions: list[dict], c: float, l1_ratio: float) -> dict[str, np.ndarray]:
+    """For each region the parameters of the model fitted on all others, for unscaled columns, intercept first.
+
+    ``rows`` has x, label, weight and fold, the region's position in ``regions``.  All models are fitted together.
+    """
+    specs = {}
+    for i, r in enumerate(regions):
+        scaler, weights = _training_moments(regions, r["region"])
+        if weights:
+            center, scale = zip(*(scaler.get(n, (0.0, 1.0)) for n in names), strict=True)
+            specs[r["region"]] = logistic.FitSpec(c, l1_ratio, i, (center, scale), weights)
+    fits = logistic.fit_many(rows, [*specs.values()], len(names)) if specs else []
+    return {region: spec.to_columns(len(names)) @ [fit.intercept, *fit.coef] for (region, spec), fit in zip(specs.items(), fits, strict=True)}
+
+
+def validate_across_regions(spark: SparkSession, data_dir: str, c: float = DEFAULT_C, l1_ratio: float = DEFAULT_L1_RATIO) -> DataFrame:
+    """Hold out each region in turn, train on all others and test there: does the model carry over to new hospitals?"""
+    clean = clean_table(spark, data_dir)
+    # sites is a fixed lookup table of hospitals.
+    located = clean.join(F.broadcast(tables.sites(spark, data_dir).select("site_id", "region")), "site_id", "left").fillna("unknown", "region")
+    layout = replace(feat.feature_layout(clean, clean, STROKE.features, STROKE), scaler={})
+    moments = [x for f in STROKE.numeric for x in (F.avg(f).alias(f"mean_{f}"), F.var_pop(f).alias(f"var_{f}"))]
+    known = located.groupBy("region").agg(F.count("*").alias("n"), F.sum(STROKE.outcome).alias("events"), *moments).orderBy("region")
+    regions = [r.asDict() for r in known.collect()]  # as many as the lookup table names
+    position = F.create_map(*[F.lit(x) for i, r in enumerate(regions) for x in (r["region"], i)])
+    rows = feat.feature_vectors(located, layout, STROKE).join(located.select(STROKE.id_col, "region"), STROKE.id_col)
+    rows = materialize(rows.select("region", "label", "x", F.lit(1.0).alias("weight"), position[F.col("region")].alias("fold")))
+    models = region_models(rows, layout.names, regions, c, l1_ratio)
+    scores = [
+        F.struct(F.lit(region).alias("held_out"), logistic.probability("x", logistic.FitResult(float(p[0]), p[1:], 0.0, 0)).alias("score"))
+        for region, p in models.items()
+    ]
+    out = spark.createDataFrame([(r["region"], sum(o["n"] for o in regions) - r["n"], r["n"], r["events"]) for r in regions], "region string, n_train long, n long, events long")
+    if not models:
+        return out.withColumns({"auc": F.lit(None).cast("double"), "train_auc": F.lit(None).cast("double")})
+    scored = rows.select("region", "label", F.inline(F.array(*scores))).withColumn("tested", F.col("region") == F.col("held_out"))
+    auc = ev.roc_auc(scored, ["held_out", "tested"]).groupBy(F.col("held_out").alias("region")).agg(
+        F.max(F.when(F.col("tested"), F.col("auc"))).alias("auc"), F.max(F.when(~F.col("tested"), F.col("auc"))).alias("train_auc")
+    )
+    return out.join(auc, "region", "left")
