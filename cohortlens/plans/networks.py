@@ -4,6 +4,8 @@ attributions and scoring with a stored network."""
 from __future__ import annotations
 
 import pickle
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
@@ -102,8 +104,21 @@ def fit_network(mf: ModelingFrame, cfg: net.NetConfig, seed: int = SEED) -> Netw
 
 def network_fit(spark: SparkSession, data_dir: str, config: str | net.NetConfig, seed: int = SEED) -> NetworkFit:
     """The fit of one preset or configuration for this application and data folder (trained on first use)."""
-    config = net.preset(config) if isinstance(config, str) else config
-    return stages.reuse(spark, f"network:{config}:{seed}", data_dir, lambda: fit_network(modeling_frame(spark, data_dir), config, seed))
+    return network_fits(spark, data_dir, [net.preset(config) if isinstance(config, str) else config], seed)[0]
+
+
+def network_fits(spark: SparkSession, data_dir: str, configs: Sequence[net.NetConfig] = net.PRESETS, seed: int = SEED) -> list[NetworkFit]:
+    """The fits of several configurations on one set of training rows, trained side by side.
+
+    An epoch is a short Spark job, so a single fit leaves most of a cluster idle.
+    """
+    frame = stages.reuse(spark, f"modeling-frame:{seed}", data_dir, lambda: modeling_frame(spark, data_dir, seed))
+
+    def fit(config: net.NetConfig) -> NetworkFit:
+        return stages.reuse(spark, f"network:{config}:{seed}", data_dir, lambda: fit_network(frame, config, seed))
+
+    with ThreadPoolExecutor(len(configs)) as pool:
+        return list(pool.map(fit, configs))
 
 
 def _history_frame(spark: SparkSession, fit: NetworkFit) -> DataFrame:
@@ -170,7 +185,7 @@ def train_network_models(spark: SparkSession, data_dir: str, seed: int = SEED, o
 
     Writes the networks, their histories, test scores and run results.
     """
-    fits = [network_fit(spark, data_dir, cfg, seed) for cfg in net.PRESETS]
+    fits = network_fits(spark, data_dir, seed=seed)
     return _tuned_rows(spark, fits, out_dir or new_output_dir(spark, "network_models")).select("model", "epochs", "best_epoch", *METRICS)
 
 
@@ -179,11 +194,9 @@ def network_option_study(spark: SparkSession, data_dir: str, preset: str = "Medi
 
     Writes the same tables as the job that trains the presets.
     """
-    base, fits = net.preset(preset), []
-    for norm, leaky in product((False, True), repeat=2):
-        name = base.name + ", batch norm" * norm + ", leaky ReLU" * leaky
-        fits.append(network_fit(spark, data_dir, replace(base, name=name, batch_norm=norm, leaky_relu=leaky), seed))
-    return _tuned_rows(spark, fits, out_dir or new_output_dir(spark, "network_options")).select("use_batch_norm", "use_leaky_relu", "epochs", "best_epoch", *METRICS)
+    base, options = net.preset(preset), product((False, True), repeat=2)
+    configs = [replace(base, name=base.name + ", batch norm" * norm + ", leaky ReLU" * leaky, batch_norm=norm, leaky_relu=leaky) for norm, leaky in options]
+    return _tuned_rows(spark, network_fits(spark, data_dir, configs, seed), out_dir or new_output_dir(spark, "network_options")).select("use_batch_norm", "use_leaky_relu", "epochs", "best_epoch", *METRICS)
 
 
 def compare_trained_models(spark: SparkSession, data_dir: str, seed: int = SEED, trials: int = 100, out_dir: str | None = None) -> DataFrame:
@@ -191,7 +204,7 @@ def compare_trained_models(spark: SparkSession, data_dir: str, seed: int = SEED,
     out_dir = out_dir or new_output_dir(spark, "trained_models")
     tuned = train_logistic_model(spark, data_dir, trials, seed, f"{out_dir}/logistic").first()
     scores = spark.read.parquet(f"{out_dir}/logistic/scores")
-    fits = [network_fit(spark, data_dir, cfg, seed) for cfg in net.PRESETS]
+    fits = network_fits(spark, data_dir, seed=seed)
     runs = store_runs(spark, fits, out_dir, (scores, tuned.asDict()))
     # One row per model and kind.
     rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("roc_auc"), "model")).cast("int")
