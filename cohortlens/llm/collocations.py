@@ -32,10 +32,10 @@ MOST_WORDS, LEAST_COUNT, TOP = 4, 30, 2000
 COVERED_PERCENT = 80
 UNKNOWN = "und"
 #: Bytes of text in a shard; a longer text is cut where a phrase cannot cross.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 #: Counts that a task sums before it passes them on.
-SUMMED_ROWS = 1_500_000
-SUMMED_PHRASES = 400_000
+SUMMED_ROWS = 800_000
+SUMMED_PHRASES = 300_000
 #: Words of the corpus for each range of hashes that is added up apart.
 RANGE_WORDS = 4_000_000
 #: Bits of the filter for each frequent phrase, and at most (128 MB).
@@ -48,6 +48,11 @@ FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefgh
 INDEX = "lang string, words array<string>, before binary, n_words long"
 
 
+def id_type(words: int) -> np.dtype:
+    """The smallest type for the ids of so many words."""
+    return np.min_scalar_type(words)
+
+
 def index_shard(text: bytes) -> tuple[list[bytes], np.ndarray]:
     """The shard's different words, and for each suffix in order the id of the word before it (0: an end, else from 1)."""
     ids: defaultdict[bytes, int] = defaultdict(count().__next__)
@@ -61,7 +66,7 @@ def index_shard(text: bytes) -> tuple[list[bytes], np.ndarray]:
         rank = np.empty_like(rank)
         rank[place] = np.cumsum(np.diff(key[place], prepend=key[place[0]]) > 0)
         reach *= 2
-    return [*ids][1:], np.roll(order, 1)[place].astype(np.int32)
+    return [*ids][1:], np.roll(order, 1)[place].astype(id_type(len(ids) - 1))
 
 
 def phrase_key(known: list[np.ndarray]) -> np.ndarray:
@@ -142,7 +147,7 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
         for lang, words, before in zip(b.column(0).to_pylist(), b.column(1), b.column(2), strict=True):
             names = pa.concat_arrays([pa.array([""], words.values.type), words.values])
             known = b"".join(hashlib.blake2b(f"{lang} {w}".encode(), digest_size=8).digest() for w in names.to_pylist())
-            yield lang, names, np.frombuffer(known, np.uint64), np.frombuffer(before.as_buffer(), np.int32)
+            yield lang, names, np.frombuffer(known, np.uint64), np.frombuffer(before.as_buffer(), id_type(len(names) - 1))
 
 
 def sum_keys(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
