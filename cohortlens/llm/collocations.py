@@ -35,7 +35,7 @@ UNKNOWN = "und"
 SHARD_BYTES = 2_000_000
 #: Counts that a task sums before it passes them on.
 SUMMED_ROWS = 800_000
-SUMMED_PHRASES = 300_000
+SUMMED_PHRASES = 100_000
 #: Words of the corpus for each range of hashes that is added up apart.
 RANGE_WORDS = 4_000_000
 #: Bits of the filter for each frequent phrase, and at most (128 MB).
@@ -148,6 +148,7 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
             names = pa.concat_arrays([pa.array([""], words.values.type), words.values])
             known = b"".join(hashlib.blake2b(f"{lang} {w}".encode(), digest_size=8).digest() for w in names.to_pylist())
             yield lang, names, np.frombuffer(known, np.uint64), np.frombuffer(before.as_buffer(), id_type(len(names) - 1))
+            pa.default_memory_pool().release_unused()  # or a worker keeps what its largest shard took
 
 
 def sum_keys(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
