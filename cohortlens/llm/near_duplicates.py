@@ -9,7 +9,8 @@ the full multisets.  Classes are the connected components of the verified pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ SIMILARITY = 0.8
 #: 24 bands of 5 registers find a pair of similarity 0.8 with probability 0.9999.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-#: Members of a bucket that are compared with each other directly; larger buckets are dealt into such hands.
-HAND = 32
+#: Members, and shingles of all members, that one task compares at once; larger buckets are dealt into such hands.
+HAND, HAND_SHINGLES = 512, 1_000_000
 #: Bits of the table that tells which documents share a bucket.
 FILTER_BITS = 1 << 26
 #: Estimates have a standard deviation of 0.037 at similarity 0.8; pairs under this estimate are not verified.
@@ -105,6 +106,7 @@ def _sketch(texts: list[str | None], kept: dict) -> dict:
         np.add.at(digest[:, k], owner_w, mix(w ^ mix(place + np.uint64(salt))))
     return {
         "id": kept["id"],
+        "size": np.bincount(owner, counts, n).astype(np.int64),
         "digest": [d.tobytes() if h else None for d, h in zip(digest, has, strict=True)],
         "signature": [b.tobytes() for b in (bits >> np.uint64(56)).astype(np.uint8)],
         "bands": pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
@@ -123,49 +125,40 @@ def _bag(texts: list[str | None], kept: dict) -> dict:
     return {"id": kept["id"], "bag": [values[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]}
 
 
-def _compare_hands(batches: Iterator[pa.RecordBatch], every: bool = False) -> Iterator[pa.RecordBatch]:
-    """Rows (key, hand, id, class, signature) sorted by key and hand -> pairs that could join two classes.
+def joining_links(ids: np.ndarray, group: np.ndarray, bags: list[bytes]) -> list[tuple[int, int]]:
+    """The pairs of similar members that join classes: at most one fewer than there are classes.
 
-    A member is paired with its most similar partner of each other class in the hand, and with every partner
-    whose estimate reaches the threshold; with ``every``, with all partners that may be similar enough.
+    All pairs of different classes are compared on their full multisets, unless earlier links have joined them.
     """
-    rest = None
-
-    def pairs(key: np.ndarray, ids: np.ndarray, group: np.ndarray, sig: np.ndarray) -> pa.RecordBatch:
-        found = [np.zeros((0, 3))]
-        for shift in range(1, len(ids)):
-            same = key[shift:] == key[:-shift]
-            if not same.any():
-                break
-            apart = np.flatnonzero(same & (group[shift:] != group[:-shift]))
-            for part in np.array_split(apart, len(apart) // 50_000 + 1):
-                agree = (sig[part] == sig[part + shift]).mean(axis=1)
-                near = agree >= ESTIMATE
-                found.append(np.stack((part[near], part[near] + shift, agree[near]), axis=1))
-        x, y, agree = np.concatenate(found).T
-        x, y = x.astype(np.int64), y.astype(np.int64)
-        keep = agree >= (ESTIMATE if every else SIMILARITY)
-        for member, other in ((x, y), (y, x)):
-            order = np.lexsort((-agree, group[other], member))
-            lead = np.ones(len(order), bool)
-            lead[1:] = (np.diff(member[order]) != 0) | (np.diff(group[other][order]) != 0)
-            keep[order[lead]] = True
-        a, b = ids[x[keep]], ids[y[keep]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    for batch in batches:
-        if not batch.num_rows:
+    sizes = np.array([len(bag) // 8 for bag in bags])
+    start = np.cumsum(sizes) - sizes
+    values, code = np.unique(np.frombuffer(b"".join(bags), np.uint64), return_inverse=True)
+    group = np.unique(group, return_inverse=True)[1]
+    outsiders = np.flatnonzero(group != np.bincount(group).argmax())
+    mine = np.zeros(len(values), bool)
+    links = []
+    for i in outsiders:
+        apart = (group != group[i]) & (np.minimum(sizes, sizes[i]) >= SIMILARITY * np.maximum(sizes, sizes[i]))
+        if not apart.any():
             continue
-        key = batch.column(0).to_numpy() ^ mix(batch.column(1).to_numpy().astype(np.uint64)).view(np.int64)
-        sig = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        rows = key, batch.column(2).to_numpy(), batch.column(3).to_numpy(), sig
-        if rest is not None:
-            rows = tuple(np.concatenate(x) for x in zip(rest, rows, strict=True))
-        last = np.flatnonzero(np.append(True, rows[0][1:] != rows[0][:-1]))[-1]
-        yield pairs(*(x[:last] for x in rows))
-        rest = tuple(x[last:] for x in rows)
-    if rest is not None:
-        yield pairs(*rest)
+        own = code[start[i] : start[i] + sizes[i]]
+        mine[own] = True
+        shared = np.add.reduceat(mine[code], start, dtype=np.int64)
+        mine[own] = False
+        similar = np.flatnonzero(apart & (shared >= SIMILARITY * (sizes + sizes[i] - shared)))
+        joined, first = np.unique(group[similar], return_index=True)
+        links += [(int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))) for j in similar[first]]
+        group[np.isin(group, joined)] = group[i]
+    return links
+
+
+def _compare_hands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, hand, id, class, bag) sorted by key and hand -> the links that join classes of a hand."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    for _, members in groupby(rows, itemgetter(0, 1)):
+        _, _, ids, group, bags = zip(*members, strict=True)
+        if links := joining_links(np.array(ids), np.array(group), bags):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], names=["a", "b"])
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,62 +200,45 @@ def central_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
-def _compared(dealt: DataFrame, texts: DataFrame, every: bool = False) -> DataFrame:
-    """Likely pairs of different classes among the rows (key, hand, id, class) of each hand."""
+def links_between_classes(shared: DataFrame, bags: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) that join classes, from all pairs of bucket members that are still in different classes.
+
+    At least one of two such members is outside the bucket's largest class.  These outsiders, mostly few, are split
+    into blocks and all members into hands of bounded size.  Every block meets every hand in a task that holds the
+    multisets of both, so pairs are compared there and never become rows.  Buckets of equal members are searched once.
+    """
+    members = stored(shared.join(classes, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("class")), "near-duplicate-members")
+    of_class = members.groupBy("key", "class").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")
+    )
+    main = F.max(F.struct("n", "class", "size"))
+    buckets = of_class.groupBy("key").agg(F.count("*").alias("classes"), *(F.sum(c).alias(c) for c in ("n", "size", "ids")), main.alias("main"))
+    open_ = buckets.where("classes > 1").groupBy("ids", "n").agg(F.min(F.struct("key", "size", "main")).alias("bucket")).select("n", "bucket.*")
+
+    def parts(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / HAND), F.ceil(size / HAND_SHINGLES))
+
+    split = open_.select(
+        "key",
+        F.col("main.class").alias("main"),
+        parts(F.col("n"), F.col("size")).alias("hands"),
+        parts(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("blocks"),
+    )
+    hand, block = F.pmod(F.xxhash64("id", "key"), F.col("hands")), F.pmod(F.xxhash64("key", "id"), F.col("blocks"))
+    every_block = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b * F.col("hands") + hand)
+    every_hand = F.transform(F.sequence(F.lit(0), F.col("hands") - 1), lambda h: block * F.col("hands") + h)
+    meets = F.when(F.col("class") == F.col("main"), every_block).otherwise(F.array_union(every_block, every_hand))
     return (
-        dealt.join(texts.select("id", "signature"), "id")
-        .select("key", "hand", "id", "class", "signature")
+        members.join(split.hint("merge"), "key")
+        .select("key", F.explode(meets).alias("hand"), "id", "class")
+        .join(bags.hint("merge"), "id")
+        .select("key", "hand", "id", "class", "bag")
         .repartition("key", "hand")
         .sortWithinPartitions("key", "hand")
-        .mapInArrow(partial(_compare_hands, every=every), "a long, b long")
-        .distinct()
+        .mapInArrow(_compare_hands, "a long, b long")
     )
 
 
-def _with_class(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    return shared.join(classes, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("class"))
-
-
-def pairs_between_classes(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Likely pairs of bucket members that are still in different classes.
-
-    Every bucket is dealt at random into hands of about 32 members, which are compared with one another.  In
-    larger buckets some pairs do not meet here; ``pairs_with_outsiders`` has the rest.
-    """
-    hand = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("n") / HAND))
-    return _compared(_with_class(shared, classes).withColumn("hand", hand), texts)
-
-
-def pairs_with_outsiders(shared: DataFrame, texts: DataFrame, classes: DataFrame, every: bool = False) -> DataFrame:
-    """Likely pairs of different classes in the buckets too large for one hand; with ``every``, all such pairs of all buckets.
-
-    At least one of two such members is outside the bucket's largest class.  These outsiders, mostly few, are
-    split into blocks of about 32, and every block meets every hand of the bucket.
-    """
-    members = stored(_with_class(shared if every else shared.where(F.col("n") > HAND), classes), "near-duplicate-members")
-    sizes = members.groupBy("key", "class").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("key").agg(F.max_by("class", F.struct("size", "class")).alias("main"), (F.sum("size") - F.max("size")).alias("outside"))
-    open_ = members.join(largest.where("outside > 0").hint("merge"), "key")
-    hands, blocks = F.ceil(F.col("n") / HAND), F.ceil(F.col("outside") / HAND)
-    hand, block = F.pmod(F.xxhash64("id", "key"), hands), F.pmod(F.xxhash64("key", "id"), blocks)
-
-    def dealt(rows: DataFrame, each: Column) -> DataFrame:
-        return rows.select("key", "id", "class", F.explode(each).alias("hand"))
-
-    every_block = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: b * hands + hand)
-    every_hand = F.transform(F.sequence(F.lit(0), hands - 1), lambda h: block * hands + h)
-    return _compared(dealt(open_, every_block).union(dealt(open_.where("class <> main"), every_hand)), texts, every)
-
-
-def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every pair of bucket members in different classes that may be similar enough.
-
-    The searches before try the most similar partners first.  Where those prove too different, a pair with a
-    lower estimate can still be a link.
-    """
-    return pairs_with_outsiders(shared, texts, classes, every=True)
-
-
 def _id_filter(ids: DataFrame) -> np.ndarray:
     """A bit table of fixed size (8 MB) that has every given id; when ids outnumber the bits, others pass too."""
     slot = F.pmod("id", F.lit(FILTER_BITS))
@@ -293,25 +269,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     docs = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     sketches = stored(
-        map_blocks(docs, "text", ["id"], "id long, digest binary, signature binary, bands array<long>", _sketch),
+        map_blocks(docs, "text", ["id"], "id long, size long, digest binary, signature binary, bands array<long>", _sketch),
         "near-duplicate-sketches",
     )
     copies = sketches.where("digest is not null")
     texts = stored(
-        copies.groupBy("digest").agg(F.min_by(F.struct("id", "signature", "bands"), "id").alias("s")).select("digest", "s.*"), "near-duplicate-texts"
+        copies.groupBy("digest").agg(F.min_by(F.struct("id", "size", "signature", "bands"), "id").alias("s")).select("digest", "s.*"), "near-duplicate-texts"
     )
-    buckets = texts.select("id", F.explode("bands").alias("key"))
+    buckets = texts.select("id", "size", F.explode("bands").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(buckets.join(sizes.hint("merge"), "key"), "near-duplicate-buckets")
     bags = stored(_bags(docs, shared.select("id").distinct()), "near-duplicate-bags")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        return stored(_with_both(pairs, bags, "bag").mapInArrow(_overlap, "a long, b long"), name)
-
     likely = _with_both(central_pairs(shared), texts, "signature").mapInArrow(_likely, "a long, b long")
-    links = verified(likely, "near-duplicate-links")
-    for search in (pairs_between_classes, pairs_with_outsiders, remaining_pairs):
-        links = links.union(verified(search(shared, texts, components(links)), "near-duplicate-links"))
+    links = stored(_with_both(likely, bags, "bag").mapInArrow(_overlap, "a long, b long"), "near-duplicate-links")
+    links = links.union(stored(links_between_classes(shared, bags, components(links)), "near-duplicate-links"))
     grouped = components(links)
     of_text = texts.select("digest", "id").join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     return sketches.join(of_text, "digest", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))

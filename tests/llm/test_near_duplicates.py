@@ -83,16 +83,40 @@ def test_no_link_is_lost_in_buckets_larger_than_a_hand(documents, vocabulary, mo
     assert got == {i: i // 40 * 40 for i in range(len(texts))}
 
 
-def test_pairs_behind_more_similar_ones_are_compared_too(spark):
-    """Of classes {1, 2} and {3, 4}, the pair (2, 4) is the best one of neither member."""
-    agreeing = [((0, 0, 0, 0), 83), ((0, 1, 0, 2), 11), ((0, 1, 2, 0), 6), ((0, 1, 1, 2), 6), ((0, 1, 2, 3), 14)]
-    signatures = np.repeat([values for values, _ in agreeing], [n for _, n in agreeing], axis=0).astype(np.uint8).T
-    texts = spark.createDataFrame([(i + 1, bytearray(s.tobytes())) for i, s in enumerate(signatures)], "id long, signature binary")
-    shared = spark.createDataFrame([(9, i, 4) for i in range(1, 5)], "key long, id long, n long")
-    classes = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3)], "id long, component long")
-    first, rest = ({(r.a, r.b) for r in search(shared, texts, classes).collect()} for search in (nd.pairs_between_classes, nd.remaining_pairs))
-    assert first == {(1, 3), (1, 4), (2, 3)}
-    assert rest == {(1, 3), (1, 4), (2, 3), (2, 4)}
+def test_links_join_the_same_classes_as_all_pairs(spark, monkeypatch):
+    """Random multisets around the threshold, in two buckets with some classes already joined."""
+    monkeypatch.setattr(nd, "HAND", 7)
+    rng = np.random.default_rng(4)
+    base = np.arange(1, 41, dtype=np.uint64)
+    bags = {}
+    for i in range(60):
+        own = rng.choice(40, rng.integers(0, 7), replace=False)
+        bag = base + np.uint64(1000 * (i % 3))
+        bag[own] = rng.integers(10_000, 2**62, len(own))
+        bags[i] = np.sort(bag)
+    classes = {i: i % 3 if i < 20 else i for i in bags}
+    shared = [(key, i, 40, 60 if key == 1 else 30) for key in (1, 2) for i in bags if key == 1 or i % 2]
+    links = nd.links_between_classes(
+        spark.createDataFrame(shared, "key long, id long, size long, n long"),
+        spark.createDataFrame([(i, bytearray(b.tobytes())) for i, b in bags.items()], "id long, bag binary"),
+        spark.createDataFrame(list(classes.items()), "id long, component long"),
+    ).collect()
+
+    def joined(pairs: list[tuple[int, int]]) -> list[int]:
+        of = [classes[i] for i in bags]
+        for a, b in pairs:
+            low, high = sorted((of[a], of[b]))
+            of = [low if c == high else c for c in of]
+        return of
+
+    def alike(a: int, b: int) -> bool:
+        both = len(np.intersect1d(bags[a], bags[b]))
+        return both >= nd.SIMILARITY * (80 - both)
+
+    want = joined([(a, b) for a in bags for b in range(a) if alike(a, b)])
+    assert 3 < len(set(want)) < 40
+    assert joined([(r.a, r.b) for r in links]) == want
+    assert all(alike(r.a, r.b) for r in links)
 
 
 def test_odd_texts(documents, spark):
