@@ -8,6 +8,7 @@ tests of the inference module run on this small table, never on subject rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -110,3 +111,15 @@ def bin_label(lo: Column, hi: Column, width: Column) -> Column:
     )
     one_dec = F.concat(F.format_string("%.1f", lo), F.lit("–"), F.format_string("%.1f", hi))
     return F.when(width >= 1, as_int).otherwise(one_dec)
+
+
+def group_levels(cohort: DataFrame, spec: CohortSpec) -> dict[str, Column]:
+    """Per feature, the level or the label of the fixed-width bin that a subject is in; null without a value."""
+    lowest = cohort.agg(*[F.min(f).alias(f) for f in spec.numeric]).first()
+
+    def label(f: str) -> Column:
+        width = spec.widths[f]
+        k = F.greatest(raw_bin(F.col(f), width), F.lit(math.floor((lowest[f] or 0) / width)).cast("bigint"))
+        return F.when(F.col(f).isNotNull(), bin_label(k * width, (k + 1) * width, F.lit(width)))
+
+    return {f: label(f) if f in spec.numeric else level_key(spec, f) for f in spec.features}

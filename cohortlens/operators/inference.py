@@ -177,6 +177,15 @@ def value_counts(cohort: DataFrame, spec: CohortSpec, features: Sequence[str], b
     )
 
 
+def rank_sum_test(u: Column, n0: Column, n1: Column, ties: Column) -> tuple[Column, Column]:
+    """z and p-value of a U statistic; ``ties`` sums t³ − t over the counts t of equal values."""
+    big_n = n0 + n1
+    sigma2 = n0 * n1 / 12.0 * (big_n + 1.0 - F.try_divide(ties, big_n * (big_n - 1.0)))
+    ok = (n0 > 0) & (n1 > 0) & (sigma2 > 0)
+    z = F.when(ok, (F.abs(u - n0 * n1 / 2.0) - 0.5) / F.sqrt(sigma2))
+    return z, F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z / F.lit(math.sqrt(2.0)))))
+
+
 def mann_whitney(cohort: DataFrame, spec: CohortSpec, features: Sequence[str] | None = None) -> DataFrame:
     """U of the non-event group with the tie-corrected, continuity-corrected normal p-value."""
     features = list(features or spec.numeric)
@@ -191,14 +200,8 @@ def mann_whitney(cohort: DataFrame, spec: CohortSpec, features: Sequence[str] |
         F.sum(t * t * t - t).alias("_ties"),
     )
     n0, n1 = F.col("n0"), F.col("n1")
-    big_n = n0 + n1
-    sigma2 = n0 * n1 / 12.0 * (big_n + 1.0 - F.try_divide(F.col("_ties"), big_n * (big_n - 1.0)))
-    sigma = F.sqrt(sigma2)
-    ok = (n0 > 0) & (n1 > 0) & (sigma2 > 0)
-    z = F.when(ok, (F.abs(F.col("u") - n0 * n1 / 2.0) - 0.5) / sigma)
-    out = per.withColumn("z", z).withColumn(
-        "p_value", F.least(F.lit(1.0), erfc(F.col("z") / F.lit(math.sqrt(2.0))))
-    )
+    z, p_value = rank_sum_test(F.col("u"), n0, n1, F.col("_ties"))
+    out = per.withColumn("z", z).withColumn("p_value", p_value)
     return out.select(
         "feature", n0.cast("bigint").alias("n0"), n1.cast("bigint").alias("n1"),
         F.when((n0 > 0) & (n1 > 0), F.col("u")).alias("u"), "z", "p_value",
@@ -210,6 +213,12 @@ def magnitude(d: Column) -> Column:
     return F.when(d.isNull(), None).when(a < 0.2, "negligible").when(a < 0.5, "small").when(a < 0.8, "medium").otherwise("large")
 
 
+def pooled_difference(n0: Column, m0: Column, v0: Column, n1: Column, m1: Column, v1: Column) -> Column:
+    """Difference of two means over their pooled standard deviation, from counts, means and variances."""
+    pooled = F.sqrt(F.try_divide((n0 - 1) * v0 + (n1 - 1) * v1, n0 + n1 - 2))
+    return F.when(pooled > 0, (m1 - m0) / pooled)
+
+
 def cohens_d(cohort: DataFrame, spec: CohortSpec, features: Sequence[str] | None = None) -> DataFrame:
     """Pooled-SD standardised mean difference (events minus non-events) per numeric feature."""
     features = list(features or spec.numeric)
@@ -228,10 +237,7 @@ def cohens_d(cohort: DataFrame, spec: CohortSpec, features: Sequence[str] | None
         for f in features
     ]
     long = wide.select(F.inline(F.array(*rows)))
-    pooled = F.sqrt(
-        F.try_divide((F.col("n0") - 1) * F.col("v0") + (F.col("n1") - 1) * F.col("v1"), F.col("n0") + F.col("n1") - 2)
-    )
-    d = F.when(pooled > 0, (F.col("m1") - F.col("m0")) / pooled)
+    d = pooled_difference(*(F.col(f"{s}{g}") for g in (0, 1) for s in ("n", "m", "v")))
     return long.withColumn("d", d).select("feature", "d", magnitude(F.col("d")).alias("magnitude"))
 
 

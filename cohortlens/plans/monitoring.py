@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import evaluation as ev
-from cohortlens.operators.counts import bin_label, level_key, raw_bin
+from cohortlens.operators.counts import group_levels
+from cohortlens.operators.drift import drift_by_period
 from cohortlens.plans import tables
 from cohortlens.plans.cohort import utc_month
 from cohortlens.plans.evaluation import scores_table
@@ -55,14 +54,7 @@ def performance_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sites = F.broadcast(tables.sites(spark, data_dir).select("site_id", "region"))  # a fixed lookup table of hospitals
     cohort = materialize(tables.cohort(spark, data_dir).join(sites, "site_id", "left"))
-    lowest = cohort.agg(*[F.min(f).alias(f) for f in STROKE.numeric]).first()
-
-    def bin_of(f: str) -> Column:
-        width = STROKE.widths[f]
-        k = F.greatest(raw_bin(F.col(f), width), F.lit(math.floor((lowest[f] or 0) / width)).cast("bigint"))
-        return F.when(F.col(f).isNotNull(), bin_label(k * width, (k + 1) * width, F.lit(width)))
-
-    levels = {f: level_key(STROKE, f) for f in STROKE.categorical} | {f: bin_of(f) for f in STROKE.numeric}
+    levels = group_levels(cohort, STROKE)
     levels["region"] = F.coalesce("region", F.lit("unknown"))
     groups = cohort.select(
         "patient_id", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), lv.alias("level")) for f, lv in levels.items()]))
@@ -77,3 +69,39 @@ def performance_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(F.col("label") == 1, hit)).alias("sensitivity"), F.avg(F.when(F.col("label") == 0, 1 - hit)).alias("specificity"),
     )
     return rates.join(ev.roc_auc(members, by), by).select(*by, "n", "events", "auc", "sensitivity", "specificity")
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months newly recorded patients differ from all earlier ones, feature by feature.
+
+    Outcomes play no part, so models can be checked before these are known.
+    """
+    return drift_by_period(tables.cohort(spark, data_dir).withColumn("month", utc_month(F.col("recorded_at"))), STROKE, "month")
+
+
+def validate_before_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model recognised patients at high risk before their event was recorded.
+
+    Of each patient's scorings only those made before the first record of the event count.  The AUC over all
+    scorings stands beside the result: where it is higher, the model owes part of it to hindsight.
+    """
+    cohort = materialize(tables.cohort(spark, data_dir, columns=[STROKE.outcome]))
+    events = tables.patients(spark, data_dir).where(F.col(STROKE.outcome) == 1).groupBy(STROKE.id_col).agg(F.min("recorded_at").alias("event_at"))
+    people = cohort.select("patient_id", F.col(STROKE.outcome).alias("label")).join(events, "patient_id", "left")
+    scores = scores_table(spark, data_dir)
+    before = scores.join(people, "patient_id").where("event_at is null or event_at > scored_at")
+    latest = before.groupBy("model", "patient_id").agg(F.max_by(F.struct("score", "scored_at", "label", "event_at"), F.struct("scored_at", "score_id")).alias("r"))
+    early = materialize(latest.select("model", "r.*").where("score is not null"))
+    all_scores = materialize(evaluation_set(scores, cohort))
+    thresholds = ev.youden_threshold(all_scores.where("split = 'train'"), by=["model"]).select("model", "threshold")
+    hit = (F.col("score") >= F.col("threshold")).cast("double")
+    lead = (F.unix_micros("event_at") - F.unix_micros("scored_at")) / 86_400_000_000
+    rates = early.join(small_side(thresholds), "model", "left").groupBy("model").agg(
+        F.avg(F.when(F.col("label") == 1, hit)).alias("sensitivity"),
+        F.avg(F.when(F.col("label") == 0, 1 - hit)).alias("specificity"),
+        F.avg(F.when(F.col("label") == 1, lead)).alias("mean_lead_days"),
+    )
+    hindsight = ev.roc_auc(all_scores, ["model"]).select("model", F.col("auc").alias("hindsight_auc"))
+    return ev.roc_auc(early, ["model"]).join(hindsight, "model", "left").join(rates, "model").select(
+        "model", "n0", "n1", "auc", "hindsight_auc", "sensitivity", "specificity", "mean_lead_days"
+    )

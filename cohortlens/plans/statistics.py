@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.stats import binomial_two_sided_p
-from cohortlens.operators import describe, inference, multiple_testing, regression, standardize
+from cohortlens.operators import combinations, describe, inference, multiple_testing, regression, standardize
 from cohortlens.operators.counts import ALL, level_counts
 from cohortlens.plans import tables
 from cohortlens.spec import STROKE, CohortSpec
@@ -61,6 +61,11 @@ def site_risk_alerts(spark: SparkSession, data_dir: str, level: float = 0.05) ->
     )
 
 
+def find_risk_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of two or three risk factors whose patients have more events than any of them explains alone."""
+    return combinations.risk_combinations(tables.cohort(spark, data_dir, columns=[*STROKE.features, STROKE.outcome]), STROKE)
+
+
 def site_effect_on_rate(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Each hospital's event rate adjusted for the age make-up of its patients.
 
