@@ -16,6 +16,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from io import BytesIO
 from typing import NamedTuple
 
@@ -125,6 +126,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     first = page.where(F.length("payload") >= min_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     page = page.join(first.drop("n"), "sha1", "left").select("page_id", "url", "payload", F.col("first"))
 
+    written = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")  # one date for the whole job, whatever tasks are repeated
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
@@ -146,7 +149,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
                 page_id, url, payload, first_id = (x.as_py() for x in row)
                 http = HTTP.format(len(payload)).encode()
                 headers = {
-                    "WARC-Record-ID": _page_urn(page_id), "WARC-Target-URI": "".join(url.split()),
+                    "WARC-Record-ID": _page_urn(page_id), "WARC-Date": written, "WARC-Target-URI": "".join(url.split()),
                     "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response",
                 }
                 if first_id is None or first_id == page_id:

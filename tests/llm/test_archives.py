@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import re
 import zipfile
 
 import pytest
@@ -24,6 +26,13 @@ def test_round_trip_with_copies(spark, tmp_path, monkeypatch):
         assert got[i].payload_digest == archives.payload_digest(payload)
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if first == i else ("revisit", first))
         assert got[first].payload == payload
+    dates = set()
+    for package in tmp_path.glob("*.wacz"):
+        with zipfile.ZipFile(package) as z:
+            text = gzip.decompress(z.read(archives.DATA))
+            dates |= set(re.findall(rb"\r\nWARC-Date: (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\r\n", text))
+            assert text.count(b"\r\nWARC-Date: ") == text.count(b"WARC/1.1\r\n") > 0
+    assert len(dates) == 1
 
 
 def test_small_payloads_and_empty_tables(spark, tmp_path):
