@@ -64,6 +64,35 @@ def test_knn_equals_brute_force_with_nulls_ties_and_copies(spark):
             assert got[key] == pytest.approx(value, abs=1e-9), (name, key)
 
 
+def test_knn_over_many_regions_equals_brute_force(spark, monkeypatch):
+    from cohortlens.operators import knn
+
+    monkeypatch.setattr(knn, "REGION_ROWS", 20)
+    rng = np.random.default_rng(9)
+    lost = rng.random((700, 5)) < [0.1, 0.05, 0.15, 0.15, 0.2]
+    values = np.column_stack([rng.integers(0, 3, 700), rng.integers(0, 2, 700), rng.integers(0, 40, 700), rng.normal(90, 20, 700).round(1), rng.integers(0, 4, 700)])
+    rows = [(i, *(None if n else float(v) for v, n in zip(x, gone))) for i, (x, gone) in enumerate(zip(values, lost))]
+    rows += [(3000, 1.0, 0.0, 999.0, 500.0, None), (3001, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "id long, c1 double, c2 double, n1 double, n2 double, t double")
+    got = knn_fill_many(df, "id", FEATS, FEATS, ["n1", "n2"]).collect()
+    for i, name in enumerate(FEATS):
+        want = _brute(rows, i)
+        assert {r["id"]: r["filled"] for r in got if r["target"] == name} == pytest.approx(want, abs=1e-9), name
+        assert all(r["neighbours"] == (0 if r["id"] == 3001 else 5) for r in got if r["target"] == name)
+
+
+def test_search_in_boxes_equals_sorting_all_donors():
+    from cohortlens.operators import knn
+
+    rng = np.random.default_rng(5)
+    donors, x = rng.uniform(0, 100, (20_000, 3)), rng.uniform(0, 100, (50, 3))
+    x[:, 2] = np.nan
+    row, donor, dist = knn._search(donors, x, np.full(50, np.inf), 5, 8.0)
+    d2 = 1.5 * ((x[:, None, :2] - donors[None, :, :2]) ** 2).sum(2)
+    for i in range(50):
+        assert donor[row == i].tolist() == np.argsort(d2[i], kind="stable")[:5].tolist()
+
+
 def test_bucketed_running_totals_equal_single_window(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), (F.col("id") * 7919 % 5003).alias("v"), F.lit(1).alias("one"))
     small = running_totals(df, ["g"], ["v"], {"cum": "one"}, rows_per_bucket=50).select("g", "v", "cum")
