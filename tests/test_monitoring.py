@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cohortlens.operators import describe
 from cohortlens.plans import cohort, evaluation, monitoring
+from cohortlens.spec import STROKE
 
 
 def test_cohort_history_by_month(spark, data_root):
@@ -58,3 +62,18 @@ def test_performance_by_group(spark, data_root):
         assert r.auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
         assert r.sensitivity == (pytest.approx(sum(s >= t for s in events) / len(events)) if events and t is not None else None)
         assert r.specificity == (pytest.approx(sum(s < t for s in others) / len(others)) if others and t is not None else None)
+
+
+def test_correlations_of_large_and_constant_values(spark):
+    rng = np.random.default_rng(2)
+    age = rng.normal(1e8, 1, 500)
+    rows = [(i, float(a), float(a + rng.normal()), 30.1 if i % 2 else None, int(i % 5 == 0)) for i, a in enumerate(age)]
+    people = spark.createDataFrame(rows, "patient_id long, age double, avg_glucose_level double, bmi double, stroke int")
+    others = [f for f in STROKE.features if f not in people.columns]
+    people = people.select("*", *(F.lit(None).cast("int" if f in STROKE.flags else "string").alias(f) for f in others))
+    got = {(r.x, r.y): r for r in describe.correlation_matrix(people.repartition(5), STROKE).collect()}
+    want = np.corrcoef(np.array([r[1] for r in rows]) - 1e8, np.array([r[2] for r in rows]) - 1e8)[0, 1]
+    assert len(got) == 121
+    assert got["age", "avg_glucose_level"].r == got["avg_glucose_level", "age"].r == pytest.approx(want, abs=1e-6)
+    assert (got["age", "bmi"].n, got["age", "bmi"].r, got["bmi", "bmi"].r, got["age", "age"].r) == (250, None, None, 1.0)
+    assert (got["age", "gender"].n, got["age", "gender"].r) == (0, None)
