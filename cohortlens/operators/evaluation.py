@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.ranking import running_totals
+from cohortlens.functions.ranking import bucket_cuts, running_totals
 from cohortlens.storage import small_side
 
 
@@ -56,6 +56,40 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return agg.select(*by, "n0", "n1", auc.alias("auc"))
 
 
+def performance_in_groups(
+    scored: DataFrame, subjects: DataFrame, id_col: str, groups: Column, thresholds: DataFrame, rows_per_bucket: int = 200_000
+) -> DataFrame:
+    """(model, feature, level, n, events, auc, sensitivity, specificity) within each of many overlapping groups of subjects.
+
+    ``groups`` is an array of (feature, level) structs over the columns of ``subjects``.  Scored rows are dealt to ranges
+    of scores and only there expanded to their groups, so each crosses the network once however many groups it is in.
+    A range adds the pairs inside it, and its events times the non-events of all lower ranges.
+    """
+    cuts = bucket_cuts(scored.select("model", "score"), ["model"], "score", rows_per_bucket)
+    rows = scored.select(id_col, "model", "label", "score")
+    bucket = F.lit(0)
+    if cuts is not None:
+        rows, bucket = rows.join(F.broadcast(cuts), "model", "left"), F.size(F.filter("_cuts", lambda c: c < F.col("score")))
+    rows = rows.withColumn("_bucket", bucket).drop("_cuts").join(subjects, id_col).drop(id_col).repartition("model", "_bucket")
+    member = rows.select("model", "_bucket", "label", "score", F.inline(groups)).where("level is not null")
+    group = ["model", "feature", "level"]
+    counts = score_counts(member, [*group, "_bucket"]).join(small_side(thresholds), "model", "left")
+    lower = Window.partitionBy(*group, "_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    hit, c0, c1 = (F.col("score") >= F.col("threshold")).cast("long"), F.col("c0").cast("double"), F.col("c1").cast("double")
+    parts = counts.withColumn("_lower", F.coalesce(F.sum("c0").over(lower), F.lit(0))).groupBy(*group, "_bucket").agg(
+        F.sum("c0").alias("n0"), F.sum("c1").alias("n1"), F.sum(c1 * (F.col("_lower") + c0 / 2.0)).alias("_u"),
+        F.sum(F.col("c1") * hit).alias("tp"), F.sum(F.col("c0") * (1 - hit)).alias("tn"),
+    )
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    parts = parts.withColumn("_u", F.col("_u") + F.col("n1").cast("double") * F.coalesce(F.sum("n0").over(before), F.lit(0)))
+    n0, n1 = F.sum("n0"), F.sum("n1")
+    return parts.groupBy(*group).agg(
+        (n0 + n1).alias("n"), n1.alias("events"), F.try_divide(F.sum("_u"), n0.cast("double") * n1.cast("double")).alias("auc"),
+        F.try_divide(F.sum("tp").cast("double"), n1.cast("double")).alias("sensitivity"),
+        F.try_divide(F.sum("tn").cast("double"), n0.cast("double")).alias("specificity"),
+    )
+
+
 def youden_threshold(scored: DataFrame, weight: float = 0.6, by: Sequence[str] = ()) -> DataFrame:
     """Threshold maximising w·sensitivity + (1 − w)·specificity; the highest threshold wins ties."""
     pts = roc_points(scored, by)

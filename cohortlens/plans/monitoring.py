@@ -56,19 +56,10 @@ def performance_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = materialize(tables.cohort(spark, data_dir).join(sites, "site_id", "left"))
     levels = group_levels(cohort, STROKE)
     levels["region"] = F.coalesce("region", F.lit("unknown"))
-    groups = cohort.select(
-        "patient_id", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), lv.alias("level")) for f, lv in levels.items()]))
-    ).where("level is not null")
+    groups = F.array(*[F.struct(F.lit(f).alias("feature"), lv.alias("level")) for f, lv in levels.items()])
     scored = materialize(evaluation_set(scores_table(spark, data_dir), cohort))
     thresholds = ev.youden_threshold(scored.where("split = 'train'"), by=["model"]).select("model", "threshold")
-    by = ["model", "feature", "level"]
-    members = scored.join(small_side(thresholds), "model", "left").join(groups, "patient_id")
-    hit = (F.col("score") >= F.col("threshold")).cast("double")
-    rates = members.groupBy(*by).agg(
-        F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("events"),
-        F.avg(F.when(F.col("label") == 1, hit)).alias("sensitivity"), F.avg(F.when(F.col("label") == 0, 1 - hit)).alias("specificity"),
-    )
-    return rates.join(ev.roc_auc(members, by), by).select(*by, "n", "events", "auc", "sensitivity", "specificity")
+    return ev.performance_in_groups(scored, cohort.select("patient_id", *STROKE.features, "region"), "patient_id", groups, thresholds)
 
 
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import describe
+from cohortlens.operators import evaluation as ev
 from cohortlens.plans import cohort, evaluation, monitoring
 from cohortlens.spec import STROKE
 
@@ -64,6 +65,27 @@ def test_performance_by_group(spark, data_root):
         assert r.specificity == (pytest.approx(sum(s < t for s in others) / len(others)) if others and t is not None else None)
 
 
+def test_groups_judged_over_many_ranges_of_scores(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, m, int(rng.random() < 0.3), float(rng.integers(0, 60)) / 60) for i in range(900) for m in ("a", "b")]
+    scored = spark.createDataFrame(rows, "id long, model string, label int, score double")
+    subjects = spark.range(900).selectExpr("id", "cast(id % 3 as string) as g", "if(id % 7 = 0, null, 'x') as h")
+    groups = F.expr("array(struct('g' as feature, g as level), struct('h' as feature, h as level))")
+    thresholds = spark.createDataFrame([("a", 0.5)], "model string, threshold double")
+    few, many = (
+        {(r.model, r.feature, r.level): r for r in ev.performance_in_groups(scored, subjects, "id", groups, thresholds, n).collect()}
+        for n in (100_000, 40)
+    )
+    assert set(few) == set(many) and len(few) == 8
+    for (model, feature, level), r in many.items():
+        mine = [(y, s) for i, m, y, s in rows if m == model and (str(i % 3) == level if feature == "g" else i % 7)]
+        events, others = [s for y, s in mine if y], [s for y, s in mine if not y]
+        auc = sum((a > b) + (a == b) / 2 for a in events for b in others) / len(events) / len(others)
+        assert (r.n, r.events, r.auc) == (len(mine), len(events), pytest.approx(auc))
+        assert few[model, feature, level].auc == pytest.approx(auc)
+        assert r.sensitivity == (pytest.approx(sum(s >= 0.5 for s in events) / len(events)) if model == "a" else None)
+
+
 def test_correlations_of_large_and_constant_values(spark):
     rng = np.random.default_rng(2)
     age = rng.normal(1e8, 1, 500)
