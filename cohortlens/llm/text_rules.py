@@ -1,26 +1,28 @@
 """Quality rules for documents: word and line counts, and the perplexity of a character n-gram model.
 
-The model is a modified Kneser-Ney model of four-character runs, counted on Spark over all given texts.
-Characters are folded into 40 classes, so it never holds more than 40^4 runs (about 30 MB) however large
-the corpus is.  Documents whose perplexity lies outside the usual band of their language are rejected:
-above it texts are noise, below it they repeat themselves.
+The model is a modified Kneser-Ney model of four-character runs, counted and estimated on Spark over all given
+texts.  Characters are taken as they are, so the model grows with the scripts in the corpus.  Tasks hold its most
+frequent runs, which are most of any text; the rare ones are looked up by a join.  Documents whose perplexity lies
+outside the usual band of their language are rejected: above it texts are noise, below it they repeat themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import CODE_POINTS, code_points, map_blocks, mix, shingles, spans, stored, words
+from cohortlens.llm.blocks import CODE_POINTS, arrow_schema, code_points, map_blocks, mix, shingles, spans, stored, words
 from cohortlens.plans.tables import table
 
-ORDER, CLASSES = 4, 40
+#: Characters in a run, and bits of a character where several are packed into one number.
+ORDER, BITS = 4, 21
+#: Tasks hold at most this many of the most frequent runs (16 bytes each).
+LOCAL_RUNS = 2_000_000
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
@@ -34,104 +36,94 @@ SHORT_CHARS = 300
 MAX_BROADCAST_LANGUAGES = 10_000
 
 
-@cache
-def _classes() -> np.ndarray:
-    """Class of each code point: 0 space, 1-26 a-z, 27 capital, 28 digit, 29-30 punctuation, 31-32 symbols, 33-39 other letters."""
-    out = (33 + mix(np.arange(CODE_POINTS, dtype=np.uint64)) % np.uint64(7)).astype(np.int64)
-    for c in range(0x3000):
-        char = chr(c)
-        if "a" <= char <= "z":
-            out[c] = c - 96
-        elif char.isspace() or c < 32:
-            out[c] = 0
-        elif char.isdigit():
-            out[c] = 28
-        elif char.isupper():
-            out[c] = 27
-        elif not char.isalpha():
-            out[c] = 29 if char in ".,;:" else 30 if char in "'\"!?()-" else 31 if c < 128 else 32
-    return out
-
-
-def runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all four-character runs, one per character, each text preceded by three spaces; and the texts' first runs."""
+def runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every character of all texts: the three before it packed into one number, and itself; and the texts' first characters.
+
+    Each text is preceded by three spaces.
+    """
     parts = [t or "" for t in texts]
     gap = " " * (ORDER - 1)
-    c = _classes()[code_points(gap + gap.join(parts))]
-    code = np.zeros(max(len(c) - ORDER + 1, 0), np.int64)
-    for k in range(ORDER):
-        code = code * CLASSES + c[k : k + len(code)]
+    c = code_points(gap + gap.join(parts)).astype(np.int64)
+    last = c[ORDER - 1 :]
+    before = np.zeros(len(last), np.int64)
+    for k in range(ORDER - 1):
+        before = before << BITS | c[k : k + len(last)]
     size = np.fromiter(map(len, parts), np.int64, len(parts))
     first = np.concatenate(([0], np.cumsum(size)))
-    # Runs that end in the gap between two texts belong to none.
-    inside = np.ones(len(code), bool)
+    # The gap between two texts belongs to none.
+    inside = np.ones(len(last), bool)
     for k in range(ORDER - 1):
         inside[(first[1:-1] + np.arange(len(parts) - 1) * (ORDER - 1) + k)] = False
-    return code[inside], first
-
-
-@dataclass(frozen=True)
-class NgramModel:
-    """Per order (1 to 4), sorted run codes with their log-probabilities; per context length, sorted contexts with log backoff weights."""
-
-    codes: list[np.ndarray]
-    log_prob: list[np.ndarray]
-    contexts: list[np.ndarray]
-    log_backoff: list[np.ndarray]
-
-    def score(self, code: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Natural log-probability of each run's last character given those before it."""
-        if order == 0:
-            return np.full(len(code), -np.log(CLASSES))
-        keys, values = self.codes[order - 1], self.log_prob[order - 1]
-        at = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
-        out, seen = values[at], keys[at] == code
-        missing = code[~seen]
-        context, weights = self.contexts[order - 1], self.log_backoff[order - 1]
-        at = np.minimum(np.searchsorted(context, missing // CLASSES), len(context) - 1)
-        weight = np.where(context[at] == missing // CLASSES, weights[at], 0.0)
-        out = out.copy()
-        out[~seen] = weight + self.score(missing % CLASSES ** (order - 1), order - 1)
-        return out
-
-
-def fit_kneser_ney(codes: np.ndarray, counts: np.ndarray) -> NgramModel:
-    """Interpolated modified Kneser-Ney estimates from the counts of four-character runs."""
-    order = np.argsort(codes)
-    tables = [(codes[order], counts[order].astype(np.float64))]
-    for n in range(ORDER - 1, 0, -1):  # lower orders count the different characters that precede a run
-        keys, number = np.unique(tables[0][0] % CLASSES**n, return_counts=True)
-        tables.insert(0, (keys, number.astype(np.float64)))
-    model = NgramModel([], [], [], [])
-    for n, (keys, count) in enumerate(tables, 1):
-        n1, n2, n3, n4 = (max(int((count == k).sum()), 1) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.2, 0.3], [0, 0.9, 1.8, 2.7])
-        discount = discounts[np.minimum(count, 3).astype(np.int64)]
-        contexts, where = np.unique(keys // CLASSES, return_inverse=True)
-        total, left = np.bincount(where, count), np.bincount(where, discount)
-        backoff = np.log(left / total)
-        lower = model.score(keys % CLASSES ** (n - 1), n - 1)
-        model.codes.append(keys)
-        model.log_prob.append(np.log((count - discount) / total[where] + np.exp(backoff[where] + lower)))
-        model.contexts.append(contexts)
-        model.log_backoff.append(backoff)
-    return model
+    return before[inside], last[inside], first
+
+
+def _keys(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """64-bit hashes that tell runs apart."""
+    return mix(mix(before.astype(np.uint64)) + last.astype(np.uint64))
 
 
 def count_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(code, n) of all four-character runs in all texts; tasks count first, so little is shuffled."""
+    """(before, last, n) of all four-character runs in all texts; tasks count first, so little is shuffled."""
+    out = arrow_schema("before long, last int, n long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for a, b in spans(texts):
-                total += np.bincount(runs(texts[a:b])[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"code": pa.array(seen, pa.int32()), "n": total[seen]})
+                before, last, _ = runs(texts[a:b])
+                _, at, n = np.unique(_keys(before, last), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(before[at]), pa.array(last[at], pa.int32()), pa.array(n, pa.int64())], schema=out)
+
+    return docs.select(text_col).mapInArrow(count, "before long, last int, n long").groupBy("before", "last").agg(F.sum("n").alias("n"))
+
+
+def _without_first(length: int) -> Column:
+    """The characters before the last of a run of ``length``, less the first of them."""
+    return F.col("before").bitwiseAND(F.lit((1 << BITS * (length - 2)) - 1))
+
+
+def fit_kneser_ney(counts: DataFrame) -> list[DataFrame]:
+    """Interpolated modified Kneser-Ney estimates from the counts of four-character runs.
+
+    Returns a table per length of run, from 1 to 4: (before, last, n, prob, backoff, elsewhere).  ``prob`` is the
+    probability of the last character after those before it.  A character not seen there has ``backoff``, which is the
+    same for all runs with equal ``before``, times its probability after one character less.  ``elsewhere`` leaves out
+    counts of one: a text of the corpus that is scored must not find noise likely because it holds that noise itself.
+    """
+    tables = [counts]
+    for length in range(ORDER, 1, -1):  # shorter runs count the different characters that precede them
+        shorter = tables[0].groupBy(_without_first(length).alias("before"), "last").agg(F.count("*").alias("n"))
+        tables.insert(0, stored(shorter, "text-run-counts"))
+    uniform = 1 / max(tables[0].count(), 1)
+    model: list[DataFrame] = []
+    for length, table_ in enumerate(tables, 1):
+        n1, n2, n3, n4 = (max(n, 1) for n in table_.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first())
+        y = n1 / (n1 + 2 * n2)
+        d1, d2, d3 = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0.1, 0.2, 0.3], [0.9, 1.8, 2.7]).tolist()
+        discounted = table_.withColumn("discount", F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3))
+        contexts = discounted.groupBy("before").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff"))
+        found = discounted.join(contexts, "before")
+        if model:
+            lower = model[-1].select(F.col("before").alias("shorter"), "last", F.col("prob").alias("lower"), F.col("elsewhere").alias("lower_elsewhere"))
+            found = found.withColumn("shorter", _without_first(length)).join(lower, ["shorter", "last"])
+        else:
+            found = found.withColumns({"lower": F.lit(uniform), "lower_elsewhere": F.lit(uniform)})
+        own = (F.col("n") - F.col("discount")) / F.col("total")
+        prob = own + F.col("backoff") * F.col("lower")
+        elsewhere = F.when(F.col("n") > 1, own).otherwise(0.0) + F.col("backoff") * F.col("lower_elsewhere")
+        model.append(stored(found.select("before", "last", "n", prob.alias("prob"), "backoff", elsewhere.alias("elsewhere")), "text-run-model"))
+    return model
+
 
-    return docs.select(text_col).mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
+def _frequent(model: DataFrame) -> tuple[DataFrame, bool]:
+    """The most frequent runs, at most ``LOCAL_RUNS``, and whether these are all."""
+    sizes = dict(model.groupBy(F.floor(F.log2("n"))).count().collect())  # a row per power of two
+    least = max(sizes, default=0) + 1
+    room = LOCAL_RUNS
+    while least > 0 and sizes.get(least - 1, 0) <= room:
+        least -= 1
+        room -= sizes.get(least, 0)
+    return model.where(F.floor(F.log2("n")) >= least), least == 0
 
 
 @cache
@@ -175,22 +167,38 @@ def apply_text_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if it passes them and its log-perplexity per character lies in the band of its language.  Null counts as
     empty (its log-perplexity is null); documents without a language share one band.
     """
-    rows = count_runs(docs, text_col).toPandas()  # at most CLASSES ** ORDER rows
-    model = fit_kneser_ney(rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)) if len(rows) else None
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = fit_kneser_ney(stored(count_runs(docs, text_col), "text-runs"))[-1]
+    frequent, complete = _frequent(model)
+    held = frequent.select("before", "last", F.log("elsewhere")).toArrow()
+    keys = _keys(*(held.column(i).to_numpy() for i in (0, 1)))
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], -held.column(2).to_numpy()[order]))
 
     def work(texts: list[str | None], kept: dict) -> dict:
-        code, first = runs(texts)
-        loss = np.full(len(texts), np.nan)
-        if len(code):
-            unique, which = np.unique(code, return_inverse=True)
-            sums = np.concatenate(([0.0], np.cumsum(-shared.value.score(unique)[which])))[first]
-            size = np.diff(first)
-            loss[size > 0] = np.diff(sums)[size > 0] / size[size > 0]
-        return {id_col: kept[id_col], "lang": kept[lang_col], "log_perplexity": pa.array(loss, from_pandas=True), **text_counts(texts)}
-
-    schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
-    scored = stored(map_blocks(docs, text_col, [id_col, lang_col], schema, work), "text-rules")
+        before, last, first = runs(texts)
+        keys, losses = shared.value
+        unique, which = np.unique(_keys(before, last), return_inverse=True)
+        at = np.searchsorted(keys, unique)
+        known = at < len(keys)
+        known[known] = keys[at[known]] == unique[known]
+        loss = np.zeros(len(unique))
+        loss[known] = losses[at[known]]
+        rare = np.flatnonzero(~known[which])
+        pairs = pa.StructArray.from_arrays([pa.array(before[rare]), pa.array(last[rare], pa.int32())], ["before", "last"])
+        return {
+            id_col: kept[id_col], "lang": kept[lang_col], "n_chars": np.diff(first), "loss": np.diff(np.concatenate(([0.0], np.cumsum(loss[which])))[first]),
+            "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first), pa.int32()), pairs), **text_counts(texts),
+        }
+
+    schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_chars long, loss double, rare array<struct<before:long,last:int>>"
+    scored = map_blocks(docs, text_col, [id_col, lang_col], schema, work)
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text-rules")
+    loss = F.col("loss")
+    if not complete:
+        rare = scored.select("row", F.inline("rare")).join(model, ["before", "last"]).groupBy("row").agg(F.sum(-F.log("elsewhere")).alias("rare_loss"))
+        scored = scored.join(rare, "row", "left")
+        loss += F.coalesce("rare_loss", F.lit(0.0))
+    scored = scored.withColumn("log_perplexity", F.when(F.col("n_chars") > 0, loss / F.col("n_chars"))).drop("row", "rare", "rare_loss", "loss", "n_chars")
     scored = scored.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     scored = scored.withColumn("lang", F.coalesce("lang", F.lit("")))
     quartiles = scored.where("not base_failed").groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 1000).alias("q"))
