@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ranking import running_totals
-from cohortlens.operators import logistic, network, shapley
+from cohortlens.operators import knn, logistic, network, shapley
 from cohortlens.operators.features import stratified_folds, stratified_split
 from cohortlens.operators.knn import knn_fill, knn_fill_many
 
@@ -269,3 +270,10 @@ def test_running_totals_without_groups_equal_one_window(spark):
     for r in rows:
         total += r.w
         assert r.cum == total
+
+
+def test_small_regions_are_searched_by_tasks_of_their_own(spark):
+    side = spark.range(64).selectExpr("id", "cast(id % 16 as int) AS _region")
+    out = knn._per_region(side, side, 16, lambda d, r: pa.table({"_region": d["_region"][:1], "n": [len(d) * len(r)]}), "_region int, n long")
+    assert out.rdd.getNumPartitions() == 16
+    assert sorted(map(tuple, out.collect())) == [(i, 16) for i in range(16)]
