@@ -277,3 +277,14 @@ def test_small_regions_are_searched_by_tasks_of_their_own(spark):
     out = knn._per_region(side, side, 16, lambda d, r: pa.table({"_region": d["_region"][:1], "n": [len(d) * len(r)]}), "_region int, n long")
     assert out.rdd.getNumPartitions() == 16
     assert sorted(map(tuple, out.collect())) == [(i, 16) for i in range(16)]
+
+
+def test_search_in_shared_boxes_equals_search_among_donors():
+    rng = np.random.default_rng(3)
+    donors = np.where(rng.random((3000, 4)) < 0.1, np.nan, rng.integers(0, 40, (3000, 4)).astype(float))
+    x = np.column_stack([rng.integers(0, 40, (200, 3)).astype(float), np.full(200, np.nan)])
+    having = np.flatnonzero(~np.isnan(donors[:, 3]))
+    boxes = [b for b in knn._boxes(donors, 64) if not np.isnan(donors[b[0], 3])]
+    row, donor, dist = knn._search(donors[having], x, np.full(200, np.inf), 5, 8.0)
+    shared = knn._search(donors, x, np.full(200, np.inf), 5, 8.0, boxes)
+    assert sorted(zip(row, having[donor], dist)) == sorted(zip(*shared))
