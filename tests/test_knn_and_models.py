@@ -94,6 +94,21 @@ def test_search_in_boxes_equals_sorting_all_donors():
         assert donor[row == i].tolist() == np.argsort(d2[i], kind="stable")[:5].tolist()
 
 
+def test_search_is_exact_beside_huge_values():
+    """Made-up donors whose values differ by far less than the rounding of the largest one's square."""
+    rng = np.random.default_rng(3)
+    donors = np.vstack((1e6 + rng.integers(0, 40, (600, 3)) / 1024, [[1e12, -1e12, 0.0]], [[np.inf, 1e6, 1e6]]))
+    donors[rng.random(donors.shape) < 0.1] = np.nan
+    x = 1e6 + rng.integers(0, 40, (90, 3)) / 1024
+    row, donor, dist = knn._search(donors, x, np.full(90, np.inf), 5, 8.0)
+    for i in range(90):
+        m = (~np.isnan(donors)).sum(1)
+        d2 = np.where(m > 0, 3 / np.maximum(m, 1) * np.nansum((x[i] - donors) ** 2, axis=1), np.inf)
+        best = np.lexsort((np.arange(len(donors)), d2))[:5]
+        assert sorted(donor[row == i]) == sorted(best)
+        assert sorted(dist[row == i]) == pytest.approx(sorted(d2[best]))
+
+
 def test_bucketed_running_totals_equal_single_window(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), (F.col("id") * 7919 % 5003).alias("v"), F.lit(1).alias("one"))
     small = running_totals(df, ["g"], ["v"], {"cum": "one"}, rows_per_bucket=50).select("g", "v", "cum")
@@ -189,6 +204,28 @@ def test_kernel_shap_is_exact_for_few_features():
         assert phi[i].sum() == pytest.approx(f(row[None])[0] - f(background).mean(), abs=1e-9)
 
 
+def test_repeated_coalitions_are_scored_once_in_small_blocks():
+    rng = np.random.default_rng(1)
+    background, x = rng.normal(size=(50, 12)), rng.normal(size=(2, 12))
+    mask, kw = shapley.coalitions(12, 400)
+    sizes = []
+
+    def f(z):
+        sizes.append(len(z))
+        return np.tanh(z[:, 0] * z[:, 1] + z[:, 2:].sum(1))
+
+    phi = shapley.explain_rows(f, x, background, mask, shapley.solver(mask, kw))
+    distinct = len(np.unique(mask, axis=0))
+    assert distinct < len(mask)
+    assert sum(s for s in sizes if s > 1) <= len(background) * (1 + len(x) * distinct) + len(x)
+    assert max(sizes) <= shapley.SCORED_ROWS
+    for row, got in zip(x, phi, strict=True):
+        v0, full = f(background).mean(), f(row[None, :])[0]
+        v = np.array([f(m * row + (1 - m) * background).mean() for m in mask])
+        want = shapley.solver(mask, kw) @ (v - v0 - mask[:, -1] * (full - v0))
+        assert got == pytest.approx([*want, full - v0 - want.sum()], abs=1e-12)
+
+
 def test_network_gradients_match_finite_differences():
     cfg = network.NetConfig("t", (5, 3), l2=0.01, attention=True)
     p = network.init_params(cfg, 4, 1)
